@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstream.operators import experiments, funnels, pages, sessions, traffic
+from shopstream.operators import channels, commerce, experiments, funnels, pages, quality, sessions, traffic
 from shopstream.plans import params as P
 from shopstream.sources import Tables
 
@@ -194,3 +194,190 @@ def variant_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 def funnel_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funnel steps ranked by click-through, worst first."""
     return funnels.funnel_bottlenecks(funnel_counts(spark, data_dir), P.FUNNEL_STEPS)
+
+
+# --------------------------------------------------------------------------
+# Channel reporting over the whole history (normalised channels).
+
+def channel_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned ad tags, device and channel group of every session."""
+    return channels.channel_normalization(Tables(spark, data_dir).sessions)
+
+
+def channel_device_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion per channel and device over the whole history."""
+    t = Tables(spark, data_dir)
+    return channels.channel_device_conversion(t.sessions, t.orders)
+
+
+def weekly_conversion_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly conversion per channel."""
+    t = Tables(spark, data_dir)
+    return channels.weekly_conversion_by_channel(t.sessions, t.orders)
+
+
+def revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, margin and revenue per session of each channel."""
+    t = Tables(spark, data_dir)
+    return channels.revenue_by_channel(t.sessions, t.orders)
+
+
+def daily_traffic_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sessions and orders per channel."""
+    t = Tables(spark, data_dir)
+    return channels.daily_traffic_by_channel(t.sessions, t.orders)
+
+
+def weekday_hour_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and orders by weekday and hour."""
+    t = Tables(spark, data_dir)
+    return channels.weekday_hour_traffic(t.sessions, t.orders)
+
+
+def brand_share_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly brand and unpaid traffic against paid nonbrand traffic."""
+    return channels.brand_share_weekly(Tables(spark, data_dir).sessions)
+
+
+def repeat_session_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New against repeat sessions."""
+    t = Tables(spark, data_dir)
+    return channels.repeat_session_conversion(t.sessions, t.orders)
+
+
+def monthly_business_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sessions, orders, conversion and revenue."""
+    t = Tables(spark, data_dir)
+    return channels.monthly_business_summary(t.sessions, t.orders)
+
+
+def touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders credited to channels by first and last touch."""
+    t = Tables(spark, data_dir)
+    return channels.touch_attribution(t.sessions, t.orders)
+
+
+# --------------------------------------------------------------------------
+# Products and orders.
+
+def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly items, revenue and margin per product."""
+    t = Tables(spark, data_dir)
+    return commerce.product_sales(t.order_items, t.products)
+
+
+def monthly_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly refund rate per product by month of sale."""
+    t = Tables(spark, data_dir)
+    return commerce.monthly_refund_rates(t.order_items, t.refunds)
+
+
+def cross_sell_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products bought together."""
+    t = Tables(spark, data_dir)
+    return commerce.cross_sell_pairs(t.orders, t.order_items)
+
+
+def product_page_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product page views going on to the cart and to the order confirmation."""
+    t = Tables(spark, data_dir)
+    return commerce.product_page_funnel(t.products, t.pageviews)
+
+
+# --------------------------------------------------------------------------
+# Data quality and repair lists.
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of known defects in the raw tables."""
+    t = Tables(spark, data_dir)
+    return quality.data_quality_report(t.sessions, t.pageviews, t.orders)
+
+
+def orphan_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pageviews whose session is missing."""
+    t = Tables(spark, data_dir)
+    return pages.orphan_pageviews(t.pageviews, t.sessions)
+
+
+def sessions_without_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that recorded no pageview."""
+    t = Tables(spark, data_dir)
+    return pages.sessions_without_views(t.sessions, t.pageviews)
+
+
+# --------------------------------------------------------------------------
+# Page behaviour over the whole history.
+
+def exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exits and exit rate per page."""
+    return pages.exit_pages(Tables(spark, data_dir).pageviews)
+
+
+def page_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue of page URLs with first and last sighting and volume."""
+    return pages.page_first_seen(Tables(spark, data_dir).pageviews)
+
+
+def landing_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, bounce rate and orders per session of every landing page."""
+    t = Tables(spark, data_dir)
+    return pages.landing_page_conversion(t.sessions, t.pageviews, t.orders)
+
+
+def session_depth_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and orders per number of pages viewed."""
+    t = Tables(spark, data_dir)
+    return pages.session_depth_histogram(t.sessions, t.pageviews, t.orders)
+
+
+# --------------------------------------------------------------------------
+# Test and funnel breakdowns.
+
+def billing_test_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The billing page test split by device type."""
+    t = Tables(spark, data_dir)
+    return experiments.billing_page_test(t.pageviews, t.orders, P.BILLING_CONTROL, P.BILLING_VARIANT,
+                                         P.BILLING_TEST_PERIOD, sessions=t.sessions, by=("device_type",))
+
+
+def landing_test_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing page test split by device type."""
+    t = Tables(spark, data_dir)
+    return experiments.landing_page_test(t.sessions, t.pageviews, P.LANDING_CONTROL, P.LANDING_VARIANT,
+                                         P.LANDING_TEST_PERIOD, P.SEGMENT, by=("device_type",))
+
+
+def ab_test_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-proportion z-tests of the landing and billing page tests."""
+    t = Tables(spark, data_dir)
+    landing = landing_page_test(spark, data_dir)
+    billing = experiments.billing_converting_sessions(t.pageviews, t.orders, P.BILLING_CONTROL,
+                                                      P.BILLING_VARIANT, P.BILLING_TEST_PERIOD)
+    return experiments.two_proportion_test(
+        landing, "landing", "landing_page", "total_sessions", "bounced_sessions",
+        P.LANDING_CONTROL, P.LANDING_VARIANT,
+    ).unionByName(experiments.two_proportion_test(
+        billing, "billing", "billing_page", "sessions", "converted",
+        P.BILLING_CONTROL, P.BILLING_VARIANT,
+    ))
+
+
+def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions passing the funnel steps in order, from the new lander."""
+    t = Tables(spark, data_dir)
+    return funnels.ordered_funnel(t.sessions, t.pageviews, P.FUNNEL_STEPS, P.ORDERED_FUNNEL_ENTRY,
+                                  P.FUNNEL_PERIOD, P.SEGMENT)
+
+
+def funnel_by_landing_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel counts per landing page."""
+    t = Tables(spark, data_dir)
+    return funnels.funnel_by_landing_page(t.sessions, t.pageviews, P.FUNNEL_STEPS, P.FUNNEL_PERIOD,
+                                          P.SEGMENT)
+
+
+def funnel_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel counts per device type."""
+    t = Tables(spark, data_dir)
+    return funnels.funnel_counts(t.sessions, t.pageviews, P.FUNNEL_STEPS, P.FUNNEL_PERIOD, P.SEGMENT,
+                                 by=("device_type",))

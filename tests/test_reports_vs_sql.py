@@ -19,8 +19,12 @@ def folder(request):
     return path, duck(path)
 
 
+# Reports with unrounded floating-point results compare with a tolerance.
+TOLERANCE = {"ab_test_significance": 1e-9}
+
+
 @pytest.mark.parametrize("name", available())
 def test_report_matches_sql(spark, folder, name):
     path, con = folder
     result = getattr(reports, name)(spark, path)
-    assert_same(result, con, reference_sql(name))
+    assert_same(result, con, reference_sql(name), rel=TOLERANCE.get(name, 0.0))
