@@ -228,3 +228,17 @@ __all__ = [
     "weekly_conversion_by_channel",
     "with_channel",
 ]
+
+
+def session_duration_quantiles(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:
+    """Exact median, 90th and 99th percentile session duration per channel.
+
+    Columns: ``channel, sessions, p50_s, p90_s, p99_s``.
+    """
+    from shopstream.operators.navigation import session_durations
+    from shopstream.operators.quantiles import exact_percentiles
+
+    d = sessions.select(SID, channel_group().alias("channel")).join(session_durations(pageviews), SID)
+    q = exact_percentiles(d, ["channel"], "duration_s", (50, 90, 99))
+    return q.select("channel", F.col("n").alias("sessions"),
+                    F.col("p50").alias("p50_s"), F.col("p90").alias("p90_s"), F.col("p99").alias("p99_s"))

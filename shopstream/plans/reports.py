@@ -10,7 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstream.operators import channels, commerce, experiments, funnels, pages, quality, sessions, traffic
+from shopstream.operators import (
+    approx,
+    channels,
+    commerce,
+    experiments,
+    funnels,
+    navigation,
+    pages,
+    quality,
+    sessions,
+    traffic,
+)
 from shopstream.plans import params as P
 from shopstream.sources import Tables
 
@@ -381,3 +392,33 @@ def funnel_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return funnels.funnel_counts(t.sessions, t.pageviews, P.FUNNEL_STEPS, P.FUNNEL_PERIOD, P.SEGMENT,
                                  by=("device_type",))
+
+
+# --------------------------------------------------------------------------
+# Navigation, durations and approximate dashboards.
+
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direct page-to-page moves within sessions."""
+    return navigation.page_transitions(Tables(spark, data_dir).pageviews)
+
+
+def session_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact session duration percentiles per channel."""
+    t = Tables(spark, data_dir)
+    return channels.session_duration_quantiles(t.sessions, t.pageviews)
+
+
+def approx_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated sessions per page over the whole history."""
+    return approx.approx_top_pages(Tables(spark, data_dir).pageviews)
+
+
+def approx_distinct_users_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct visitors per channel."""
+    return approx.approx_distinct_users_by_channel(Tables(spark, data_dir).sessions)
+
+
+def approx_pages_per_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate views-per-session percentiles per channel."""
+    t = Tables(spark, data_dir)
+    return approx.approx_pages_per_session_quantiles(t.sessions, t.pageviews)
