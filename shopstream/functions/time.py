@@ -83,3 +83,14 @@ def month_start(col: Column | str) -> Column:
     """First day of the calendar month of ``col``, as a date."""
     c = F.col(col) if isinstance(col, str) else col
     return F.trunc(F.to_date(c), "month")
+
+
+def hour_start(col: Column | str) -> Column:
+    """``col`` truncated to the hour, as ``timestamp_ntz``.
+
+    Built from the calendar fields, so it never passes through the session
+    time zone (``date_trunc`` returns a zoned timestamp and shifts times that
+    fall in a daylight-saving gap).
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
