@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from shopstream.plans import reports
+from shopstream.plans import incremental, ingest, reports, runs
+from shopstream.streaming import monitors
 from shopstream.plans.sql import available, reference_sql
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
@@ -19,6 +20,13 @@ def folder(request):
     return path, duck(path)
 
 
+def _query(name):
+    for module in (reports, ingest, incremental, monitors, runs):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
+
+
 # Reports with unrounded floating-point results compare with a tolerance.
 TOLERANCE = {"ab_test_significance": 1e-9}
 
@@ -26,5 +34,5 @@ TOLERANCE = {"ab_test_significance": 1e-9}
 @pytest.mark.parametrize("name", available())
 def test_report_matches_sql(spark, folder, name):
     path, con = folder
-    result = getattr(reports, name)(spark, path)
+    result = _query(name)(spark, path)
     assert_same(result, con, reference_sql(name), rel=TOLERANCE.get(name, 0.0))
