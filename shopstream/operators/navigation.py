@@ -42,3 +42,81 @@ def session_durations(pageviews: DataFrame) -> DataFrame:
         .where(F.col("_n") >= 2)
         .select(SID, (F.timestamp_diff("MICROSECOND", F.col("_lo"), F.col("_hi")) / 1e6).alias("duration_s"))
     )
+
+
+EXIT = "exit"
+
+
+def transition_counts(pageviews: DataFrame, absorbing: str = "/thank-you") -> DataFrame:
+    """Counts of moves ``from_url -> to_url``, with ``exit`` after each session's last view.
+
+    Moves out of ``absorbing`` are dropped. Columns: ``from_url, to_url, n``.
+    """
+    moves = view_transitions(pageviews).select("from_url", "to_url")
+    exits = (
+        pageviews.groupBy(SID).agg(F.max_by(F.col(URL), F.col(PVID)).alias("from_url"))
+        .select("from_url", F.lit(EXIT).alias("to_url"))
+    )
+    return (
+        moves.unionByName(exits)
+        .where(F.col("from_url") != absorbing)
+        .groupBy("from_url", "to_url")
+        .agg(F.count("*").alias("n"))
+    )
+
+
+def page_conversion_probability(pageviews: DataFrame, goal: str = "/thank-you",
+                                tolerance: float = 1e-15, max_sweeps: int = 10_000,
+                                check_every: int = 5) -> DataFrame:
+    """Chance of reaching ``goal`` before leaving the site, from every page.
+
+    The site is an absorbing Markov chain: states are URLs plus ``exit``,
+    with ``goal`` and ``exit`` absorbing and transition probabilities taken
+    from observed moves. The probabilities solve ``p(u) = sum_v T(u,v) p(v)``
+    with ``p(goal) = 1`` and ``p(exit) = 0``. They are found by value
+    iteration, a sparse matrix-vector product per sweep (a join of the
+    transitions with the current vector and a sum per page), which converges
+    from below at the rate of the chain's spectral radius. Every
+    ``check_every`` sweeps the vector is checkpointed, cutting the lineage,
+    and the largest change of the last sweep is compared with ``tolerance``.
+    Columns: ``pageview_url, probability``; ``goal`` is included if viewed.
+    """
+    counts = transition_counts(pageviews, goal)
+    out = counts.groupBy("from_url").agg(F.sum("n").alias("out_n"))
+    weights = (
+        counts.join(out, "from_url")
+        .select("from_url", "to_url", (F.col("n") / F.col("out_n")).alias("w"))
+        .checkpoint()
+    )
+    to_goal = weights.where(F.col("to_url") == goal).select("from_url", F.col("w").alias("b"))
+    moves = weights.where((F.col("to_url") != goal) & (F.col("to_url") != EXIT))
+    states = weights.select("from_url").distinct()
+    base = states.join(to_goal, "from_url", "left").select(
+        "from_url", F.coalesce("b", F.lit(0.0)).alias("b")).checkpoint()
+
+    def sweep(p: DataFrame) -> DataFrame:
+        flow = (
+            moves.join(p.select(F.col("from_url").alias("to_url"), F.col("p").alias("p_to")), "to_url")
+            .groupBy("from_url").agg(F.sum(F.col("w") * F.col("p_to")).alias("flow"))
+        )
+        return base.join(flow, "from_url", "left").select(
+            "from_url", (F.col("b") + F.coalesce("flow", F.lit(0.0))).alias("p"))
+
+    p = base.select("from_url", F.col("b").alias("p"))
+    done = 0
+    while done < max_sweeps:
+        for _ in range(check_every - 1):
+            p = sweep(p)
+        prev = p.checkpoint()
+        p = sweep(prev).checkpoint()
+        done += check_every
+        change = (
+            p.join(prev.withColumnRenamed("p", "prev"), "from_url")
+            .agg(F.max(F.abs(F.col("p") - F.col("prev")))).first()[0]
+        )
+        if change is None or change <= tolerance:
+            break
+    # One row if the goal page was ever viewed; the limit picks that one row.
+    viewed_goal = pageviews.where(F.col(URL) == goal).select(F.col(URL).alias("from_url")).limit(1)
+    result = p.unionByName(viewed_goal.select("from_url", F.lit(1.0).alias("p")))
+    return result.select(F.col("from_url").alias("pageview_url"), F.col("p").alias("probability"))

@@ -422,3 +422,8 @@ def approx_pages_per_session_quantiles(spark: SparkSession, data_dir: str) -> Da
     """Approximate views-per-session percentiles per channel."""
     t = Tables(spark, data_dir)
     return approx.approx_pages_per_session_quantiles(t.sessions, t.pageviews)
+
+
+def page_conversion_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of reaching the order confirmation page from every page."""
+    return navigation.page_conversion_probability(Tables(spark, data_dir).pageviews)
