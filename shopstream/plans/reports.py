@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators import (
     approx,
+    attribution,
     channels,
     commerce,
     experiments,
     funnels,
+    modeling,
     navigation,
     pages,
     quality,
@@ -427,3 +429,24 @@ def approx_pages_per_session_quantiles(spark: SparkSession, data_dir: str) -> Da
 def page_conversion_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance of reaching the order confirmation page from every page."""
     return navigation.page_conversion_probability(Tables(spark, data_dir).pageviews)
+
+
+# --------------------------------------------------------------------------
+# Models and attribution.
+
+def conversion_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order propensity of recent sessions, learned from earlier ones."""
+    t = Tables(spark, data_dir)
+    return modeling.conversion_propensity(t.sessions, t.pageviews, t.orders, P.PROPENSITY_CUTOFF)
+
+
+def session_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly sessions per channel for the coming weeks."""
+    t = Tables(spark, data_dir)
+    return modeling.session_volume_forecast(t.sessions, t.bid_changes)
+
+
+def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders attributed to channels by Markov removal effect."""
+    t = Tables(spark, data_dir)
+    return attribution.markov_channel_attribution(t.sessions, t.orders)
