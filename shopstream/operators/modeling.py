@@ -57,14 +57,18 @@ def conversion_propensity(sessions: DataFrame, pageviews: DataFrame, orders: Dat
         .withColumn("label", F.coalesce("label", F.lit(0.0)))
     )
     score = feats.where(F.col("created_at") >= ts(cutoff))
-    stages = []
-    for c in _CATEGORICAL:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}_ix", outputCol=f"{c}_oh", handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in _CATEGORICAL], outputCol="features"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
-                                     maxIter=100, standardization=False))
-    model = Pipeline(stages=stages).fit(train)
+    cats = list(_CATEGORICAL)
+    stages = [
+        StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep"),
+        OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
+                      handleInvalid="keep"),
+        VectorAssembler(inputCols=[f"{c}_oh" for c in cats], outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
+                           maxIter=50, tol=1e-6, standardization=False),
+    ]
+    # The fit scans the training rows several times; a checkpoint computes the
+    # landing-page join once and cuts the lineage for every later pass.
+    model = Pipeline(stages=stages).fit(train.checkpoint())
     return model.transform(score).select(SID, vector_to_array("probability")[1].alias("score"))
 
 

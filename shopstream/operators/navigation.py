@@ -67,7 +67,7 @@ def transition_counts(pageviews: DataFrame, absorbing: str = "/thank-you") -> Da
 
 def page_conversion_probability(pageviews: DataFrame, goal: str = "/thank-you",
                                 tolerance: float = 1e-15, max_sweeps: int = 10_000,
-                                check_every: int = 5) -> DataFrame:
+                                check_every: int = 10) -> DataFrame:
     """Chance of reaching ``goal`` before leaving the site, from every page.
 
     The site is an absorbing Markov chain: states are URLs plus ``exit``,
@@ -78,7 +78,7 @@ def page_conversion_probability(pageviews: DataFrame, goal: str = "/thank-you",
     transitions with the current vector and a sum per page), which converges
     from below at the rate of the chain's spectral radius. Every
     ``check_every`` sweeps the vector is checkpointed, cutting the lineage,
-    and the largest change of the last sweep is compared with ``tolerance``.
+    and the largest change over those sweeps is compared with ``tolerance``.
     Columns: ``pageview_url, probability``; ``goal`` is included if viewed.
     """
     counts = transition_counts(pageviews, goal)
@@ -88,34 +88,34 @@ def page_conversion_probability(pageviews: DataFrame, goal: str = "/thank-you",
         .select("from_url", "to_url", (F.col("n") / F.col("out_n")).alias("w"))
         .checkpoint()
     )
-    to_goal = weights.where(F.col("to_url") == goal).select("from_url", F.col("w").alias("b"))
-    moves = weights.where((F.col("to_url") != goal) & (F.col("to_url") != EXIT))
-    states = weights.select("from_url").distinct()
-    base = states.join(to_goal, "from_url", "left").select(
-        "from_url", F.coalesce("b", F.lit(0.0)).alias("b")).checkpoint()
+    states = weights.select("from_url").distinct().checkpoint()
+    # Moves into transient pages or the goal; the goal keeps probability 1 and
+    # exits contribute 0, so they need no row.
+    moves = weights.where(F.col("to_url") != EXIT)
+    goal_row = weights.sparkSession.range(1).select(F.lit(goal).alias("to_url"), F.lit(1.0).alias("p_to"))
 
     def sweep(p: DataFrame) -> DataFrame:
-        flow = (
-            moves.join(p.select(F.col("from_url").alias("to_url"), F.col("p").alias("p_to")), "to_url")
-            .groupBy("from_url").agg(F.sum(F.col("w") * F.col("p_to")).alias("flow"))
+        known = p.select(F.col("from_url").alias("to_url"), F.col("p").alias("p_to")).unionByName(goal_row)
+        return (
+            moves.join(known, "to_url")
+            .groupBy("from_url").agg(F.sum(F.col("w") * F.col("p_to")).alias("p"))
         )
-        return base.join(flow, "from_url", "left").select(
-            "from_url", (F.col("b") + F.coalesce("flow", F.lit(0.0))).alias("p"))
 
-    p = base.select("from_url", F.col("b").alias("p"))
-    done = 0
+    p = sweep(states.select("from_url", F.lit(0.0).alias("p")).where(F.lit(False))).checkpoint()
+    done = 1
     while done < max_sweeps:
-        for _ in range(check_every - 1):
+        prev = p
+        for _ in range(check_every):
             p = sweep(p)
-        prev = p.checkpoint()
-        p = sweep(prev).checkpoint()
+        p = p.checkpoint()
         done += check_every
         change = (
-            p.join(prev.withColumnRenamed("p", "prev"), "from_url")
-            .agg(F.max(F.abs(F.col("p") - F.col("prev")))).first()[0]
+            p.join(prev.withColumnRenamed("p", "prev"), "from_url", "left")
+            .agg(F.max(F.abs(F.col("p") - F.coalesce("prev", F.lit(0.0))))).first()[0]
         )
         if change is None or change <= tolerance:
             break
+    p = states.join(p, "from_url", "left").select("from_url", F.coalesce("p", F.lit(0.0)).alias("p"))
     # One row if the goal page was ever viewed; the limit picks that one row.
     viewed_goal = pageviews.where(F.col(URL) == goal).select(F.col(URL).alias("from_url")).limit(1)
     result = p.unionByName(viewed_goal.select("from_url", F.lit(1.0).alias("p")))
