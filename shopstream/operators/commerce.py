@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.rates import ratio
 from shopstream.functions.time import month_start
+from shopstream.operators.joins import broadcast_if_small
 from shopstream.operators.sessions import PVID, SID, URL
 
 
@@ -82,7 +83,7 @@ def product_page_funnel(products: DataFrame, pageviews: DataFrame) -> DataFrame:
     """
     page_urls = products.select(F.col("page_url").alias(URL)).distinct()
     firsts = (
-        pageviews.join(F.broadcast(page_urls), URL, "left_semi")
+        pageviews.join(broadcast_if_small(page_urls), URL, "left_semi")
         .groupBy(SID, URL)
         .agg(F.min(PVID).alias("first_id"))
     )

@@ -72,3 +72,23 @@ def test_filters_are_pushed_to_the_scan(spark):
 def test_launch_bound_is_a_pushed_scalar_subquery(spark):
     plan = plan_of(reports.pageviews_after_launch(spark, data_dir("sf0.001")))
     assert "GreaterThan(website_pageview_id,ScalarSubquery" in plan
+
+
+def test_session_filter_prunes_pageview_scan_when_joins_shuffle(spark):
+    """With shuffle joins (large tables), Catalyst builds a Bloom filter from the
+    selected sessions and applies it to the pageview scan before aggregating."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1",
+    }
+    saved = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            reports.bounce_rate(spark, data_dir("sf0.001")).explain(mode="extended")
+        assert "might_contain" in buf.getvalue()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
