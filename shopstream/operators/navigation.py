@@ -67,7 +67,7 @@ def transition_counts(pageviews: DataFrame, absorbing: str = "/thank-you") -> Da
 
 def page_conversion_probability(pageviews: DataFrame, goal: str = "/thank-you",
                                 tolerance: float = 1e-15, max_sweeps: int = 10_000,
-                                check_every: int = 10) -> DataFrame:
+                                check_every: int = 6) -> DataFrame:
     """Chance of reaching ``goal`` before leaving the site, from every page.
 
     The site is an absorbing Markov chain: states are URLs plus ``exit``,

@@ -9,6 +9,7 @@ outputs and returns the same rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -46,13 +47,21 @@ _RESULT = T.StructType([
 
 
 def run_reports(spark: SparkSession, data_dir: str, output_dir: str,
-                family: Sequence[tuple[str, Report]]) -> DataFrame:
-    """Write every report of ``family`` under ``output_dir``; return the row counts."""
-    counts = []
-    for name, build in family:
+                family: Sequence[tuple[str, Report]], parallelism: int = 4) -> DataFrame:
+    """Write every report of ``family`` under ``output_dir``; return the row counts.
+
+    Reports are independent, so up to ``parallelism`` of them are submitted
+    at once from separate threads; Spark schedules their jobs side by side,
+    which keeps the cluster busy while small reports finish.
+    """
+    def write(item: tuple[str, Report]) -> tuple[str, int]:
+        name, build = item
         path = f"{output_dir.rstrip('/')}/{name}"
         build(spark, data_dir).write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+        return name, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        counts = list(pool.map(write, family))
     return spark.createDataFrame(counts, _RESULT)
 
 
