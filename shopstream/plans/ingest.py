@@ -1,13 +1,14 @@
 """Load raw files into clean, keyed tables with a quarantine for bad rows.
 
 Each load reads the raw files with their declared schema, sends invalid rows
-to ``<table_dir>/quarantine/<table>/batch=<load>`` with a ``reason`` column,
-and merges valid rows into the clean table by key: new keys are inserted and
-known keys replaced by the incoming row. The clean table is a
-:class:`~shopstream.plans.storage.VersionedTable`; the load is committed in
-one step after all outputs are written, and a load whose input was already
-committed is skipped. Rerunning a load, or resuming one that was stopped,
-therefore leaves the clean table unchanged.
+to the quarantine table ``<table_dir>/quarantine/<table>`` with a ``reason``
+column, and merges valid rows into the clean table
+``<table_dir>/clean/<table>`` by key: new keys are inserted and known keys
+replaced by the incoming row. Both are
+:class:`~shopstream.plans.storage.VersionedTable` objects, committed with
+the load's identifier; a load already committed is skipped. Rerunning a
+load, or resuming one that was stopped, therefore leaves both tables
+unchanged, and no job ever deletes a file.
 """
 
 from __future__ import annotations
@@ -37,8 +38,15 @@ def merge_by_key(existing: DataFrame | None, incoming: DataFrame, key: str) -> D
     return kept.unionByName(incoming)
 
 
+def quarantine_table(spark: SparkSession, table_dir: str, table: str) -> VersionedTable:
+    """Rows of ``table`` rejected by loads; each load commits its own rows."""
+    return VersionedTable(spark, f"{table_dir}/quarantine/{table}")
+
+
 def _quarantine(df: DataFrame, table_dir: str, table: str, batch: str) -> None:
-    df.write.mode("overwrite").parquet(f"{table_dir}/quarantine/{table}/batch={batch}")
+    q = quarantine_table(df.sparkSession, table_dir, table)
+    if batch not in q.batches():
+        q.commit(df, batch)
 
 
 def _load(spark: SparkSession, table_dir: str, table: str, key: str, valid: DataFrame,

@@ -1,9 +1,11 @@
 """Batch entry points that run a family of reports and write each one out.
 
-Each report is written to ``<output_dir>/<report>`` as Parquet, replacing any
-earlier output of that name, and the run returns one row per report with the
-number of rows written. Running twice over the same input writes the same
-outputs and returns the same rows.
+Each report's output is the versioned table ``<output_dir>/<report>``
+(see :class:`~shopstream.plans.storage.VersionedTable`): every run commits a
+new version that replaces the earlier one for readers, and nothing is
+appended to or deleted from earlier versions. The run returns one row per
+report with the number of rows written. Running twice over the same input
+publishes the same outputs and returns the same rows.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shopstream.plans import reports
-from shopstream.plans.storage import job_dir
+from shopstream.plans.storage import VersionedTable, job_dir
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -56,15 +58,20 @@ def run_reports(spark: SparkSession, data_dir: str, output_dir: str,
     """
     def write(item: tuple[str, Report]) -> tuple[str, int]:
         name, build = item
-        path = f"{output_dir.rstrip('/')}/{name}"
-        build(spark, data_dir).write.mode("overwrite").parquet(path)
-        return name, spark.read.parquet(path).count()
+        table = report_output(spark, output_dir, name)
+        table.commit(build(spark, data_dir))
+        return name, table.read().count()
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         counts = list(pool.map(write, family))
     return spark.createDataFrame(counts, _RESULT)
 
 
+def report_output(spark: SparkSession, output_dir: str, name: str) -> VersionedTable:
+    """The output table of report ``name`` in a run's ``output_dir``."""
+    return VersionedTable(spark, f"{output_dir.rstrip('/')}/{name}")
+
+
 def traffic_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the five traffic-source reports and write each to its own output."""
     out = output_dir or job_dir(spark, "traffic_analysis", data_dir)

@@ -5,29 +5,33 @@ Outputs and state live under a shared folder: the session setting
 in ``spark.checkpoint.dir``. Nothing is written to a machine-local temporary
 folder.
 
-A :class:`VersionedTable` stores each state of a table as an immutable
-directory ``<path>/v=<n>`` and records every commit in an append-only log
-``<path>/_log``. A version is visible only after its log entry is written,
-which happens after Spark has committed the data files, so a job stopped at
-any point leaves the last committed version intact, and a retry rewrites the
-same version number. Old versions are kept; pruning them is left to the
-storage's retention policy.
+A :class:`VersionedTable` never deletes or overwrites anything. Each commit
+writes a new, uniquely named directory ``<path>/v=<n>-<attempt>`` and then
+appends an entry to the commit log ``<path>/_log`` naming it. Readers follow
+the log, so a job stopped at any point leaves the last committed version
+intact, and a retry simply writes a fresh attempt directory; directories of
+attempts that never committed are ignored. Pruning old versions is left to
+the storage's retention policy.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 WORK_DIR_CONF = "spark.shopstream.workDir"
+# Version of the on-disk layout of job folders; a new layout starts new folders.
+LAYOUT = "layout2"
 
 _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("batch", T.StringType()),
+    T.StructField("dir", T.StringType()),
 ])
 
 
@@ -43,14 +47,14 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """A stable folder for ``job`` over the input at ``data_dir``.
 
     The same job over the same input always maps to the same folder, so a
-    rerun overwrites or resumes instead of starting afresh.
+    rerun resumes or supersedes its earlier output instead of starting afresh.
     """
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/shopstream/{job}/{tag}"
+    return f"{work_dir(spark)}/shopstream/{LAYOUT}/{job}/{tag}"
 
 
 class VersionedTable:
-    """A table kept as numbered, immutable versions with a commit log."""
+    """A table kept as immutable versions named by an append-only commit log."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -60,34 +64,39 @@ class VersionedTable:
     def log_path(self) -> str:
         return f"{self.path}/_log"
 
-    def log(self) -> DataFrame | None:
+    def commits(self) -> list[tuple[int, str | None, str]]:
+        """Committed ``(version, batch, dir)`` entries, oldest first (a small list)."""
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
+            log = self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
         except AnalysisException:
-            return None
-
-    def commits(self) -> list[tuple[int, str]]:
-        """Committed ``(version, batch)`` entries, oldest first (a small list)."""
-        log = self.log()
-        if log is None:
             return []
-        return sorted((r["version"], r["batch"]) for r in log.collect())
+        return sorted((r["version"], r["batch"], r["dir"]) for r in log.collect() if r["dir"])
 
     def latest(self) -> int | None:
         entries = self.commits()
         return entries[-1][0] if entries else None
 
     def batches(self) -> set[str]:
-        return {b for _, b in self.commits() if b is not None}
+        return {b for _, b, _ in self.commits() if b is not None}
+
+    def _reader(self, schema: T.StructType | None):
+        return self.spark.read.schema(schema) if schema is not None else self.spark.read
 
     def read(self, version: int | None = None, schema: T.StructType | None = None) -> DataFrame | None:
-        v = self.latest() if version is None else version
-        if v is None:
+        """The latest committed version (or ``version``); None before the first commit."""
+        entries = self.commits()
+        if version is not None:
+            entries = [e for e in entries if e[0] == version]
+        if not entries:
             return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(f"{self.path}/v={v}")
+        return self._reader(schema).parquet(f"{self.path}/{entries[-1][2]}")
+
+    def read_all(self, schema: T.StructType | None = None) -> DataFrame | None:
+        """All committed versions together, for tables where each commit adds rows."""
+        dirs = sorted({f"{self.path}/{d}" for v, _, d in self.commits()})
+        if not dirs:
+            return None
+        return self._reader(schema).parquet(*dirs)
 
     def commit(self, df: DataFrame, batch: str | None = None) -> int:
         """Write ``df`` as the next version and record it; returns the version."""
@@ -95,11 +104,9 @@ class VersionedTable:
         return self.commit_as(df, 0 if current is None else current + 1, batch)
 
     def commit_as(self, df: DataFrame, version: int, batch: str | None = None) -> int:
-        """Write ``df`` as ``version`` (rewriting an uncommitted attempt) and record it."""
-        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
-        entry = self.df_entry(version, batch)
+        """Write ``df`` as ``version`` in a fresh directory and record it in the log."""
+        name = f"v={version}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(f"{self.path}/{name}")
+        entry = self.spark.createDataFrame([(version, batch, name)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").json(self.log_path)
         return version
-
-    def df_entry(self, version: int, batch: str | None) -> DataFrame:
-        return self.spark.createDataFrame([(version, batch)], _LOG_SCHEMA)

@@ -26,7 +26,7 @@ def test_runs_write_every_report_and_rerun_the_same(spark, scratch_dir):
     assert [r[0] for r in first] == sorted(n for n, _ in runs.TRAFFIC_ANALYSIS)
     for name, count in first:
         assert count == getattr(reports, name)(spark, path).count()
-        assert spark.read.parquet(os.path.join(scratch_dir, name)).count() == count
+        assert runs.report_output(spark, scratch_dir, name).read().count() == count
 
 
 def test_website_performance_run(spark, scratch_dir):
@@ -42,7 +42,7 @@ def test_ingest_sessions_quarantines_and_is_idempotent(spark, scratch_dir):
     clean = ingest.ingest_sessions(spark, path, scratch_dir)
     raw = read_table(spark, path, "website_sessions")
     assert _rows(clean) == _rows(raw.where(F.col("created_at").isNotNull()))
-    q = spark.read.parquet(os.path.join(scratch_dir, "quarantine", "website_sessions"))
+    q = ingest.quarantine_table(spark, scratch_dir, "website_sessions").read_all()
     assert q.count() == raw.where(F.col("created_at").isNull()).count()
     assert set(r[0] for r in q.select("reason").distinct().collect()) <= {"null_created_at"}
     assert _rows(ingest.ingest_sessions(spark, path, scratch_dir)) == _rows(clean)
