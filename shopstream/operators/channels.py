@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.channels import channel_group, normalized
-from shopstream.functions.rates import money_ratio, pct, rounded_ratio
+from shopstream.functions.rates import money_ratio, pct, ratio, rounded_ratio
 from shopstream.functions.time import month_start, week_num
 from shopstream.operators.sessions import SID, with_orders
 
@@ -95,6 +95,47 @@ def revenue_by_channel(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def refund_adjusted_margin_by_channel(sessions: DataFrame, orders: DataFrame,
+                                      refunds: DataFrame) -> DataFrame:
+    """Revenue and margin per channel net of refunds.
+
+    Refunds are summed per order, attached to their order (refunds of
+    unknown orders cannot be credited and are left out) and so reach the
+    ordering session and its channel. Net margin is margin minus refunds.
+    Columns: ``channel, sessions, orders, refunded_orders, revenue_usd,
+    margin_usd, refund_usd, net_margin_usd, net_margin_per_session,
+    refunded_order_rate``.
+    """
+    zero = F.lit(0).cast("decimal(20,2)")
+    per_order = refunds.groupBy("order_id").agg(F.sum("refund_amount_usd").alias("refund_usd"))
+    per_session = (
+        orders.where(F.col(SID).isNotNull()).select("order_id", SID, "price_usd", "cogs_usd")
+        .join(per_order, "order_id", "left")
+        .groupBy(SID)
+        .agg(
+            F.count("*").alias("n_orders"),
+            F.count("refund_usd").alias("n_refunded"),
+            F.sum("price_usd").alias("revenue_usd"),
+            F.sum(F.col("price_usd") - F.col("cogs_usd")).alias("margin_usd"),
+            F.sum("refund_usd").alias("refund_usd"),
+        )
+    )
+    s = sessions.select(SID, channel_group().alias("channel")).join(per_session, SID, "left")
+    out = s.groupBy("channel").agg(
+        F.count(SID).alias("sessions"),
+        F.coalesce(F.sum("n_orders"), F.lit(0)).cast("long").alias("orders"),
+        F.coalesce(F.sum("n_refunded"), F.lit(0)).cast("long").alias("refunded_orders"),
+        F.coalesce(F.sum("revenue_usd"), zero).cast("decimal(20,2)").alias("revenue_usd"),
+        F.coalesce(F.sum("margin_usd"), zero).cast("decimal(20,2)").alias("margin_usd"),
+        F.coalesce(F.sum("refund_usd"), zero).cast("decimal(20,2)").alias("refund_usd"),
+    )
+    return (
+        out.withColumn("net_margin_usd", (F.col("margin_usd") - F.col("refund_usd")).cast("decimal(20,2)"))
+        .withColumn("net_margin_per_session", money_ratio("net_margin_usd", "sessions"))
+        .withColumn("refunded_order_rate", ratio("refunded_orders", "orders"))
+    )
+
+
 def daily_traffic_by_channel(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """Sessions and orders per day and channel. Columns: ``day, channel, sessions, orders``."""
     s = sessions.where(F.col("created_at").isNotNull()).select(
@@ -221,6 +262,7 @@ __all__ = [
     "channel_normalization",
     "daily_traffic_by_channel",
     "monthly_business_summary",
+    "refund_adjusted_margin_by_channel",
     "repeat_session_conversion",
     "revenue_by_channel",
     "touch_attribution",

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstream.functions.channels import Segment
+from shopstream.functions.channels import Segment, channel_group
 from shopstream.functions.rates import pct, ratio
 from shopstream.functions.time import Period, week_num
 from shopstream.operators.sessions import (
@@ -20,6 +20,7 @@ from shopstream.operators.sessions import (
     URL,
     first_pageviews,
     session_facts,
+    view_stats,
     with_orders,
 )
 
@@ -144,9 +145,32 @@ def landing_page_conversion(sessions: DataFrame, pageviews: DataFrame,
     order_rate``.
     """
     facts = session_facts(sessions, pageviews).where(F.col("first_pageview_id").isNotNull())
+    return _landing_outcomes(facts, orders, ["landing_page"])
+
+
+def landing_page_conversion_by_channel(sessions: DataFrame, pageviews: DataFrame,
+                                       orders: DataFrame) -> DataFrame:
+    """Landing page bounce and order rates split by marketing channel.
+
+    The same measures as :func:`landing_page_conversion`, per normalised
+    channel group, so landers can be compared within each traffic source
+    (a lander built for paid search is not judged on direct traffic).
+    Sessions without views have no landing page and are left out.
+    Columns: ``channel, landing_page, sessions, bounced_sessions, orders,
+    bounce_rate, order_rate``.
+    """
+    facts = (
+        sessions.select(SID, channel_group().alias("channel"))
+        .join(view_stats(pageviews).select(SID, "landing_page", "n_views"), SID)
+    )
+    return _landing_outcomes(facts, orders, ["channel", "landing_page"])
+
+
+def _landing_outcomes(facts: DataFrame, orders: DataFrame, keys: list[str]) -> DataFrame:
+    """Sessions, bounces and orders per ``keys`` of per-session ``facts`` with ``n_views``."""
     return (
         with_orders(facts, orders)
-        .groupBy("landing_page")
+        .groupBy(*keys)
         .agg(
             F.count(SID).alias("sessions"),
             F.count_if(F.col("n_views") == 1).alias("bounced_sessions"),
@@ -157,6 +181,36 @@ def landing_page_conversion(sessions: DataFrame, pageviews: DataFrame,
     )
 
 
+def weekly_lander_split(sessions: DataFrame, pageviews: DataFrame,
+                        channels: Sequence[str] = ("paid_nonbrand", "paid_brand", "paid_other")) -> DataFrame:
+    """Weekly share of each channel's sessions landing on each page.
+
+    For the given normalised channel groups (paid traffic by default), the
+    sessions of every Sunday-first week are split by landing page, with each
+    page's percent of the channel's sessions that week. A page's share rising
+    from 0 dates an A/B split, and a share of 100 dates a full switch.
+    Sessions without a start time or without views are left out. Weeks are
+    numbered as :func:`~shopstream.functions.time.week_num`; ``start_of_week``
+    is the week's Sunday, or 1 January for week 0.
+    Columns: ``year, week_num, start_of_week, channel, landing_page,
+    sessions, share_pct``.
+    """
+    s = sessions.where(F.col("created_at").isNotNull()).select(
+        SID, "created_at", channel_group().alias("channel"))
+    s = s.where(F.col("channel").isin(list(channels)))
+    landed = s.join(view_stats(pageviews, count_views=False).select(SID, "landing_page"), SID)
+    day = F.to_date("created_at")
+    weekly = landed.groupBy(
+        F.year("created_at").alias("year"),
+        week_num("created_at").alias("week_num"),
+        F.greatest(F.date_sub(day, F.dayofweek("created_at") - 1), F.trunc(day, "year")).alias("start_of_week"),
+        "channel", "landing_page",
+    ).agg(F.count(SID).alias("sessions"))
+    # The window runs over the aggregated rows: a few per channel and week.
+    total = F.sum("sessions").over(Window.partitionBy("year", "week_num", "channel"))
+    return weekly.withColumn("share_pct", pct(F.col("sessions"), total))
+
+
 def session_depth_histogram(sessions: DataFrame, pageviews: DataFrame,
                             orders: DataFrame) -> DataFrame:
     """Sessions and their orders per number of distinct views (0 if none).
@@ -193,11 +247,13 @@ __all__ = [
     "entry_pages",
     "exit_pages",
     "landing_page_conversion",
+    "landing_page_conversion_by_channel",
     "orphan_pageviews",
     "page_column",
     "page_first_seen",
     "session_depth_histogram",
     "sessions_without_views",
     "top_pages",
+    "weekly_lander_split",
     "weekly_landing_trend",
 ]

@@ -235,6 +235,12 @@ def revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.revenue_by_channel(t.sessions, t.orders)
 
 
+def refund_adjusted_margin_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, margin and refunds per channel, with margin net of refunds."""
+    t = Tables(spark, data_dir)
+    return channels.refund_adjusted_margin_by_channel(t.sessions, t.orders, t.refunds)
+
+
 def daily_traffic_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sessions and orders per channel."""
     t = Tables(spark, data_dir)
@@ -337,6 +343,18 @@ def landing_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.landing_page_conversion(t.sessions, t.pageviews, t.orders)
 
 
+def landing_page_conversion_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing page bounce and order rates within each marketing channel."""
+    t = Tables(spark, data_dir)
+    return pages.landing_page_conversion_by_channel(t.sessions, t.pageviews, t.orders)
+
+
+def weekly_lander_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly share of paid sessions landing on each page, to date A/B splits."""
+    t = Tables(spark, data_dir)
+    return pages.weekly_lander_split(t.sessions, t.pageviews)
+
+
 def session_depth_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions and orders per number of pages viewed."""
     t = Tables(spark, data_dir)
