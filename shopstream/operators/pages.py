@@ -31,17 +31,19 @@ def page_column(page: str, suffix: str = "sessions") -> str:
     return f"{stem}_{suffix}"
 
 
-def top_pages(pageviews: DataFrame, period: Period) -> DataFrame:
+def top_pages(pageviews: DataFrame, period: Period, k: int | None = None) -> DataFrame:
     """Distinct sessions (not views) per URL among views timed in ``period``.
 
-    Sessions are not read, so views of unknown sessions count.
+    Sessions are not read, so views of unknown sessions count. With ``k``,
+    only the ``k`` pages with the most sessions are kept, ties broken by URL;
+    Spark runs this as a per-task top-k merged once, without a global sort.
     Columns: ``web_page, num_sessions``.
     """
     pv = pageviews.where(period.contains("created_at")) if period.bounded else pageviews
-    return (
-        pv.groupBy(F.col(URL).alias("web_page"))
-        .agg(F.count_distinct(SID).alias("num_sessions"))
-    )
+    counts = pv.groupBy(F.col(URL).alias("web_page")).agg(F.count_distinct(SID).alias("num_sessions"))
+    if k is None:
+        return counts
+    return counts.orderBy(F.desc("num_sessions"), F.asc("web_page")).limit(k)
 
 
 def entry_pages(pageviews: DataFrame, period: Period) -> DataFrame:

@@ -102,6 +102,8 @@ def test_pages(shop):
     top = dict(rows(pages.top_pages(pv, BEFORE)))
     assert top == {"/home": 4, "/lander-1": 3, "/products": 3, "/billing": 2, "/billing-2": 2, "/cart": 2,
                    "/thank-you": 2, "/item": 1, "/shipping": 1}
+    # Top three: ties at 3 sessions are broken by URL.
+    assert pages.top_pages(pv, BEFORE, k=3).collect() == [("/home", 4), ("/lander-1", 3), ("/products", 3)]
     assert dict(rows(pages.entry_pages(pv, BEFORE))) == {"/home": 4, "/lander-1": 3}
     assert rows(pages.bounce_rate(s, pv, BEFORE)) == [(4, 1, 0.25)]
 
