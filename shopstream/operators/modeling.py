@@ -40,7 +40,8 @@ def session_features(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:
 
 
 def conversion_propensity(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame,
-                          cutoff: str, reg_param: float = 0.001) -> DataFrame:
+                          cutoff: str, reg_param: float = 0.001, max_iter: int = 100,
+                          tol: float = 1e-8) -> DataFrame:
     """Score sessions started at or after ``cutoff`` by their chance of ordering.
 
     A logistic regression over one-hot session features (channel and device
@@ -58,17 +59,30 @@ def conversion_propensity(sessions: DataFrame, pageviews: DataFrame, orders: Dat
     )
     score = feats.where(F.col("created_at") >= ts(cutoff))
     cats = list(_CATEGORICAL)
+    # Sessions with equal features share one feature vector, so the fit runs on
+    # one weighted row per (feature combination, label): the weighted loss is
+    # the same sum, and every optimiser pass reads a table whose size is bounded
+    # by the category counts instead of by the number of sessions.
+    combos = train.groupBy(*cats).agg(
+        F.sum("label").alias("_pos"), (F.count("*") - F.sum("label")).alias("_neg"))
+    weighted = combos.select(
+        *cats, F.explode(F.array(
+            F.struct(F.lit(1.0).alias("label"), F.col("_pos").alias("weight")),
+            F.struct(F.lit(0.0).alias("label"), F.col("_neg").alias("weight")),
+        )).alias("_row"),
+    ).select(*cats, "_row.label", "_row.weight").where(F.col("weight") > 0)
     stages = [
-        StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep"),
+        StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep",
+                      stringOrderType="alphabetAsc"),
         OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
                       handleInvalid="keep"),
         VectorAssembler(inputCols=[f"{c}_oh" for c in cats], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
-                           maxIter=50, tol=1e-6, standardization=False),
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+                           regParam=reg_param, maxIter=max_iter, tol=tol, standardization=False),
     ]
-    # The fit scans the training rows several times; a checkpoint computes the
-    # landing-page join once and cuts the lineage for every later pass.
-    model = Pipeline(stages=stages).fit(train.checkpoint())
+    # The fit scans its input several times; a checkpoint computes the grouped
+    # table once and cuts the lineage for every later pass.
+    model = Pipeline(stages=stages).fit(weighted.checkpoint())
     return model.transform(score).select(SID, vector_to_array("probability")[1].alias("score"))
 
 

@@ -40,6 +40,39 @@ def test_propensity_beats_cell_baseline(spark):
     assert _auc(pdf["score"].to_numpy(), y) >= _auc(pdf["base"].to_numpy(), y) - 0.01
 
 
+def test_propensity_grouped_fit_equals_per_session_fit(spark):
+    """Fitting on weighted feature combinations gives the per-session model."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    path = data_dir("sf0.01")
+    t = Tables(spark, path)
+    cutoff = "2014-09-01 00:00:00"
+    scored = modeling.conversion_propensity(t.sessions, t.pageviews, t.orders, cutoff,
+                                            max_iter=200, tol=1e-10)
+    feats = modeling.session_features(t.sessions, t.pageviews)
+    buyers = t.orders.where(F.col("website_session_id").isNotNull()).select("website_session_id").distinct()
+    cut = F.lit(cutoff).cast("timestamp_ntz")
+    train = (feats.where(F.col("created_at") < cut)
+             .join(buyers.withColumn("label", F.lit(1.0)), "website_session_id", "left")
+             .fillna(0.0, ["label"]))
+    cats = ["cell", "landing", "hour", "weekday", "repeat"]
+    plain = Pipeline(stages=[
+        StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep"),
+        OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
+                      handleInvalid="keep"),
+        VectorAssembler(inputCols=[f"{c}_oh" for c in cats], outputCol="features"),
+        LogisticRegression(regParam=0.001, maxIter=200, tol=1e-10, standardization=False),
+    ]).fit(train)
+    expected = plain.transform(feats.where(F.col("created_at") >= cut)).select(
+        "website_session_id", vector_to_array("probability")[1].alias("expected"))
+    both = scored.join(expected, "website_session_id").toPandas()
+    assert len(both) == scored.count() > 0
+    assert np.allclose(both["score"], both["expected"], atol=1e-5)
+
+
 def test_forecast_holds_out_against_naive(spark):
     t = Tables(spark, data_dir("sf0.1"))
     cut = F.lit("2014-10-05 00:00:00").cast("timestamp_ntz")
