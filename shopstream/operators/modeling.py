@@ -47,7 +47,10 @@ def conversion_propensity(sessions: DataFrame, pageviews: DataFrame, orders: Dat
     A logistic regression over one-hot session features (channel and device
     cell, landing page, hour, weekday, repeat visit) is fitted with Spark ML
     on sessions started before ``cutoff``, labelled 1 when an order carries
-    the session id. Categories unseen in training share one extra slot.
+    the session id. Those sessions are first counted per feature combination
+    and label, and the fit weights each combination by its count, which gives
+    the same loss as one row per session. Categories unseen in training share
+    one extra slot.
     Columns: ``website_session_id, score`` with ``score`` in [0, 1].
     """
     feats = session_features(sessions, pageviews)
