@@ -45,7 +45,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
-    return simhash_dedup.near_duplicate_groups(table(spark, data_dir, "documents")).drop("doc", "copy")
+    return simhash_dedup.near_duplicate_groups(table(spark, data_dir, "documents")).drop("doc", "copy", "root")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,14 +89,26 @@ def _anchor_runs(codes: np.ndarray, unit: Unit) -> Iterator[tuple[np.ndarray, np
         least = rolling.sliding_min(grams, unit.reach)
         first = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1))
         n = np.diff(np.append(first, len(least)))
-        if (n > unit.reach).any():  # an anchor that recurs within the run
-            parts = -(-n // unit.reach)
-            offset = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * unit.reach
-            n = np.minimum(np.repeat(n, parts) - offset, unit.reach)
+        # An anchor that recurs within a run makes at least two runs of it, as windows there can be equal.
+        parts = np.maximum(-(-n // unit.reach), np.minimum(n, 1 + _recurs(grams, least[first], first, n, unit.reach)))
+        if (parts > 1).any():
+            size = np.repeat(-(-n // parts), parts)
+            offset = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * size
+            n = np.minimum(np.repeat(n, parts) - offset, size)
             first = np.repeat(first, parts) + offset
+            first, n = first[n > 0], n[n > 0]
         yield least[first].view(np.int64), first + lo, n
 
 
+def _recurs(grams: np.ndarray, anchor: np.ndarray, first: np.ndarray, n: np.ndarray, reach: int) -> np.ndarray:
+    """Whether each run of windows holds its anchor more than once."""
+    inside = np.arange(reach)
+    leftmost = first + (grams[first[:, None] + inside] == anchor[:, None]).argmax(1)
+    last = first + n + reach - 2
+    rightmost = last - (grams[last[:, None] - inside] == anchor[:, None]).argmax(1)
+    return leftmost != rightmost
+
+
 def anchors(texts: DataFrame, unit: Unit) -> DataFrame:
     """One row per run of windows with one anchor: anchor, doc, copy, start, n."""
 

@@ -141,10 +141,10 @@ def fingerprint_links(points: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One row per document: doc_id, fingerprint and component_id, and its key (doc, copy).
+    """One row per document: doc_id, fingerprint, component_id, its key (doc, copy) and root.
 
     ``component_id`` is the smallest id that can be reached over links, the
-    document's own included. A null text counts as empty, texts without words
+    document's own included; ``root`` is a number that only its group has. A null text counts as empty, texts without words
     have fingerprint zero and are linked like any other. Ids may repeat or be
     null; a group of null ids only has a null component_id.
     """
@@ -159,5 +159,5 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     links = components.roots(fingerprint_links(classes.select("fp"), max_bits))
     classes = classes.join(links, classes["fp"] == links["node"], "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
     smallest = classes.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = classes.join(smallest, "root").select("fp", "component_id")
-    return rows.join(named, "fp").select("doc_id", "doc", "copy", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    named = classes.join(smallest, "root").select("fp", "component_id", "root")
+    return rows.join(named, "fp").select("doc_id", "doc", "copy", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "root")

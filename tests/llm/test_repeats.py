@@ -42,7 +42,7 @@ def made_up_texts(seed, count=60):
     word = lambda: "".join(rng.choice("abcdeé") for _ in range(rng.randint(1, 6)))
     prose = lambda n: " ".join(word() for _ in range(n))
     shared = [prose(rng.randint(20, 90)) for _ in range(5)]
-    texts = ["", " \n\t", "a", "x" * 700, "ab " * 300, "na\0me " * 60]
+    texts = ["", " \n\t", "a", "x" * 700, "ab " * 300, "na\0me " * 60, "Wher. " * 20, "to " * 36 + prose(9), "heitst " * 19]
     while len(texts) < count:
         parts = [prose(rng.randint(0, 60)) for _ in range(rng.randint(1, 3))]
         parts.insert(rng.randint(0, len(parts)), rng.choice(shared)[rng.randint(0, 30) :])
