@@ -20,7 +20,7 @@ SYMBOLS = "#*$%&|<>"
 #: Most trusted documents that the target distribution learns from.
 TRUSTED = 20_000
 #: Mean log ratio that a kept document has at least.
-THRESHOLD = -0.25
+THRESHOLD = -0.08
 #: Bits of a packed long that hold a word's position.
 _POSITION_BITS = 24
 
@@ -40,45 +40,39 @@ def duplicate_lines(text: Column) -> Column:
     return (F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
 
 
+def word_hashes(text: Column) -> Column:
+    """A hash of each word, in text order."""
+    return F.transform(words(text), lambda x: F.xxhash64(x))
+
+
 def with_repeated_words(df: DataFrame) -> DataFrame:
     """Adds ``n_repeat_words``: words in 3-word windows that the text holds twice or more.
 
-    Expects a column ``words``. Window hashes are sorted with their positions,
-    equal neighbours are repeats, and the positions they cover are counted, so
-    the work per text is n log n.
+    Expects a column ``words`` of word hashes. Window hashes are sorted with their
+    positions, so repeats are neighbours, and the positions they cover are
+    counted; the work per text is n log n.
     """
-    n = F.size("words")
     at = lambda i: F.get(F.col("words"), i)
-    hashes = F.when(n > 2, F.transform(F.sequence(F.lit(0), n - 3), lambda i: F.xxhash64(at(i), at(i + 1), at(i + 2)))).otherwise(F.array().cast("array<long>"))
+    windows = F.when(F.size("words") > 2, F.transform(F.slice("words", 1, F.size("words") - 2), lambda x, i: F.xxhash64(x, at(i + 1), at(i + 2)))).otherwise(F.array().cast("array<long>"))
     low = (1 << _POSITION_BITS) - 1
-    packed = F.transform("hashes", lambda h, i: h.bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("long")))
-    wide = F.transform("hashes", lambda h, i: F.struct(h.alias("h"), i.cast("long").alias("i")))
-    position = lambda x: x.bitwiseAND(F.lit(low)).cast("int")
-
-    def repeated(order: str) -> Column:
-        own = lambda i: F.get(F.col("hashes"), F.get(F.col(order), i))
-        same = lambda i, j: F.coalesce(own(i) == own(j), F.lit(False))
-        return F.filter(order, lambda _, i: same(i, i - 1) | same(i, i + 1))
-
+    packed = F.sort_array(F.transform("windows", lambda h, i: h.bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("long"))))
+    high = lambda x: F.shiftright(x, _POSITION_BITS)
+    # Few windows are left that share the packed part of their hash with a neighbour.
+    close = F.filter("packed", lambda x, i: (high(x) == high(F.get(F.col("packed"), i - 1))) | (high(x) == high(F.get(F.col("packed"), i + 1))))
+    close = F.transform(close, lambda x: x.bitwiseAND(F.lit(low)).cast("int"))
     # Texts with more words than a packed position can hold are sorted as pairs.
-    order = F.when(F.size("hashes") <= low, F.transform(F.sort_array(packed), position)).otherwise(F.transform(F.sort_array(wide), lambda x: x["i"].cast("int")))
+    wide = F.transform(F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.cast("int").alias("i")))), lambda x: x["i"])
+    close = F.when(F.size("windows") <= low, F.array_sort(F.transform(close, lambda i: F.struct(F.get(F.col("windows"), i).alias("h"), i.alias("i"))))["i"]).otherwise(wide)
+    same = lambda i, j: F.get(F.col("windows"), F.get(F.col("close"), i)) == F.get(F.col("windows"), F.get(F.col("close"), j))
+    places = F.sort_array(F.filter("close", lambda _, i: same(i, i - 1) | same(i, i + 1)))
     covered = F.aggregate("places", F.struct(F.lit(0).cast("long").alias("n"), F.lit(-3).alias("last")), lambda a, p: F.struct((a["n"] + F.least(F.lit(3), p - a["last"])).alias("n"), p.alias("last")), lambda a: a["n"])
-    return (
-        df.withColumn("hashes", hashes)
-        .withColumn("order", order)
-        .withColumn("places", F.sort_array(repeated("order")))
-        .withColumn("n_repeat_words", covered)
-        .drop("hashes", "order", "places")
-    )
+    return df.withColumn("windows", windows).withColumn("packed", packed).withColumn("close", close).withColumn("places", places).withColumn("n_repeat_words", covered).drop("windows", "packed", "close", "places")
 
 
-def _buckets(name: str) -> Column:
+def _buckets(hashes: Column) -> Column:
     """Bucket of each word and of each pair of neighbouring words."""
-    w = F.col(name)
-    bucket = lambda h: F.pmod(h, F.lit(BUCKETS))
-    singles = F.transform(w, lambda x: bucket(F.hash(x)))
-    pairs = F.transform(w, lambda x, i: bucket(F.hash(x, F.get(w, i + 1))))
-    return F.concat(singles, pairs)
+    bucket = lambda h: h.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
+    return F.concat(F.transform(hashes, bucket), F.transform(hashes, lambda x, i: bucket(F.xxhash64(x, F.get(hashes, i + 1)))))
 
 
 def log_ratios(documents: DataFrame, labels: DataFrame, trusted: int = TRUSTED) -> np.ndarray:
@@ -86,19 +80,18 @@ def log_ratios(documents: DataFrame, labels: DataFrame, trusted: int = TRUSTED)
 
     Raw frequencies count all documents. Trusted ones count the documents that
     ``labels`` marks with quality 1, or ``trusted`` of them, chosen by hash, if
-    there are more. Both are smoothed by one count for each bucket.
+    there are more, and are smoothed towards the raw ones.
     """
     good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted)
     good = good.select(F.col("doc_id").alias("trusted_id"))
-    text = documents.select("doc_id", words(F.coalesce("text", F.lit(""))).alias("words"))
-    rows = text.join(F.broadcast(good), F.col("doc_id") == F.col("trusted_id"), "left").select(F.col("trusted_id").isNotNull().cast("long").alias("good"), F.explode(_buckets("words")).alias("bucket"))
-    counts = np.ones((BUCKETS, 2))
+    text = documents.select("doc_id", word_hashes(F.coalesce("text", F.lit(""))).alias("words"))
+    rows = text.join(F.broadcast(good), F.col("doc_id") == F.col("trusted_id"), "left").select(F.col("trusted_id").isNotNull().cast("long").alias("good"), F.explode(_buckets(F.col("words"))).alias("bucket"))
+    counts = np.zeros((BUCKETS, 2))
     for row in rows.groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("good").alias("good")).collect():
-        counts[row.bucket] += row.raw, row.good
-    raw, target = counts.T
-    if target.sum() == BUCKETS:  # nothing is trusted, so nothing speaks against a document
-        return np.zeros(BUCKETS)
-    return np.log(target / target.sum()) - np.log(raw / raw.sum())
+        counts[row.bucket] = row.raw, row.good
+    raw = (counts[:, 0] + 1) / (counts[:, 0].sum() + BUCKETS)
+    target = (counts[:, 1] + BUCKETS * raw) / (counts[:, 1].sum() + BUCKETS)
+    return np.log(target / raw)
 
 
 def score_quality(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -114,12 +107,12 @@ def score_quality(documents: DataFrame, labels: DataFrame, threshold: float = TH
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = documents.select(
         "doc_id",
-        words(text).alias("words"),
+        word_hashes(text).alias("words"),
         _without(text, WHITE_SPACE).alias("word_chars"),
         (F.length(text).cast("long") - _without(text, SYMBOLS)).alias("n_symbols"),
         duplicate_lines(text).alias("n_dup_lines"),
     )
-    total = F.aggregate(_buckets("words"), F.lit(0.0), lambda a, b: a + F.get(ratios, b))
+    total = F.aggregate(_buckets(F.col("words")), F.lit(0.0), lambda a, b: a + F.get(ratios, b))
     n = F.size("words").cast("long")
     failed = (n < 50) | (100 * F.col("n_repeat_words") > 50 * n)
     return (
