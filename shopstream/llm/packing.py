@@ -7,15 +7,17 @@ in next. When no piece fits whole, the largest one is cut, so sequences are
 full. Each input partition packs its own documents without a shuffle; the rest
 that it ends with is cut at powers of two, which need no padding.
 
-The tokenizer splits at white space before anything else, so a document's ids
-are those of its words in a row, and a word is tokenised once per task.
+The tokenizer ignores case and splits at white space and between letters and
+marks before anything else, so a document's ids are those of its words in a row.
 """
 
 from __future__ import annotations
 
-import os
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 END = 1
 _POOL = 512
 _WORDS_KEPT = 400_000
+_MARKS = b".,;:!?#$%&*|"
 
 
 @dataclass(frozen=True)
@@ -37,14 +40,19 @@ class Limits:
 
 
 class WordIds:
-    """Token ids of texts as little-endian unsigned 32-bit numbers."""
+    """Token ids of texts as little-endian unsigned 32-bit numbers.
+
+    Words that were met lately are kept. A new word is looked up without its case
+    and the marks at its end, which the tokenizer splits off.
+    """
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
         self._known: dict[bytes, bytes] = {}
+        self._stems: dict[bytes, bytes] = {}
 
     def of(self, text: str) -> bytes:
         words = text.encode().split()  # ASCII white space
@@ -52,16 +60,39 @@ class WordIds:
         try:
             return b"".join(map(known.__getitem__, words))
         except KeyError:
-            new = list(set(words).difference(known))
-        if len(known) + len(new) > _WORDS_KEPT:
-            known.clear()
-            new = list(set(words))
-        for lo in range(0, len(new), 10_000):
-            part = new[lo : lo + 10_000]
-            for word, found in zip(part, self._tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, "<u4").tobytes()
+            pass
+        for kept in (known, self._stems):
+            if len(kept) > _WORDS_KEPT:
+                for key in list(islice(kept, len(kept) // 2)):
+                    del kept[key]
+        for word in set(words).difference(known):
+            known[word] = self._word(word)
         return b"".join(map(known.__getitem__, words))
 
+    def _word(self, word: bytes) -> bytes:
+        stem = word.rstrip(_MARKS)
+        if not stem.decode().isalpha():
+            return self._part(word)
+        return self._part(stem.lower()) + self._part(word[len(stem) :])
+
+    def _part(self, part: bytes) -> bytes:
+        if (ids := self._stems.get(part)) is None:
+            text = part.decode()
+            # Lower-case ASCII letters reach the model as they are.
+            found = [t.id for t in self._model.tokenize(text)] if part.isalpha() and part.islower() else self._tokenizer.encode(text, add_special_tokens=False).ids
+            ids = self._stems[part] = pack_ids(found)
+        return ids
+
+
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+@lru_cache(maxsize=1)
+def _word_ids(path: str) -> WordIds:
+    """Shared by all tasks of one Python worker."""
+    return WordIds(path)
+
 
 class _Packer:
     """Fills one sequence after another from a pool of pieces."""
@@ -124,8 +155,8 @@ def pack(documents: DataFrame, tokenizer: str, limits: Limits = Limits(), loss:
     offset (in the sequence, without gaps from 0). Sequences are to be padded to
     ``limits.tokens`` except where their length is a power of two.
 
-    ``tokenizer`` is a tokenizer file that all executors can read and that
-    splits texts at white space. ``loss`` names a boolean column that says
+    ``tokenizer`` is a tokenizer file that all executors can read, of the kind
+    described above. ``loss`` names a boolean column that says
     whether a document's tokens bear loss; by default all do. A null text counts
     as empty and has the end id only. Rows may repeat; each is packed.
     """
@@ -133,9 +164,9 @@ def pack(documents: DataFrame, tokenizer: str, limits: Limits = Limits(), loss:
     whole = limits.tokens if limits.loss_tokens >= limits.tokens else 0
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordIds(tokenizer)
+        words = _word_ids(tokenizer)
         packer = _Packer(limits, TaskContext.get().partitionId() << 40)
-        end = np.array([END], "<u4").tobytes()
+        end = pack_ids([END])
         waiting: list[tuple] = []
         names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
