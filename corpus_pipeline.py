@@ -8,14 +8,13 @@ than a part of one stage.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm import decontamination, language_id, packing, simhash_dedup, suffix_dedup
 from shopstream.llm.repeats import doc_key
-from shopstream.llm.shared import shared_folder, table
+from shopstream.llm.shared import table, written
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -74,10 +73,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies all stages to ``documents`` and returns the packed sequences' pieces."""
-    folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     docs = table(spark, sf_dir, "documents")
-    for k, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{k}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    for _, stage in STAGES:
+        docs = written(stage(spark, docs, sf_dir))
     return docs

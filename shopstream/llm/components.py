@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.shared import checkpointed
+from shopstream.llm.shared import written
 
 
 def _star(pairs: DataFrame) -> DataFrame:
@@ -26,14 +26,14 @@ def _small_star(pairs: DataFrame) -> DataFrame:
 def roots(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it reaches, for all linked nodes but the roots.
 
-    ``links`` has two columns of one orderable type. Each step is checkpointed;
+    ``links`` has two columns of one orderable type. Each step is written;
     the number of steps grows with the logarithm of the longest chain.
     """
-    pairs = checkpointed(links.toDF("u", "v").where("u <> v"))
+    pairs = written(links.toDF("u", "v").where("u <> v"))
     before = None
     while True:
         now = pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == before:
             return pairs.toDF("node", "root")
         before = now
-        pairs = checkpointed(_small_star(_star(pairs)))
+        pairs = written(_small_star(_star(pairs)))

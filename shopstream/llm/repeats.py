@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm import rolling
-from shopstream.llm.shared import checkpointed
+from shopstream.llm.shared import written
 
 #: Bytes of text that a finder gets at once, and at which an anchor's group is split.
 BLOCK_BYTES = 512 * 1024
@@ -231,7 +231,7 @@ def repeated_spans(texts: DataFrame, unit: Unit, find: Finder, within_document:
     )
     schema = "anchor long, groups long, salt long, doc long, copy int, start int, n int, piece binary"
     pieces = texts.join(per_doc, list(KEY)).mapInPandas(_pieces(unit, schema), schema)
-    found = checkpointed(
+    found = written(
         pieces.repartition("anchor", "salt")
         .sortWithinPartitions("anchor", "salt")
         .mapInPandas(_found(unit, find), "doc long, copy int, start long, stop long, d1 long, d2 long")
@@ -267,7 +267,7 @@ def cut_documents(documents: DataFrame, texts: DataFrame, spans: DataFrame, cut:
     marks = spans.withColumn("copied", F.lit(False)).unionByName(later_copies(texts).withColumn("copied", F.lit(True)), allowMissingColumns=True)
     marks = marks.groupBy(*KEY).agg(F.first("spans", ignorenulls=True).alias("spans"), F.max("copied").alias("copied"))
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = documents.select(*doc_key(F.col("doc_id"), text), text.alias("text"), F.struct("*").alias("row"))
-    made = F.pandas_udf(cut, schema)(F.col("text"), F.col("spans"), F.coalesce("copied", F.lit(False)))
+    rows = documents.select(*doc_key(F.col("doc_id"), text), F.struct("*").alias("row"))
+    made = F.pandas_udf(cut, schema)(F.coalesce(F.col("row")["text"], F.lit("")), F.col("spans"), F.coalesce("copied", F.lit(False)))
     own = [F.col("row")[c].alias(c) for c in documents.columns if c != "cut"]
     return rows.join(marks, list(KEY), "left").select(*own, made.alias("cut"))

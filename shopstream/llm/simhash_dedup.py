@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shopstream.llm import components
 from shopstream.llm.repeats import doc_key
-from shopstream.llm.shared import checkpointed
+from shopstream.llm.shared import written
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -154,7 +154,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     def fingerprints(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))
 
-    rows = checkpointed(documents.select("doc_id", *doc_key(F.col("doc_id"), text), fingerprints(text).alias("fp")))
+    rows = written(documents.select("doc_id", *doc_key(F.col("doc_id"), text), fingerprints(text).alias("fp")))
     classes = rows.groupBy("fp").agg(F.min("doc_id").alias("first"))
     links = components.roots(fingerprint_links(classes.select("fp"), max_bits))
     classes = classes.join(links, classes["fp"] == links["node"], "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))

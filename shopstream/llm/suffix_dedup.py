@@ -138,28 +138,31 @@ def shares_prefix(order: np.ndarray, names: np.ndarray, length: int) -> np.ndarr
 
 def _finder(min_bytes: int):
     def later(block: Block) -> np.ndarray:
-        text = np.frombuffer(b"\0".join(block.text) + b"\0", np.uint8).astype(np.int64) + 1
-        sizes = block.n + min_bytes - 1
+        # Equal pieces share one place in the array.
+        numbers: dict[bytes, int] = {}
+        of = np.array([numbers.setdefault(t, len(numbers)) for t in block.text])
+        n = np.array([len(t) for t in numbers]) - min_bytes + 1
+        text = np.frombuffer(b"\0".join(numbers) + b"\0", np.uint8).astype(np.int64) + 1
+        sizes = n + min_bytes - 1
         begin = np.cumsum(sizes + 1) - sizes - 1
         text[begin + sizes] = 0
-        piece = np.repeat(np.arange(len(block.n)), block.n)
-        offset = np.arange(len(piece)) - np.repeat(np.cumsum(block.n) - block.n, block.n)
+        before = np.cumsum(n) - n
         window = np.full(len(text), -1)
-        window[begin[piece] + offset] = np.arange(len(piece))
+        window[np.repeat(begin - before, n) + np.arange(n.sum())] = np.arange(n.sum())
         names = block_names(text)
         order = suffix_array(text, min_bytes, names)
-        same = shares_prefix(order, names, min_bytes)
-        # A string that runs past its piece holds a zero, and equals no window.
-        group = np.cumsum(~same)
+        # Suffixes with a long common prefix start with one string. A string that
+        # runs past its piece holds a zero, and equals no window.
         own = window[order]
-        real = own >= 0
-        own, group = own[real], group[real]
-        place = (block.doc[piece] << 32) + block.start[piece] + offset
-        cut = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
-        first = np.repeat(np.minimum.reduceat(place[own], cut), np.diff(np.append(cut, len(own))))
-        out = np.zeros(len(piece), bool)
-        out[own] = place[own] > first
-        return out
+        string = np.empty(n.sum(), np.int64)
+        string[own[own >= 0]] = np.cumsum(~shares_prefix(order, names, min_bytes))[own >= 0]
+
+        offset = np.arange(block.n.sum()) - np.repeat(np.cumsum(block.n) - block.n, block.n)
+        place = np.repeat((block.doc << 32) + block.start, block.n) + offset
+        string = string[np.repeat(before[of], block.n) + offset]
+        first = np.full(len(order) + 1, np.iinfo(np.int64).max)
+        np.minimum.at(first, string, place)
+        return place > first[string]
 
     return later
 
