@@ -37,29 +37,28 @@ _RESULT = T.StructType([
 
 
 def journey_transitions(sessions: DataFrame, orders: DataFrame) -> DataFrame:
-    """Counts of moves between journey states. Columns: ``from_state, to_state, n``."""
-    s = sessions.select(
-        SID, "user_id",
+    """Counts of moves between journey states. Columns: ``from_state, to_state, n``.
+
+    A journey ends with a session that places an order, and the visitor's next
+    session starts a new one. The last journey may end without an order.
+    """
+    ordering = orders.where(F.col(SID).isNotNull()).select(SID).distinct().withColumn("_ordered", F.lit(True))
+    s = sessions.join(ordering, SID, "left").select(
+        "user_id",
         # Order key: time first (NULL last), then session id, as one sortable string-free struct.
         F.struct(F.col("created_at").isNull().alias("no_time"), F.col("created_at"), F.col(SID)).alias("_o"),
-        channel_group().alias("channel"),
-    )
-    buyers = (
-        orders.where(F.col(SID).isNotNull()).select(SID)
-        .join(sessions.select(SID, "user_id"), SID)
-        .select("user_id").distinct().withColumn("converted", F.lit(True))
+        F.struct(channel_group().alias("channel"), F.coalesce("_ordered", F.lit(False)).alias("ordered")).alias("visit"),
     )
-    pairs = consecutive_pairs(s, "user_id", "_o", "channel").select(
-        F.col("prev_channel").alias("from_state"), F.col("channel").alias("to_state"))
-    ends = s.groupBy("user_id").agg(
-        F.min_by("channel", "_o").alias("first"), F.max_by("channel", "_o").alias("last"))
-    ends = ends.join(buyers, "user_id", "left")
-    starts = ends.select(F.lit(START).alias("from_state"), F.col("first").alias("to_state"))
-    finals = ends.select(
-        F.col("last").alias("from_state"),
-        F.when(F.col("converted"), F.lit(CONVERSION)).otherwise(F.lit(NULL)).alias("to_state"))
+    channel = F.col("visit")["channel"]
+    pairs = consecutive_pairs(s, "user_id", "_o", "visit").select(
+        F.when(F.col("prev_visit")["ordered"], F.lit(START)).otherwise(F.col("prev_visit")["channel"]).alias("from_state"),
+        channel.alias("to_state"))
+    ends = s.groupBy("user_id").agg(F.min_by("visit", "_o").alias("first"), F.max_by("visit", "_o").alias("last"))
+    starts = ends.select(F.lit(START).alias("from_state"), F.col("first")["channel"].alias("to_state"))
+    conversions = s.where(F.col("visit")["ordered"]).select(channel.alias("from_state"), F.lit(CONVERSION).alias("to_state"))
+    lost = ends.where(~F.col("last")["ordered"]).select(F.col("last")["channel"].alias("from_state"), F.lit(NULL).alias("to_state"))
     return (
-        pairs.unionByName(starts).unionByName(finals)
+        pairs.unionByName(starts).unionByName(conversions).unionByName(lost)
         .groupBy("from_state", "to_state").agg(F.count("*").alias("n"))
     )
 

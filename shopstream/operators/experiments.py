@@ -147,15 +147,16 @@ def variant_lift(counts: DataFrame, test: str, page_col: str, n_col: str, x_col:
     divisor is 0.
     """
     arms = _arms(counts, page_col, n_col, x_col, control, variant)
-    diff_num = F.col("x_v") * F.col("n_c") - F.col("x_c") * F.col("n_v")
+    n_c, x_c, n_v, x_v = (F.col(c).cast("decimal(19,0)") for c in ("n_c", "x_c", "n_v", "x_v"))
+    diff_num = x_v * n_c - x_c * n_v
     return arms.select(
         F.lit(test).alias("test"),
         F.lit(control).alias("control_page"),
         F.lit(variant).alias("variant_page"),
         ratio("x_c", "n_c").alias("control_rate"),
         ratio("x_v", "n_v").alias("variant_rate"),
-        F.when(F.col("n_c") != 0, rounded_ratio(diff_num, F.col("n_v") * F.col("n_c"), 4)).alias("lift_points"),
-        F.when(F.col("n_c") != 0, rounded_ratio(diff_num, F.col("n_v") * F.col("x_c"), 2, scale=100))
+        F.when(F.col("n_c") != 0, rounded_ratio(diff_num, n_v * n_c, 4)).alias("lift_points"),
+        F.when(F.col("n_c") != 0, rounded_ratio(diff_num, n_v * x_c, 2, scale=100))
         .alias("lift_relative_pct"),
     )
 

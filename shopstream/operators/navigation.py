@@ -37,9 +37,9 @@ def session_durations(pageviews: DataFrame) -> DataFrame:
     timed = pageviews.where(F.col("created_at").isNotNull())
     return (
         timed.groupBy(SID)
-        .agg(F.count_distinct(PVID).alias("_n"), F.min("created_at").alias("_lo"),
+        .agg((F.min(PVID) < F.max(PVID)).alias("_several"), F.min("created_at").alias("_lo"),
              F.max("created_at").alias("_hi"))
-        .where(F.col("_n") >= 2)
+        .where(F.col("_several"))
         .select(SID, (F.timestamp_diff("MICROSECOND", F.col("_lo"), F.col("_hi")) / 1e6).alias("duration_s"))
     )
 
@@ -66,7 +66,7 @@ def transition_counts(pageviews: DataFrame, absorbing: str = "/thank-you") -> Da
 
 
 def page_conversion_probability(pageviews: DataFrame, goal: str = "/thank-you",
-                                tolerance: float = 1e-15, max_sweeps: int = 10_000,
+                                tolerance: float = 1e-12, max_sweeps: int = 10_000,
                                 check_every: int = 6) -> DataFrame:
     """Chance of reaching ``goal`` before leaving the site, from every page.
 
@@ -79,6 +79,7 @@ def page_conversion_probability(pageviews: DataFrame, goal: str = "/thank-you",
     from below at the rate of the chain's spectral radius. Every
     ``check_every`` sweeps the vector is checkpointed, cutting the lineage,
     and the largest change over those sweeps is compared with ``tolerance``.
+    Raises an error if the values still change after ``max_sweeps``.
     Columns: ``pageview_url, probability``; ``goal`` is included if viewed.
     """
     counts = transition_counts(pageviews, goal)
@@ -86,6 +87,7 @@ def page_conversion_probability(pageviews: DataFrame, goal: str = "/thank-you",
     weights = (
         counts.join(out, "from_url")
         .select("from_url", "to_url", (F.col("n") / F.col("out_n")).alias("w"))
+        .repartition("to_url")
         .checkpoint()
     )
     states = weights.select("from_url").distinct().checkpoint()
@@ -103,7 +105,9 @@ def page_conversion_probability(pageviews: DataFrame, goal: str = "/thank-you",
 
     p = sweep(states.select("from_url", F.lit(0.0).alias("p")).where(F.lit(False))).checkpoint()
     done = 1
-    while done < max_sweeps:
+    while True:
+        if done >= max_sweeps:
+            raise RuntimeError(f"page probabilities did not converge in {max_sweeps} sweeps")
         prev = p
         for _ in range(check_every):
             p = sweep(p)

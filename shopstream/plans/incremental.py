@@ -1,14 +1,12 @@
 """Keep the session facts table current from batches of new sessions and views.
 
-The state is one :class:`~shopstream.plans.storage.VersionedTable` with a
-row per session id holding mergeable partial facts: whether the session row
-has arrived, the lowest view id with that view's URL and time, and the
-number of distinct views. Merging a batch unions the state with the batch's
-partial facts and re-aggregates by session id, so a late view with a lower
-id moves the landing page. Copies of a view share its time and therefore its
-batch, so per-batch distinct counts add up exactly. Each batch commits
-atomically with its name in the commit log; a restart skips committed
-batches and reprocessing a batch changes nothing.
+The input is split into batches by day. The state holds, for every day, partial
+facts per session id: whether the session row has arrived, the lowest view id
+with that view's URL and time, and the number of distinct views. Every run marks
+each day with a digest of its rows. Days with a new mark are read again and their
+partial facts take the place of the old ones, so rows may arrive for a day that
+was merged before. The facts table is the sum of all days. Copies of a view share
+its time and therefore its day, so the days' distinct counts add up exactly.
 """
 
 from __future__ import annotations
@@ -22,6 +20,8 @@ from shopstream.plans.storage import VersionedTable, job_dir
 from shopstream.sources.tables import read_table
 
 STATE_SCHEMA = T.StructType([
+    T.StructField("batch", T.StringType()),
+    T.StructField("version", T.LongType()),
     T.StructField(SID, T.LongType()),
     T.StructField("has_session", T.BooleanType()),
     T.StructField("first_pageview_id", T.LongType()),
@@ -40,12 +40,12 @@ def batch_key(col: Column, unit: str) -> Column:
 
 
 def partial_facts(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:
-    """Mergeable facts of one batch: session markers and per-session view aggregates."""
+    """Mergeable facts per ``batch``: session markers and per-session view aggregates."""
     marks = sessions.select(
-        SID, F.lit(True).alias("has_session"), F.lit(None).cast("long").alias("first_pageview_id"),
+        "batch", SID, F.lit(True).alias("has_session"), F.lit(None).cast("long").alias("first_pageview_id"),
         F.lit(None).cast("string").alias("landing_page"),
         F.lit(None).cast("timestamp_ntz").alias("landing_at"), F.lit(0).cast("long").alias("n_views"))
-    views = pageviews.groupBy(SID).agg(
+    views = pageviews.groupBy("batch", SID).agg(
         F.lit(False).alias("has_session"),
         F.min(PVID).alias("first_pageview_id"),
         F.min_by(URL, PVID).alias("landing_page"),
@@ -55,46 +55,59 @@ def partial_facts(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:
     return marks.unionByName(views)
 
 
-def merge_facts(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    rows = batch if state is None else state.unionByName(batch)
-    return rows.groupBy(SID).agg(
-        F.max("has_session").alias("has_session"),
-        F.min("first_pageview_id").alias("first_pageview_id"),
-        F.min_by("landing_page", "first_pageview_id").alias("landing_page"),
-        F.min_by("landing_at", "first_pageview_id").alias("landing_at"),
-        F.sum("n_views").cast("long").alias("n_views"),
+def merge_facts(parts: DataFrame) -> DataFrame:
+    """The session facts table from partial facts: one row per arrived session."""
+    return (
+        parts.groupBy(SID).agg(
+            F.max("has_session").alias("has_session"),
+            F.min("first_pageview_id").alias("first_pageview_id"),
+            F.min_by("landing_page", "first_pageview_id").alias("landing_page"),
+            F.min_by("landing_at", "first_pageview_id").alias("landing_at"),
+            F.sum("n_views").cast("long").alias("n_views"),
+        )
+        .where(F.col("has_session")).drop("has_session")
     )
 
 
-def facts_view(state: DataFrame) -> DataFrame:
-    """The session facts table from the state: one row per arrived session."""
-    return state.where(F.col("has_session")).select(
-        SID, "first_pageview_id", "landing_page", "landing_at", "n_views")
+def batch_marks(*frames: DataFrame) -> set[str]:
+    """Name of every batch with a digest of its rows: one short text per batch."""
+    rows = None
+    for df in frames:
+        own = df.select("batch", F.xxhash64(*df.columns).cast("decimal(38,0)").alias("h"))
+        rows = own if rows is None else rows.unionByName(own)
+    marks = rows.groupBy("batch").agg(F.count("*").alias("n"), F.sum("h").alias("h"))
+    return {f"{r['batch']} {r['n']} {r['h']}" for r in marks.collect()}
 
 
 def merge_batches(spark: SparkSession, sessions: DataFrame, pageviews: DataFrame, state_dir: str,
                   unit: str = "day") -> DataFrame:
-    """Merge every not-yet-committed arrival batch into the state, in batch order."""
+    """Take in every batch that is new or has changed; return the session facts."""
     table = VersionedTable(spark, state_dir)
-    s = sessions.withColumn("_batch", batch_key(F.col("created_at"), unit))
-    v = pageviews.withColumn("_batch", batch_key(F.col("created_at"), unit))
-    # The batch names are a short list of dates, not data.
-    names = sorted(
-        {r["_batch"] for r in s.select("_batch").union(v.select("_batch")).distinct().collect()},
-        key=lambda b: (b == NULL_BATCH, b),
-    )
-    done = table.batches()
-    for name in names:
-        if name in done:
-            continue
-        part = partial_facts(s.where(F.col("_batch") == name).drop("_batch"),
-                             v.where(F.col("_batch") == name).drop("_batch"))
-        table.commit(merge_facts(table.read(schema=STATE_SCHEMA), part), name)
-    return facts_view(table.read(schema=STATE_SCHEMA))
+    s = sessions.select(SID, batch_key(F.col("created_at"), unit).alias("batch"))
+    v = pageviews.select(SID, PVID, URL, "created_at", batch_key(F.col("created_at"), unit).alias("batch"))
+    latest = _latest(table)
+    new = {m for m in batch_marks(s, v) if latest.get(m.split(" ")[0], ("", 0))[0] != m}
+    if new:
+        names = [m.split(" ")[0] for m in new]
+        part = partial_facts(s.where(F.col("batch").isin(names)), v.where(F.col("batch").isin(names)))
+        version = 1 + max((n for _, n in latest.values()), default=-1)
+        table.commit_as(part.withColumn("version", F.lit(version).cast("long")), version, "\n".join(sorted(new)))
+        latest = _latest(table)
+    parts = table.read_all(schema=STATE_SCHEMA)
+    if parts is None:
+        parts = spark.createDataFrame([], STATE_SCHEMA)
+    # One short row per day.
+    current = spark.createDataFrame([(name, n) for name, (_, n) in latest.items()], "batch string, version long")
+    return merge_facts(parts.join(F.broadcast(current), ["batch", "version"], "left_semi"))
+
+
+def _latest(table: VersionedTable) -> dict[str, tuple[str, int]]:
+    """Newest mark and version of every batch."""
+    return {mark.split(" ")[0]: (mark, version) for version, marks, _ in table.commits() for mark in (marks or "").split("\n") if mark}
 
 
 def session_facts_incremental(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                              unit: str = "year") -> DataFrame:
+                              unit: str = "day") -> DataFrame:
     """Session facts kept by merging arrival batches (by ``unit``) into stored state."""
     out = state_dir or job_dir(spark, f"session_facts_incremental_{unit}", data_dir)
     return merge_batches(spark, read_table(spark, data_dir, "website_sessions"),

@@ -17,7 +17,6 @@ the storage's retention policy.
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -26,7 +25,7 @@ from pyspark.sql import types as T
 
 WORK_DIR_CONF = "spark.shopstream.workDir"
 # Version of the on-disk layout of job folders; a new layout starts new folders.
-LAYOUT = "layout2"
+LAYOUT = "layout3"
 
 _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
@@ -49,7 +48,7 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     The same job over the same input always maps to the same folder, so a
     rerun resumes or supersedes its earlier output instead of starting afresh.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/shopstream/{LAYOUT}/{job}/{tag}"
 
 

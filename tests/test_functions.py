@@ -61,3 +61,11 @@ def test_periods_and_hours_ignore_time_zone(spark):
     assert df.where(Period.closed("2012-03-11 02:30:00", "2012-03-11 02:30:00").contains("t")).count() == 1
     assert df.where(Period.before("2012-03-11 02:30:00").contains("t")).count() == 0
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+
+
+def test_lift_of_arms_with_billions_of_sessions(spark):
+    from shopstream.operators.experiments import variant_lift
+
+    counts = spark.createDataFrame([("/a", 4_000_000_000, 1_000_000_000), ("/b", 4_000_000_000, 1_200_000_000)], "page string, n long, x long")
+    row = variant_lift(counts, "t", "page", "n", "x", "/a", "/b").first()
+    assert (row.lift_points, row.lift_relative_pct) == (0.05, 20.0)

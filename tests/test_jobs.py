@@ -75,21 +75,19 @@ def test_ingest_orders(spark, scratch_dir):
     assert _rows(ingest.ingest_orders(spark, path, scratch_dir)) == _rows(clean)
 
 
-def test_incremental_facts_equal_full_facts_after_restart(spark, scratch_dir):
+def test_incremental_facts_take_in_rows_of_finished_days(spark, scratch_dir):
+    """Two runs stop in the middle of a day and without its late, dated and undated, rows."""
     path = data_dir("odd")
     sessions = read_table(spark, path, "website_sessions")
     views = read_table(spark, path, "website_pageviews")
     state = os.path.join(scratch_dir, "state")
-    # A stop after the 2012 batches: only those are merged in the first run.
-    early = F.coalesce(F.year("created_at"), F.lit(9999)) <= 2012
-    incremental.merge_batches(spark, sessions.where(early), views.where(early), state, unit="month")
-    done = VersionedTable(spark, state).batches()
-    assert done and all(b.startswith("2012") for b in done)
-    result = incremental.merge_batches(spark, sessions, views, state, unit="month")
-    con = duck(path)
-    assert_same(result, con, reference_sql("session_facts"))
-    again = incremental.merge_batches(spark, sessions, views, state, unit="month")
+    for part in (F.col("created_at") < "2013-07-01 12:00:00", F.col("website_session_id") % 3 > 0):
+        incremental.merge_batches(spark, sessions.where(part), views.where(part), state)
+    result = incremental.merge_batches(spark, sessions, views, state)
+    assert_same(result, duck(path), reference_sql("session_facts"))
+    again = incremental.merge_batches(spark, sessions, views, state)
     assert _rows(again) == _rows(result)
+    assert len(VersionedTable(spark, state).commits()) == 3
 
 
 def test_incremental_registered_query(spark):

@@ -94,17 +94,19 @@ def test_markov_transitions_match_brute_force(spark):
     t = Tables(spark, path)
     got = {(r[0], r[1]): r[2] for r in attribution.journey_transitions(t.sessions, t.orders).collect()}
     s = t.sessions.select("website_session_id", "user_id", "created_at", channel_group().alias("ch")).toPandas()
-    buyers = set(t.orders.select("website_session_id")
-                 .join(t.sessions.select("website_session_id", "user_id"), "website_session_id")
-                 .select("user_id").toPandas()["user_id"])
+    ordering = set(t.orders.where("website_session_id is not null").select("website_session_id").toPandas()["website_session_id"])
     s["no_time"] = s["created_at"].isna()
     s = s.sort_values(["user_id", "no_time", "created_at", "website_session_id"])
     want: dict = {}
     for user, g in s.groupby("user_id", sort=False):
-        path_ = [attribution.START] + list(g["ch"]) + [
-            attribution.CONVERSION if user in buyers else attribution.NULL]
-        for a, b in zip(path_, path_[1:]):
-            want[(a, b)] = want.get((a, b), 0) + 1
+        at = attribution.START
+        for sid, channel in zip(g["website_session_id"], g["ch"]):
+            moves = [(at, channel)] + ([(channel, attribution.CONVERSION)] if sid in ordering else [])
+            at = attribution.START if sid in ordering else channel
+            for move in moves:
+                want[move] = want.get(move, 0) + 1
+        if at != attribution.START:
+            want[(at, attribution.NULL)] = want.get((at, attribution.NULL), 0) + 1
     assert got == want
     result = reports.markov_channel_attribution(spark, path).toPandas()
     placed = t.orders.join(t.sessions, "website_session_id", "left_semi").count()
