@@ -1,33 +1,42 @@
 """Load raw files into clean, keyed tables with a quarantine for bad rows.
 
-Each load reads the raw files with their declared schema, sends invalid rows
-to the quarantine table ``<table_dir>/quarantine/<table>`` with a ``reason``
-column, and merges valid rows into the clean table
-``<table_dir>/clean/<table>`` by key: new keys are inserted and known keys
-replaced by the incoming row. Both are
-:class:`~shopstream.plans.storage.VersionedTable` objects, committed with
-the load's identifier; a load already committed is skipped. Rerunning a
-load, or resuming one that was stopped, therefore leaves both tables
-unchanged, and no job ever deletes a file.
+A load reads only files that are new or have changed since the last one, known
+by path, size and modification time. Of rows with one key it takes the one from
+the newest file. Valid rows are merged into ``<table_dir>/clean/<table>``: new
+keys are inserted and known keys replaced. The others form, with a ``reason``,
+the table ``<table_dir>/quarantine/<table>``, and are checked again by the next
+load, so that a view gets in once its session has arrived. The quarantine is
+committed last and records which files are done: a load that was stopped runs
+again in full, and one without new files changes nothing.
 """
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.operators.sessions import PAGEVIEW_COLUMNS, PVID, SID
+from shopstream.operators.sessions import PVID, SID
 from shopstream.plans.storage import VersionedTable, job_dir
 from shopstream.sources.schemas import schema_of
 from shopstream.sources.tables import read_table
 
 
-def load_id(*frames: DataFrame) -> str:
-    """Identifier of a load: a digest of the input files it reads."""
-    files = sorted(f for df in frames for f in df.inputFiles())
-    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+def file_marks(*frames: DataFrame) -> dict[str, str]:
+    """Path, size and time of every input file that holds rows, with its path."""
+    marks = {}
+    for df in frames:
+        files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        marks |= {f"{path} {size} {time.isoformat()}": path for path, size, time in files.collect()}
+    return marks
+
+
+def newest_rows(raw: DataFrame, key: str) -> DataFrame:
+    """One row per key: the one from the newest file."""
+    age = F.struct(F.col("_metadata.file_modification_time"), F.col("_metadata.file_path"))
+    return raw.select(key, F.struct(*raw.columns).alias("_row"), age.alias("_age")).groupBy(key).agg(
+        F.max_by("_row", "_age").alias("_row")).select("_row.*")
 
 
 def merge_by_key(existing: DataFrame | None, incoming: DataFrame, key: str) -> DataFrame:
@@ -39,55 +48,57 @@ def merge_by_key(existing: DataFrame | None, incoming: DataFrame, key: str) -> D
 
 
 def quarantine_table(spark: SparkSession, table_dir: str, table: str) -> VersionedTable:
-    """Rows of ``table`` rejected by loads; each load commits its own rows."""
+    """Rows of ``table`` that are not valid so far; the latest version is the current one."""
     return VersionedTable(spark, f"{table_dir}/quarantine/{table}")
 
 
-def _quarantine(df: DataFrame, table_dir: str, table: str, batch: str) -> None:
-    q = quarantine_table(df.sparkSession, table_dir, table)
-    if batch not in q.batches():
-        q.commit(df, batch)
-
+def _load(spark: SparkSession, table_dir: str, table: str, key: str, raw: DataFrame,
+          check: Callable[[DataFrame], DataFrame], *also: DataFrame) -> DataFrame:
+    """Take in new files of ``raw``; ``check`` adds a ``reason``, NULL for valid rows.
 
-def _load(spark: SparkSession, table_dir: str, table: str, key: str, valid: DataFrame,
-          batch: str) -> DataFrame:
-    clean = VersionedTable(spark, f"{table_dir}/clean/{table}")
-    if batch not in clean.batches():
-        clean.commit(merge_by_key(clean.read(schema=schema_of(table)), valid, key), batch)
-    return clean.read(schema=schema_of(table))
+    ``also`` are the tables that ``check`` reads; a new file there makes the
+    quarantined rows be checked again.
+    """
+    schema = schema_of(table)
+    clean, bad = VersionedTable(spark, f"{table_dir}/clean/{table}"), quarantine_table(spark, table_dir, table)
+    done = {mark for marks in bad.batches() for mark in marks.split("\n")}
+    own = file_marks(raw)
+    new = {mark for mark in own | file_marks(*also) if mark not in done}
+    if new or clean.latest() is None:
+        rows = newest_rows(raw.where(F.col("_metadata.file_path").isin([own[m] for m in new if m in own])), key)
+        held = bad.read()
+        if held is not None:
+            rows = merge_by_key(held.drop("reason"), rows, key)
+        checked = check(rows)
+        valid = checked.where(F.col("reason").isNull()).select(*schema.names)
+        clean.commit(merge_by_key(clean.read(schema=schema), valid, key))
+        bad.commit(checked.where(F.col("reason").isNotNull()), "\n".join(sorted(new)))
+    return clean.read(schema=schema)
 
 
 def ingest_sessions(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Load sessions; rows without a start time are quarantined. Returns the clean table."""
     out = table_dir or job_dir(spark, "ingest", data_dir)
-    raw = read_table(spark, data_dir, "website_sessions")
-    batch = load_id(raw)
-    _quarantine(raw.where(F.col("created_at").isNull()).withColumn("reason", F.lit("null_created_at")),
-                out, "website_sessions", batch)
-    return _load(spark, out, "website_sessions", SID, raw.where(F.col("created_at").isNotNull()), batch)
+    reason = F.when(F.col("created_at").isNull(), "null_created_at")
+    return _load(spark, out, "website_sessions", SID, read_table(spark, data_dir, "website_sessions"),
+                 lambda rows: rows.withColumn("reason", reason))
 
 
 def ingest_pageviews(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Load pageviews: repeated deliveries kept once; views without a time or
     a known session are quarantined. Returns the clean table."""
     out = table_dir or job_dir(spark, "ingest", data_dir)
-    raw = read_table(spark, data_dir, "website_pageviews")
     sessions = read_table(spark, data_dir, "website_sessions")
-    batch = load_id(raw, sessions)
-    known = sessions.select(SID, F.lit(True).alias("_known"))
-    checked = (
-        raw.select(*PAGEVIEW_COLUMNS).distinct()
-        .join(known, SID, "left")
-        .withColumn(
-            "reason",
-            F.when(F.col("created_at").isNull(), "null_created_at")
-            .when(F.col("_known").isNull(), "unknown_session"),
-        )
-        .drop("_known")
-    )
-    _quarantine(checked.where(F.col("reason").isNotNull()), out, "website_pageviews", batch)
-    valid = checked.where(F.col("reason").isNull()).select(*PAGEVIEW_COLUMNS)
-    return _load(spark, out, "website_pageviews", PVID, valid, batch)
+
+    def check(rows: DataFrame) -> DataFrame:
+        reason = F.when(F.col("created_at").isNull(), "null_created_at").when(F.col("_known").isNull(), "unknown_session")
+        return _with_known(rows, sessions, SID).withColumn("reason", reason).drop("_known")
+
+    return _load(spark, out, "website_pageviews", PVID, read_table(spark, data_dir, "website_pageviews"), check, sessions)
+
+
+def _with_known(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    return rows.join(others.select(key).distinct().withColumn("_known", F.lit(True)), key, "left")
 
 
 def ingest_orders(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -101,34 +112,20 @@ def ingest_orders(spark: SparkSession, data_dir: str, table_dir: str | None = No
     orders = read_table(spark, data_dir, "web_orders")
     items = read_table(spark, data_dir, "order_items")
     refunds = read_table(spark, data_dir, "order_item_refunds")
-    batch = load_id(orders, items, refunds)
-
-    totals = items.groupBy("order_id").agg(
-        F.count("*").alias("_n_items"),
-        F.sum("price_usd").alias("_items_price"),
-        F.sum("cogs_usd").alias("_items_cogs"),
-    )
-    checked = orders.join(totals, "order_id", "left").withColumn(
-        "reason",
-        F.when(F.col("_n_items").isNull(), "no_items")
-        .when(F.col("price_usd") != F.col("_items_price"), "price_mismatch")
-        .when(F.col("cogs_usd") != F.col("_items_cogs"), "cogs_mismatch"),
-    ).drop("_n_items", "_items_price", "_items_cogs")
-    _quarantine(checked.where(F.col("reason").isNotNull()), out, "web_orders", batch)
-
-    order_ids = orders.select("order_id", F.lit(True).alias("_known"))
-    items_checked = items.join(order_ids, "order_id", "left").withColumn(
-        "reason", F.when(F.col("_known").isNull(), "unknown_order")).drop("_known")
-    _quarantine(items_checked.where(F.col("reason").isNotNull()), out, "order_items", batch)
-
-    item_ids = items.select("order_item_id", F.lit(True).alias("_known"))
-    refunds_checked = refunds.join(item_ids, "order_item_id", "left").withColumn(
-        "reason", F.when(F.col("_known").isNull(), "unknown_item")).drop("_known")
-    _quarantine(refunds_checked.where(F.col("reason").isNotNull()), out, "order_item_refunds", batch)
-
-    _load(spark, out, "order_items", "order_item_id",
-          items_checked.where(F.col("reason").isNull()).drop("reason"), batch)
-    _load(spark, out, "order_item_refunds", "order_item_refund_id",
-          refunds_checked.where(F.col("reason").isNull()).drop("reason"), batch)
-    valid = checked.where(F.col("reason").isNull()).drop("reason")
-    return _load(spark, out, "web_orders", "order_id", valid, batch)
+
+    def known(others: DataFrame, key: str, reason: str) -> Callable[[DataFrame], DataFrame]:
+        return lambda rows: _with_known(rows, others, key).withColumn("reason", F.when(F.col("_known").isNull(), reason)).drop("_known")
+
+    def totals_agree(rows: DataFrame) -> DataFrame:
+        totals = newest_rows(items, "order_item_id").groupBy("order_id").agg(
+            F.sum("price_usd").alias("_items_price"), F.sum("cogs_usd").alias("_items_cogs"))
+        return rows.join(totals, "order_id", "left").withColumn(
+            "reason",
+            F.when(F.col("_items_price").isNull(), "no_items")
+            .when(F.col("price_usd") != F.col("_items_price"), "price_mismatch")
+            .when(F.col("cogs_usd") != F.col("_items_cogs"), "cogs_mismatch"),
+        ).drop("_items_price", "_items_cogs")
+
+    _load(spark, out, "order_items", "order_item_id", items, known(orders, "order_id", "unknown_order"), orders)
+    _load(spark, out, "order_item_refunds", "order_item_refund_id", refunds, known(items, "order_item_id", "unknown_item"), items)
+    return _load(spark, out, "web_orders", "order_id", orders, totals_agree, items)

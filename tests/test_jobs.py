@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shopstream.plans import incremental, ingest, reports, runs
 from shopstream.plans.storage import VersionedTable
 from shopstream.plans.sql import reference_sql
+from shopstream.sources.schemas import schema_of
 from shopstream.sources.tables import read_table
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
@@ -42,7 +43,7 @@ def test_ingest_sessions_quarantines_and_is_idempotent(spark, scratch_dir):
     clean = ingest.ingest_sessions(spark, path, scratch_dir)
     raw = read_table(spark, path, "website_sessions")
     assert _rows(clean) == _rows(raw.where(F.col("created_at").isNotNull()))
-    q = ingest.quarantine_table(spark, scratch_dir, "website_sessions").read_all()
+    q = ingest.quarantine_table(spark, scratch_dir, "website_sessions").read()
     assert q.count() == raw.where(F.col("created_at").isNull()).count()
     assert set(r[0] for r in q.select("reason").distinct().collect()) <= {"null_created_at"}
     assert _rows(ingest.ingest_sessions(spark, path, scratch_dir)) == _rows(clean)
@@ -75,6 +76,30 @@ def test_ingest_orders(spark, scratch_dir):
     assert _rows(ingest.ingest_orders(spark, path, scratch_dir)) == _rows(clean)
 
 
+def test_ingest_takes_in_added_and_changed_files(spark, scratch_dir):
+    """Made-up sessions and views: a correction, a bad row, and a session that arrives after its view."""
+    raw, out = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "out")
+
+    def deliver(table, *rows):
+        keys = ("website_session_id", "device_type") if table == "website_sessions" else ("website_pageview_id", "website_session_id")
+        given = spark.createDataFrame(rows, f"{keys[0]} long, {keys[1]} {'string' if keys[1] == 'device_type' else 'long'}, at string")
+        schema = schema_of(table)
+        cols = [F.col("at").cast("timestamp_ntz").alias("created_at") if f.name == "created_at"
+                else F.col(f.name).cast(f.dataType) if f.name in keys else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
+        given.select(*cols).coalesce(1).write.mode("append").parquet(f"{raw}/{table}.parquet")
+
+    deliver("website_sessions", (1, "desktop", "2012-05-01"), (2, "mobile", None))
+    deliver("website_pageviews", (10, 1, "2012-05-01"), (11, 3, "2012-05-02"))
+    assert ingest.ingest_sessions(spark, raw, out).count() == 1
+    assert [r[0] for r in _rows(ingest.ingest_pageviews(spark, raw, out).select("website_pageview_id"))] == [10]
+    deliver("website_sessions", (1, "tablet", "2012-05-01"), (3, "mobile", "2012-05-02"))
+    got = _rows(ingest.ingest_sessions(spark, raw, out).select("website_session_id", "device_type"))
+    assert got == [(1, "tablet"), (3, "mobile")]
+    assert ingest.quarantine_table(spark, out, "website_sessions").read().count() == 1
+    assert [r[0] for r in _rows(ingest.ingest_pageviews(spark, raw, out).select("website_pageview_id"))] == [10, 11]
+    assert ingest.quarantine_table(spark, out, "website_pageviews").read().count() == 0
+
+
 def test_incremental_facts_take_in_rows_of_finished_days(spark, scratch_dir):
     """Two runs stop in the middle of a day and without its late, dated and undated, rows."""
     path = data_dir("odd")
