@@ -180,7 +180,7 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = MIN_BYTES) -> D
     """
     if min_bytes < 32:
         raise ValueError("min_bytes must be 32 or more")
-    unit = Unit(min_bytes, min(24, min_bytes // 2), words=False)
+    unit = Unit(min_bytes, min(18, min_bytes // 2), words=False)
     texts = documents.select(*repeats.doc_key(F.col("doc_id"), _text()), _text().alias("text"))
     spans = repeats.repeated_spans(texts, unit, _finder(min_bytes), within_document=True)
     return repeats.cut_documents(documents, texts, spans, _cut(min_bytes), CUT)
