@@ -16,7 +16,6 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 #: Id after each document.
 END = 1
 _POOL = 512
-_WORDS_KEPT = 400_000
+_WORDS_KEPT = 200_000
 _MARKS = b".,;:!?#$%&*|"
 
 
@@ -88,12 +87,6 @@ def pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-@lru_cache(maxsize=1)
-def _word_ids(path: str) -> WordIds:
-    """Shared by all tasks of one Python worker."""
-    return WordIds(path)
-
-
 class _Packer:
     """Fills one sequence after another from a pool of pieces."""
 
@@ -164,7 +157,7 @@ def pack(documents: DataFrame, tokenizer: str, limits: Limits = Limits(), loss:
     whole = limits.tokens if limits.loss_tokens >= limits.tokens else 0
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = _word_ids(tokenizer)
+        words = WordIds(tokenizer)
         packer = _Packer(limits, TaskContext.get().partitionId() << 40)
         end = pack_ids([END])
         waiting: list[tuple] = []

@@ -148,7 +148,7 @@ def _pieces(unit: Unit, schema: str) -> Callable:
                     lo, hi = start, start + n + unit.size - 1
                 salt = (start * 31 + doc) % groups
                 out += [(a, g, k, doc, copy, i, c, data[x:y]) for a, g, k, i, c, x, y in zip(anchor.tolist(), groups.tolist(), salt.tolist(), start.tolist(), n.tolist(), lo.tolist(), hi.tolist(), strict=True)]
-                if len(out) > 100_000:
+                if len(out) > 20_000:
                     yield pd.DataFrame(out, columns=names)
                     out = []
             if out:
