@@ -262,12 +262,12 @@ def union_mask(spans: np.ndarray | None, size: int) -> np.ndarray:
     return np.cumsum(edge[:-1]) > 0
 
 
-def cut_documents(documents: DataFrame, texts: DataFrame, spans: DataFrame, cut: Callable, schema: str) -> DataFrame:
-    """``documents`` with a column ``cut``, made by ``cut(text, spans, copied)``."""
+def cut_documents(documents: DataFrame, texts: DataFrame, spans: DataFrame, cut: Callable[[Column, Column, Column], Column]) -> DataFrame:
+    """``documents`` with a column ``cut``, made by ``cut`` from the columns text, spans and copied."""
     marks = spans.withColumn("copied", F.lit(False)).unionByName(later_copies(texts).withColumn("copied", F.lit(True)), allowMissingColumns=True)
     marks = marks.groupBy(*KEY).agg(F.first("spans", ignorenulls=True).alias("spans"), F.max("copied").alias("copied"))
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = documents.select(*doc_key(F.col("doc_id"), text), F.struct("*").alias("row"))
-    made = F.pandas_udf(cut, schema)(F.coalesce(F.col("row")["text"], F.lit("")), F.col("spans"), F.coalesce("copied", F.lit(False)))
+    made = cut(F.coalesce(F.col("row")["text"], F.lit("")), F.col("spans"), F.coalesce("copied", F.lit(False)))
     own = [F.col("row")[c].alias(c) for c in documents.columns if c != "cut"]
     return rows.join(marks, list(KEY), "left").select(*own, made.alias("cut"))

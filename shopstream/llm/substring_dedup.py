@@ -97,7 +97,7 @@ def remove_repeated_words(documents: DataFrame, min_words: int = MIN_WORDS) -> D
     unit = Unit(min_words, 8, words=True)
     texts = documents.select(*repeats.doc_key(F.col("doc_id"), _text()), _text().alias("text"))
     spans = repeats.repeated_spans(texts, unit, _finder(min_words), within_document=False)
-    return repeats.cut_documents(documents, texts, spans, _cut(min_words), CUT)
+    return repeats.cut_documents(documents, texts, spans, F.pandas_udf(_cut(min_words), CUT))
 
 
 def _text():

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm import repeats
@@ -25,6 +25,8 @@ from shopstream.llm.repeats import Block, Unit
 MIN_BYTES = 100
 #: Symbols that the first naming of a block covers (nine bits each).
 _NAMED = 7
+#: Beyond the last byte of any text.
+_END = (1 << 31) - 1
 
 
 def _names(keys: np.ndarray) -> np.ndarray:
@@ -183,30 +185,38 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = MIN_BYTES) -> D
     unit = Unit(min_bytes, min(18, min_bytes // 2), words=False)
     texts = documents.select(*repeats.doc_key(F.col("doc_id"), _text()), _text().alias("text"))
     spans = repeats.repeated_spans(texts, unit, _finder(min_bytes), within_document=True)
-    return repeats.cut_documents(documents, texts, spans, _cut(min_bytes), CUT)
+    ranges = spans.select(*repeats.KEY, F.pandas_udf(_kept_ranges, RANGES)("spans").alias("spans"))
+    return repeats.cut_documents(documents, texts, ranges, _cut(min_bytes))
 
 
 def _text():
     return F.coalesce(F.col("text"), F.lit(""))
 
 
-CUT = "struct<kept: binary, n_bytes: long, n_removed: long, n_spans: long>"
+RANGES = "array<struct<at: int, size: int>>"
+
+
+def _kept_ranges(spans: pd.Series) -> pd.Series:
+    """What lies before, between and after the maximal runs that the spans cover."""
+    out = []
+    for s in spans:
+        start, stop = np.asarray(s, np.int64).reshape(-1, 2).T
+        order = np.argsort(start, kind="stable")
+        start, reached = start[order], np.maximum.accumulate(stop[order])
+        new = np.flatnonzero(start[1:] > reached[:-1]) + 1
+        at = np.concatenate(([0], reached[new - 1], reached[-1:]))
+        until = np.concatenate((start[:1], start[new], [_END]))
+        out.append([{"at": a, "size": n} for a, n in zip(at.tolist(), (until - at).tolist(), strict=True)])
+    return pd.Series(out)
 
 
 def _cut(min_bytes: int):
-    def cut(text: pd.Series, spans: pd.Series, copied: pd.Series) -> pd.DataFrame:
-        out = []
-        for t, s, whole in zip(text, spans, copied, strict=True):
-            data = t.encode()
-            if whole and len(data) >= min_bytes:
-                out.append((b"", len(data), len(data), 1))
-            elif s is None:
-                out.append((data, len(data), 0, 0))
-            else:
-                gone = repeats.union_mask(s, len(data))
-                kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-                runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-                out.append((kept, len(data), len(data) - len(kept), runs))
-        return pd.DataFrame(out, columns=["kept", "n_bytes", "n_removed", "n_spans"])
+    def cut(text: Column, ranges: Column, copied: Column) -> Column:
+        data, size = text.cast("binary"), F.octet_length(text).cast("long")
+        whole = copied & (size >= min_bytes)
+        parts = F.transform(ranges, lambda r: F.hex(F.substring(data, r["at"] + 1, r["size"])))
+        kept = F.when(whole, F.lit(b"")).when(ranges.isNull(), data).otherwise(F.unhex(F.array_join(parts, "")))
+        runs = F.when(whole, 1).when(ranges.isNull(), 0).otherwise(F.size(ranges) - 1)
+        return F.struct(kept.alias("kept"), size.alias("n_bytes"), (size - F.octet_length(kept)).alias("n_removed"), runs.cast("long").alias("n_spans"))
 
     return cut

@@ -105,3 +105,13 @@ def test_odd_rows(spark, remove):
     assert got.count() == 6
     assert {k: v if isinstance(v, str) else bytes(v).decode() for k, v in kept.items()} == {1: passage, 2: "", 4: "", 5: "short", 6: ""}
     assert remove(df.limit(0)).count() == 0
+
+
+def test_removed_runs_are_counted(spark):
+    """Two passages of an earlier text, with new words around them and at the end."""
+    one, two = ("".join(hashlib.md5(f"{k}{i}".encode()).hexdigest() for i in range(4)) for k in "ab")
+    rows = [(1, f"{one} - {two}"), (2, f"{one} é new {two}"), (3, f"start {two}! {one} end")]
+    got = suffix_dedup.remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = {r.doc_id: (bytes(r.cut.kept).decode(), r.cut.n_removed, r.cut.n_spans) for r in got.collect()}
+    # The spaces after the first passage and before the second are repeats too.
+    assert got == {1: (rows[0][1], 0, 0), 2: ("é new", 258, 2), 3: ("start! end", 258, 2)}
