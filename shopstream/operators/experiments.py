@@ -62,12 +62,12 @@ def landing_test_sessions(sessions: DataFrame, pageviews: DataFrame, control: st
     """Per selected session landing on ``control`` or ``variant`` after launch.
 
     The landing is the session's lowest view id above the variant's launch
-    (timed views only when finding the launch), while ``n_views`` counts all
+    (timed views only when finding the launch), while ``bounced`` looks at all
     of the session's views, including those before the launch. Columns:
-    ``website_session_id, landing_page, n_views`` plus the session columns.
+    ``website_session_id, landing_page, bounced`` plus the session columns.
     """
     bound = launch_id(pageviews, variant, require_time=True)
-    stats = view_stats(pageviews, first_after=bound)
+    stats = view_stats(pageviews, count_views=False, first_after=bound)
     chosen = select_sessions(sessions, period, segment)
     return (
         chosen.join(stats, SID)
@@ -85,7 +85,7 @@ def landing_page_test(sessions: DataFrame, pageviews: DataFrame, control: str, v
     return (
         landed.groupBy("landing_page", *by)
         .agg(F.count(SID).alias("total_sessions"),
-             F.count_if(F.col("n_views") == 1).alias("bounced_sessions"))
+             F.count_if("bounced").alias("bounced_sessions"))
         .withColumn("bounce_rate", ratio("bounced_sessions", "total_sessions"))
     )
 

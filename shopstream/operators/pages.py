@@ -20,6 +20,7 @@ from shopstream.operators.sessions import (
     URL,
     first_pageviews,
     session_facts,
+    session_views,
     view_stats,
     with_orders,
 )
@@ -65,12 +66,12 @@ def bounce_rate(sessions: DataFrame, pageviews: DataFrame, period: Period,
     A bounce is a session with exactly one view; sessions without views drop
     out. Exactly one row: ``total_sessions, bounced_sessions, bounce_rate``.
     """
-    facts = session_facts(sessions, pageviews, period, segment)
+    facts = session_views(sessions, pageviews, period, segment)
     landed = facts.where(F.col("landing_page").isin(list(pages)))
     return (
         landed.agg(
             F.count(SID).alias("total_sessions"),
-            F.count_if(F.col("n_views") == 1).alias("bounced_sessions"),
+            F.count_if("bounced").alias("bounced_sessions"),
         )
         .withColumn("bounce_rate", ratio("bounced_sessions", "total_sessions"))
     )
@@ -89,7 +90,7 @@ def weekly_landing_trend(sessions: DataFrame, pageviews: DataFrame, period: Peri
     Columns: ``[year,] week_num, start_of_week, <page>_sessions...,
     bounce_rate_pct``.
     """
-    facts = session_facts(sessions, pageviews, period, segment)
+    facts = session_views(sessions, pageviews, period, segment)
     keys = [week_num("landing_at").alias("week_num")]
     if split_years:
         keys.insert(0, F.year("landing_at").alias("year"))
@@ -97,7 +98,7 @@ def weekly_landing_trend(sessions: DataFrame, pageviews: DataFrame, period: Peri
     out = facts.groupBy(*keys).agg(
         F.min(F.to_date("landing_at")).alias("start_of_week"),
         *counts,
-        F.count_if(F.col("n_views") == 1).alias("_bounced"),
+        F.count_if("bounced").alias("_bounced"),
         F.count(SID).alias("_sessions"),
     )
     cols = (["year"] if split_years else []) + ["week_num", "start_of_week"]
@@ -130,12 +131,18 @@ def page_first_seen(pageviews: DataFrame) -> DataFrame:
     Columns: ``pageview_url, first_seen_at, last_seen_at, first_pageview_id,
     views, sessions``.
     """
-    return pageviews.groupBy(URL).agg(
-        F.min("created_at").alias("first_seen_at"),
-        F.max("created_at").alias("last_seen_at"),
-        F.min(PVID).alias("first_pageview_id"),
+    per_session = pageviews.groupBy(URL, SID).agg(
+        F.min("created_at").alias("first"),
+        F.max("created_at").alias("last"),
+        F.min(PVID).alias("lowest"),
         F.count_distinct(PVID).alias("views"),
-        F.count_distinct(SID).alias("sessions"),
+    )
+    return per_session.groupBy(URL).agg(
+        F.min("first").alias("first_seen_at"),
+        F.max("last").alias("last_seen_at"),
+        F.min("lowest").alias("first_pageview_id"),
+        F.sum("views").alias("views"),
+        F.count(SID).alias("sessions"),
     )
 
 
@@ -146,7 +153,7 @@ def landing_page_conversion(sessions: DataFrame, pageviews: DataFrame,
     Columns: ``landing_page, sessions, bounced_sessions, orders, bounce_rate,
     order_rate``.
     """
-    facts = session_facts(sessions, pageviews).where(F.col("first_pageview_id").isNotNull())
+    facts = session_views(sessions, pageviews).where(F.col("first_pageview_id").isNotNull())
     return _landing_outcomes(facts, orders, ["landing_page"])
 
 
@@ -163,19 +170,19 @@ def landing_page_conversion_by_channel(sessions: DataFrame, pageviews: DataFrame
     """
     facts = (
         sessions.select(SID, channel_group().alias("channel"))
-        .join(view_stats(pageviews).select(SID, "landing_page", "n_views"), SID)
+        .join(view_stats(pageviews, count_views=False).select(SID, "landing_page", "bounced"), SID)
     )
     return _landing_outcomes(facts, orders, ["channel", "landing_page"])
 
 
 def _landing_outcomes(facts: DataFrame, orders: DataFrame, keys: list[str]) -> DataFrame:
-    """Sessions, bounces and orders per ``keys`` of per-session ``facts`` with ``n_views``."""
+    """Sessions, bounces and orders per ``keys`` of per-session ``facts`` with ``bounced``."""
     return (
         with_orders(facts, orders)
         .groupBy(*keys)
         .agg(
             F.count(SID).alias("sessions"),
-            F.count_if(F.col("n_views") == 1).alias("bounced_sessions"),
+            F.count_if("bounced").alias("bounced_sessions"),
             F.sum("n_orders").cast("long").alias("orders"),
         )
         .withColumn("bounce_rate", ratio("bounced_sessions", "sessions"))

@@ -8,10 +8,10 @@ Conventions used throughout the package:
 * "First" means lowest view id, not earliest time: late rows can carry an
   earlier time than the real landing view.
 
-Per-session aggregates are computed with map-side partial aggregation before
+First views and bounces are computed with map-side partial aggregation before
 the shuffle on the session id, so one very large session (a crawler owning a
 tenth of all views) is reduced inside each input task rather than in a single
-reducer. Lookups of the first view use ``min_by`` instead of a minimum joined
+reducer. Only reports that return the number of views shuffle every view id. Lookups of the first view use ``min_by`` instead of a minimum joined
 back to the table.
 """
 
@@ -53,7 +53,10 @@ def view_stats(pageviews: DataFrame, count_views: bool = True,
     """Per session id: first view id, its URL and time, and the view count.
 
     Columns: ``website_session_id, first_pageview_id, landing_page,
-    landing_at`` and, with ``count_views``, ``n_views`` (distinct view ids).
+    landing_at, bounced`` and, with ``count_views``, ``n_views`` (distinct view
+    ids). A session bounced if its lowest view id is also its highest. That
+    needs no distinct count, so a report that reads ``bounced`` and not
+    ``n_views`` shuffles one partial row per session and input task.
     With ``first_after`` (a view-id bound), the first view is the lowest id
     strictly above it, and ``n_views`` still counts all of the session's views;
     sessions with no view above the bound get NULL first-view columns.
@@ -65,6 +68,7 @@ def view_stats(pageviews: DataFrame, count_views: bool = True,
         F.min(order).alias("first_pageview_id"),
         F.min_by(F.col(URL), order).alias("landing_page"),
         F.min_by(F.col("created_at"), order).alias("landing_at"),
+        (F.min(PVID) == F.max(PVID)).alias("bounced"),
     ]
     if count_views:
         aggs.append(F.count_distinct(PVID).alias("n_views"))
@@ -81,16 +85,23 @@ def first_pageviews(pageviews: DataFrame, period: Period | None = None) -> DataF
     pv = pageviews
     if period is not None and period.bounded:
         pv = pv.where(period.contains("created_at"))
-    return view_stats(pv, count_views=False)
+    return view_stats(pv, count_views=False).drop("bounced")
 
 
 def session_facts(sessions: DataFrame, pageviews: DataFrame,
                   period: Period | None = None,
                   segment: Segment | None = None) -> DataFrame:
+    """The columns of :func:`session_views` without ``bounced``."""
+    return session_views(sessions, pageviews, period, segment).drop("bounced")
+
+
+def session_views(sessions: DataFrame, pageviews: DataFrame,
+                  period: Period | None = None,
+                  segment: Segment | None = None) -> DataFrame:
     """One fact row per selected session, over all of its views.
 
     Columns: ``website_session_id, first_pageview_id, landing_page,
-    landing_at, n_views``. A session without views has NULL first-view
+    landing_at, n_views, bounced``. A session without views has NULL first-view
     columns and ``n_views`` 0; views of sessions not in ``sessions`` are
     ignored. ``period`` filters on the session start time.
     """
@@ -104,6 +115,7 @@ def session_facts(sessions: DataFrame, pageviews: DataFrame,
             "landing_page",
             "landing_at",
             F.coalesce("n_views", F.lit(0).cast("long")).alias("n_views"),
+            F.coalesce("bounced", F.lit(False)).alias("bounced"),
         )
     )
 
@@ -118,8 +130,11 @@ def sessions_landing_on(facts: DataFrame, pages: Iterable[str]) -> DataFrame:
 
 
 def bounced_sessions(facts: DataFrame) -> DataFrame:
-    """Sessions with exactly one view, with their landing page."""
-    return facts.where(F.col("n_views") == 1).select(SID, "landing_page")
+    """Sessions with exactly one view, with their landing page.
+
+    ``facts`` is the output of :func:`session_views`.
+    """
+    return facts.where("bounced").select(SID, "landing_page")
 
 
 def session_landings(sessions: DataFrame, pageviews: DataFrame,

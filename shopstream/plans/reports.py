@@ -165,7 +165,7 @@ def sessions_landing_on(spark: SparkSession, data_dir: str) -> DataFrame:
 def bounced_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions with exactly one view."""
     t = Tables(spark, data_dir)
-    return sessions.bounced_sessions(sessions.session_facts(t.sessions, t.pageviews))
+    return sessions.bounced_sessions(sessions.session_views(t.sessions, t.pageviews))
 
 
 def pageviews_after_launch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,9 +114,9 @@ def streaming_bounce_monitor(spark: SparkSession, data_dir: str, out_dir: str |
     """
     base = _dirs(spark, "bounce_monitor", data_dir, out_dir)
     views = land_pageviews(spark, data_dir, base, max_files_per_trigger)
-    stats = view_stats(views).where(F.col("landing_at").isNotNull())
+    stats = view_stats(views, count_views=False).where(F.col("landing_at").isNotNull())
     return stats.groupBy(F.to_date("landing_at").alias("landing_date"), "landing_page").agg(
-        F.count(SID).alias("sessions"), F.count_if(F.col("n_views") == 1).alias("bounced_sessions"))
+        F.count(SID).alias("sessions"), F.count_if("bounced").alias("bounced_sessions"))
 
 
 def streaming_conversion_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None,

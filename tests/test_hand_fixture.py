@@ -181,7 +181,7 @@ def test_reload_and_repeated_rows(spark):
                                 (3, t(1), 2, "/home"), (3, t(1), 2, "/home")], schema_of("website_pageviews"))
     facts = {r[0]: r for r in rows(sessions.session_facts(s, pv))}
     assert facts[1][4] == 2 and facts[2][4] == 1
-    assert rows(sessions.bounced_sessions(sessions.session_facts(s, pv))) == [(2, "/home")]
+    assert rows(sessions.bounced_sessions(sessions.session_views(s, pv))) == [(2, "/home")]
 
 
 def test_mixed_case_source_is_outside_segment(spark):

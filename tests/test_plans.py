@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -92,3 +93,14 @@ def test_session_filter_prunes_pageview_scan_when_joins_shuffle(spark):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("report", [reports.bounce_rate, reports.bounced_sessions, reports.landing_page_test,
+                                    reports.landing_test_by_device, reports.weekly_landing_trend,
+                                    reports.landing_page_conversion, reports.landing_page_conversion_by_channel,
+                                    reports.ab_test_significance])
+def test_bounces_need_no_distinct_count(spark, report):
+    """View ids are reduced to their ends per session before the shuffle."""
+    plan = plan_of(report(spark, data_dir("sf0.001")))
+    assert "partial_max(website_pageview_id" in plan
+    assert not re.search(r"count\(distinct website_pageview_id|count\(website_pageview_id", plan)
