@@ -17,8 +17,6 @@ from shopstream.llm.shared import WHITE_SPACE
 
 BUCKETS = 1 << 14
 SYMBOLS = "#*$%&|<>"
-#: Most trusted documents that the target distribution learns from.
-TRUSTED = 20_000
 #: Mean log ratio that a kept document has at least.
 THRESHOLD = -0.08
 #: Bits of a packed long that hold a word's position.
@@ -75,17 +73,19 @@ def _buckets(hashes: Column) -> Column:
     return F.concat(F.transform(hashes, bucket), F.transform(hashes, lambda x, i: bucket(F.xxhash64(x, F.get(hashes, i + 1)))))
 
 
-def log_ratios(documents: DataFrame, labels: DataFrame, trusted: int = TRUSTED) -> np.ndarray:
+def log_ratios(documents: DataFrame, labels: DataFrame) -> np.ndarray:
     """Log ratio of trusted to raw frequency, for each bucket.
 
-    Raw frequencies count all documents. Trusted ones count the documents that
-    ``labels`` marks with quality 1, or ``trusted`` of them, chosen by hash, if
-    there are more, and are smoothed towards the raw ones.
+    Raw frequencies count all documents. Trusted ones count all documents that
+    ``labels`` marks with quality 1, and are smoothed towards the raw ones.
     """
-    good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted)
-    good = good.select(F.col("doc_id").alias("trusted_id"))
-    text = documents.select("doc_id", word_hashes(F.coalesce("text", F.lit(""))).alias("words"))
-    rows = text.join(F.broadcast(good), F.col("doc_id") == F.col("trusted_id"), "left").select(F.col("trusted_id").isNotNull().cast("long").alias("good"), F.explode(_buckets(F.col("words"))).alias("bucket"))
+    good = labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").alias("trusted_id"), F.lit(0).cast("long").alias("trusted_spread")).distinct()
+    # Documents without an id match no label; their texts deal them over the tasks.
+    spread = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.lit(0).cast("long"))
+    text = documents.select("doc_id", spread.alias("spread"), F.coalesce("text", F.lit("")).alias("text"))
+    # Both sides grow with the corpus, so the labels are dealt out and not sent to every task.
+    found = text.join(good.hint("shuffle_hash"), (F.col("doc_id") == F.col("trusted_id")) & (F.col("spread") == F.col("trusted_spread")), "left")
+    rows = found.select(F.col("trusted_id").isNotNull().cast("long").alias("good"), word_hashes(F.col("text")).alias("words")).select("good", F.explode(_buckets(F.col("words"))).alias("bucket"))
     counts = np.zeros((BUCKETS, 2))
     for row in rows.groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("good").alias("good")).collect():
         counts[row.bucket] = row.raw, row.good

@@ -1,5 +1,6 @@
 """Text operators on small rows that the tests make up, odd ones included."""
 
+import math
 import os
 import random
 
@@ -99,6 +100,15 @@ def test_quality_scores(spark, rows):
     assert kept[1000].n_words == 0 and kept[1000].base_failed and not kept[1000].kept
 
 
+def test_log_ratios_count_every_trusted_document(spark):
+    n, buckets = 25_000, quality_rules.BUCKETS
+    docs = spark.range(n).selectExpr("id as doc_id", "'word' as text").union(spark.createDataFrame([(None, None)], "doc_id long, text string"))
+    ratios = quality_rules.log_ratios(docs, spark.range(n).selectExpr("id as doc_id", "1 as quality"))
+    # One bucket holds the word and one its end, each n times.
+    raw = (n + 1) / (2 * n + buckets)
+    assert sorted(ratios)[-2:] == pytest.approx([math.log((n + buckets * raw) / (2 * n + buckets) / raw)] * 2)
+
+
 def test_pipeline_stages(spark):
     """Nulls, copies, a repeated id and a benchmark item in one made-up corpus."""
     item, passage = prose(500, 40) + ". " + prose(501, 9) + ".", prose(502, 60)
