@@ -3,8 +3,9 @@
 A streaming parser turns a page into blocks of text, each with the elements
 around it. Menus, footers, adverts and the like are left out by element and by
 name. For the other blocks the ratio of text to tags is smoothed with a Gaussian;
-blocks above a threshold form the content clusters. The element that holds these
-clusters is the article, and everything left in it is returned, short lines too.
+blocks above a threshold form the content clusters. The smallest element
+that holds all these clusters is the article, and everything left in it is returned,
+short lines too.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose end tag is often missing; they hold no other blocks.
 _LOOSE = frozenset("p li dt dd option tr td th thead tbody tfoot h1 h2 h3 h4 h5 h6 pre".split())
 _ARTICLE = ("article", "main")
+#: Elements that are parts of an article and never all of it.
+_PARTS = _LOOSE | frozenset("blockquote ul ol dl figure".split())
 
 
 class _Blocks(HTMLParser):
@@ -115,26 +118,32 @@ def content_clusters(text: np.ndarray, tags: np.ndarray, spread: float = 1.0) ->
     return around >= ratio.std() - 1e-9
 
 
+def _content(blocks: list[tuple[str, int, tuple]]) -> np.ndarray:
+    """Length of each block's text, 0 outside the content clusters."""
+    size = np.array([len(text) for text, _, _ in blocks], np.int64)
+    return np.where(content_clusters(size, np.array([tags for _, tags, _ in blocks])), size, 0) if blocks else size
+
+
 def main_text(html: str) -> str:
     """The article's text; its blocks are joined by one space."""
     blocks = _Blocks().read(html)
     if not blocks:
         return ""
-    size = np.array([len(b[0]) for b in blocks])
-    content = np.where(content_clusters(size, np.array([b[1] for b in blocks])), size, 0)
-    weight: dict[tuple[int, int], float] = {}
+    content = _content(blocks)
+    total = content.sum()
+    weight: dict[int, int] = {}
     for n, (_, _, path) in zip(content.tolist(), blocks, strict=True):
-        for depth, node in enumerate(path):
-            weight[depth, node[0]] = weight.get((depth, node[0]), 0) + n
-    # Go down from the page as long as one element holds most of the content.
+        for node in path:
+            weight[node[0]] = weight.get(node[0], 0) + n
     largest = blocks[int(content.argmax())][2]
-    region = depth = 0
-    for depth, (name, tag, _) in enumerate(largest):
-        if tag in _LOOSE or weight[depth, name] < 0.6 * content.sum():
-            break
-        region = depth
-        if tag in _ARTICLE:
-            break
+    # An element marked as the article needs most of the content, any other all of it.
+    region = next((depth for depth, node in enumerate(largest) if node[1] in _ARTICLE and weight[node[0]] >= 0.6 * total), None)
+    if region is None:
+        region = 0
+        for depth, node in enumerate(largest):
+            if node[1] in _PARTS or weight[node[0]] < total:
+                break
+            region = depth
     inside = largest[region]
     return " ".join(text for text, _, path in blocks if len(path) > region and path[region] == inside)
 
