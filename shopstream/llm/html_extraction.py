@@ -2,10 +2,10 @@
 
 A streaming parser turns a page into blocks of text, each with the elements
 around it. Menus, footers, adverts and the like are left out by element and by
-name. For the other blocks the ratio of text to tags is smoothed with a Gaussian;
-blocks above a threshold form the content clusters. The smallest element
-that holds all these clusters is the article, and everything left in it is returned,
-short lines too.
+name, unless the named element holds the page's content. For the other blocks the
+ratio of text to tags is smoothed with a Gaussian; blocks above a threshold form
+the content clusters. The smallest element that holds all these clusters is the
+article, and everything left in it is returned, short lines too.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements without article text.
-SKIPPED = frozenset("head script style noscript template nav header footer aside form button select textarea iframe object svg canvas audio video dialog menu".split())
+SKIPPED = frozenset("head script style noscript template nav header footer aside button select textarea iframe object svg canvas audio video dialog menu".split())
 #: Names in class, id or role that mark parts of a page other than its article.
 SKIPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed|s)?|promo(?:tion|s)?|banner|sidebar|side-bar|menu|navbar|nav|navigation|breadcrumbs?|header|masthead|footer|comments?|respond|replies|disqus|notice|cookies?|consent|gdpr|popup|modal|newsletter|subscribe|signup|share|sharing|social|related|recommended|complementary|contentinfo|search)(?:$|[\s_\d-])",
@@ -33,6 +33,8 @@ _LOOSE = frozenset("p li dt dd option tr td th thead tbody tfoot h1 h2 h3 h4 h5
 _ARTICLE = ("article", "main")
 #: Elements that are parts of an article and never all of it.
 _PARTS = _LOOSE | frozenset("blockquote ul ol dl figure".split())
+#: How many times the text outside it a named element's content is, if it is the page's content.
+_HOLDS_PAGE = 4
 
 
 class _Blocks(HTMLParser):
@@ -40,7 +42,7 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[int, str, bool]] = [(0, "", False)]
+        self.open: list[tuple[int, str, bool, bool]] = [(0, "", False, False)]  # number, tag, skipped, named
         self.inline: list[tuple[str, bool]] = []
         self.count = 0
         self.text: list[str] = []
@@ -65,18 +67,19 @@ class _Blocks(HTMLParser):
             return
         given = dict(attrs)
         names = " ".join(given.get(k) or "" for k in ("class", "id", "role"))
-        skip = tag in SKIPPED or "hidden" in given or bool(names.strip() and SKIPPED_NAMES.search(names))
+        skip = tag in SKIPPED or "hidden" in given
+        named = tag == "form" or bool(names.strip() and SKIPPED_NAMES.search(names))
         if tag in INLINE:
-            self.inline.append((tag, skip))
+            self.inline.append((tag, skip or named))
             return
         self._end_block()
         if tag in ("body", "html"):
-            skip = False
+            skip = named = False
         self.inline = [x for x in self.inline if x[1]] if tag in _LOOSE else []
         if tag in _LOOSE and self.open[-1][1] in _LOOSE:
             self.open.pop()
         self.count += 1
-        self.open.append((self.count, tag, skip or self.open[-1][2]))
+        self.open.append((self.count, tag, skip or self.open[-1][2], named))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -124,9 +127,40 @@ def _content(blocks: list[tuple[str, int, tuple]]) -> np.ndarray:
     return np.where(content_clusters(size, np.array([tags for _, tags, _ in blocks])), size, 0) if blocks else size
 
 
+def _unnamed(blocks: list[tuple[str, int, tuple]]) -> list[tuple[str, int, tuple]]:
+    """Blocks outside the elements that a name or a form marks as no part of the article.
+
+    If nearly all content is in one such element, the name says nothing about
+    it, nor do those of the elements around it.
+    """
+    named = [tuple(node[0] for node in path if node[3]) for _, _, path in blocks]
+
+    def outside(holding: tuple) -> list[tuple[str, int, tuple]]:
+        left, tags = [], 0
+        for (text, n, path), names in zip(blocks, named, strict=True):
+            tags += n
+            if set(names) <= set(holding):
+                left.append((text, tags, path))
+                tags = 0
+        return left
+
+    left = outside(())
+    if len(left) == len(blocks):
+        return left
+    free = _content(left)
+    if any(n and any(node[1] in _ARTICLE for node in path) for n, (_, _, path) in zip(free.tolist(), left, strict=True)):
+        return left
+    inside: dict[tuple, int] = {}
+    for n, names in zip(_content(blocks).tolist(), named, strict=True):
+        if names:
+            inside[names] = inside.get(names, 0) + n
+    most = max(inside, key=inside.__getitem__)
+    return outside(most) if inside[most] > _HOLDS_PAGE * free.sum() else left
+
+
 def main_text(html: str) -> str:
     """The article's text; its blocks are joined by one space."""
-    blocks = _Blocks().read(html)
+    blocks = _unnamed(_Blocks().read(html))
     if not blocks:
         return ""
     content = _content(blocks)

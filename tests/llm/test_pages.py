@@ -13,3 +13,22 @@ def test_text_around_the_largest_part_stays(part):
     inner = f"<li>{BODY}</li><li>{MORE}</li>" if part == "ul" else f"<p>{BODY}</p><p>{MORE}</p>"
     page = f"<body><nav><a>menu</a></nav><div><p>{INTRO}</p><{part}>{inner}</{part}><p>{END}</p></div><footer>f</footer></body>"
     assert main_text(page) == f"{INTRO} {BODY} {MORE} {END}"
+
+
+@pytest.mark.parametrize(
+    "start, end",
+    [
+        ('<div class="site has-sidebar"><article>', "</article></div>"),
+        ('<article class="post tag-social">', "</article>"),
+        ('<div id="search-page"><div class="post notice">', "</div></div>"),
+        ("<form><div>", "</div></form>"),
+    ],
+)
+def test_names_around_the_content_do_not_drop_it(start, end):
+    page = f'<body><p>A shop</p>{start}<p>{BODY}</p><p>{MORE}</p><div class="share">share this</div>{end}<div class="sidebar"><a>x</a><a>y</a></div></body>'
+    assert main_text(page).removeprefix("A shop ") == f"{BODY} {MORE}"
+
+
+def test_long_comments_stay_out():
+    page = f'<body><article><p>{INTRO}</p></article><div class="comments">{"".join(f"<p>{prose(i, 90)}</p>" for i in range(9))}</div></body>'
+    assert main_text(page) == INTRO
