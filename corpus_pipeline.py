@@ -20,13 +20,14 @@ TOKENIZER = "word_bpe_49k.json"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a recognised language, which fills a missing ``lang``.
+    """Documents whose text has a letter; a recognised language fills a missing ``lang``.
 
-    Null texts and texts without letters go.
+    Null texts and texts without letters go. Where no language can be learned,
+    ``lang`` stays null.
     """
     found = language_id.identify(docs, language_id.learn(docs))
-    lang = F.coalesce("lang", F.col("found")["lang_pred"])
-    return found.where(F.col("found")["lang_pred"] != language_id.UNKNOWN).withColumn("lang", lang).drop("found")
+    lang = F.coalesce("lang", F.nullif(F.col("found")["lang_pred"], F.lit(language_id.UNKNOWN)))
+    return found.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", lang).drop("found")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

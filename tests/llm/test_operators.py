@@ -122,3 +122,8 @@ def test_pipeline_stages(spark):
     cut = {r.doc_id: r for r in repeats(spark, left, "").collect()}
     assert passage in cut[6].text and passage not in cut[7].text and cut[7].n_chars == len(cut[7].text)
     assert left.columns == docs.columns == repeats(spark, left, "").columns
+
+
+def test_documents_without_any_language_stay(spark):
+    docs = spark.createDataFrame([(0, prose(1, 20), None, "s", 1), (1, None, None, "s", 0), (2, "12 !", None, "s", 4)], DOCS)
+    assert [(r.doc_id, r.lang) for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [(0, None)]
