@@ -1,6 +1,8 @@
 """Recognition of licence notices from their sentences.
 
-Every sentence is normalised and looked up among known licence sentences. The
+A text is reduced to its words and the places where sentences can begin and end.
+Known licence sentences are searched in it; they may run across such places, as
+notices break their lines and use colons and semicolons differently. The
 identifiers found, in text order, are then matched with rules: a rule names a
 licence and the sentences that must follow each other to grant it. All steps
 are built-in Spark expressions on one row, without a shuffle.
@@ -11,27 +13,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Known licence sentences in normal form, by identifier.
+
+def _under(name: str) -> str:
+    """Wordings of a one-sentence notice that puts something under a licence."""
+    subject = "(?:(?:(?:this|the|all|its|our) (?:[a-z0-9]+\\s){1,4}|it )(?:is|are) )?"
+    granted = "(?:licensed|released|distributed|published|provided|(?:made )?available)(?: to you)?"
+    return f"{subject}{granted} under (?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?{name}(?: see(?:\\s[a-z0-9]+){{1,12}})?"
+
+
+def _creative_commons(short: str, long: str) -> str:
+    return _under(f"(?:cc {short} 4 0|creative commons {long} 4 0)(?: international)?(?: public)?(?: licen[sc]e)?(?: cc {short} 4 0)?")
+
+
+#: Known licence sentences by identifier, as patterns over words in normal form.
+#: Free words are joined by ``\\s``: they stay within one sentence.
 SENTENCES = {
-    "apache-notice": "licensed under the apache license version 2 0",
-    "apache-comply": "you may not use this file except in compliance with the license",
-    "apache-copy": "you may obtain a copy of the license at",
+    "apache-notice": f"(?:{_under('apache(?: software)? licen[sc]e(?: version)? 2 0(?: the licen[sc]e)?')}|{_under('apache 2 0(?: licen[sc]e)?')}|the asf licenses this file to you under the apache license version 2 0 the license)",
+    "apache-comply": "you may not use (?:this|these) (?:file|files|work|software) except in compliance with the license",
+    "apache-copy": "you may obtain a copy of the license at(?: https? www apache org licenses license 2 0(?: txt| html)?)?",
     "apache-warranty": "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied",
-    "mit-notice": "released under the mit license",
+    "mit-notice": _under("mit licen[sc]e(?: mit)?"),
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
     "mit-condition": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
-    "gpl3-notice": "this work is licensed under the gnu general public license version 3",
-    "gpl-redistribute": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "gpl2-redistribute": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
-    "gpl-hope": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
+    "gpl3-notice": _under("(?:gnu (?:general public licen[sc]e|gpl)|gpl)(?: version| v)? ?v?3(?: 0)?(?: licen[sc]e)?"),
+    "gpl-redistribute": "(?:[a-z0-9]+\\s){1,4}is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "gpl2-redistribute": "(?:[a-z0-9]+\\s){1,4}is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
+    "gpl-hope": "(?:[a-z0-9]+\\s){1,4}is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
-    "bsd-endorse": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
-    "cc-by": "licensed under cc by 4 0",
-    "cc-by-sa": "licensed under cc by sa 4 0",
-    "cc-by-nc": "licensed under cc by nc 4 0",
-    "cc-by-nd": "licensed under cc by nd 4 0",
+    "bsd-endorse": "neither the names? of (?:[a-z0-9]+\\s){1,10}nor the names of (?:its|any|the) contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "cc-by": _creative_commons("by", "attribution"),
+    "cc-by-sa": _creative_commons("by sa", "attribution share(?: )?alike"),
+    "cc-by-nc": _creative_commons("by nc", "attribution non(?: )?commercial"),
+    "cc-by-nd": _creative_commons("by nd", "attribution no(?: )?deriv(?:ative)?s"),
 }
 
 #: Licence and the sentences that grant it, in order.
@@ -52,21 +67,32 @@ RULES = [
 ]
 
 
-def normal(sentence: Column) -> Column:
-    """Lower-case letters and digits with one space between runs of them."""
-    return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+#: Words of which every known sentence has at least one; texts without them need no search.
+_TELLING = r"(?i)licen[sc]e|apache|gnu|gpl|copyright|permission|warranty|redistribution|endorse|creative|(?<![a-z0-9])(?:mit|cc)(?![a-z0-9])"
+#: End of a sentence or paragraph, or a line's end before a capital letter.
+_EDGE = r"[.!?:;][^\w\s]*(?=\s|$)|\n(?=[^\w\n]*(?:\n|[A-Z]))"
+
+
+def normal(text: Column) -> Column:
+    """Lower-case words of letters and digits, with one space between them.
+
+    A word ``|`` stands where a sentence can begin or end, also at both ends.
+    """
+    words = F.regexp_replace(F.lower(F.regexp_replace(text, _EDGE, " | ")), "[^a-z0-9|]+", " ")
+    return F.concat(F.lit("| "), F.trim(F.regexp_replace(words, r"\|", " | ")), F.lit(" |"))
 
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in order.
 
-    A notice may break its sentences over several lines, so both lines and
-    whole sentences are looked up; a sentence on one line counts once.
+    A known sentence begins and ends where sentences can, whatever stands
+    between its words.
     """
-    known = F.create_map(*(F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)))
-    first = "|".join(sorted({s.split()[0] for s in SENTENCES.values()}))
-    likely = F.filter(F.split(text, r"(?<=[.!?:;])\s+|\n\s*\n|\n(?=[A-Z])"), lambda s: s.rlike(rf"(?i)^\W*({first})\b"))
-    return F.filter(F.transform(likely, lambda s: F.element_at(known, normal(s))), lambda x: x.isNotNull())
+    any_known = "|".join(SENTENCES.values()).replace(" ", r"[ |]+")
+    found = F.regexp_extract_all(normal(text), F.lit(rf"\|[ |]*(?:[0-9]+ )?({any_known})(?= +\|)"), F.lit(1))
+    name = lambda s: F.coalesce(*(F.when(s.rlike(f"^(?:{known})$"), F.lit(name)) for name, known in SENTENCES.items()))
+    ids = F.transform(F.transform(found, lambda s: F.regexp_replace(s, "[ |]+", " ")), name)
+    return F.when(text.rlike(_TELLING), ids).otherwise(F.array().cast("array<string>"))
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:

@@ -34,6 +34,76 @@ def test_licenses(spark):
     assert {r.doc_id: r.licenses for r in rows.collect()} == {0: ["MIT"], 1: [], 2: [], 3: [], 4: ["MIT"]}
 
 
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+ENDORSE = """
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+
+
+def test_standard_notices(spark):
+    """Every rule finds its licence's notice as it is usually printed."""
+    notices = [
+        (APACHE, ["Apache-2.0"]),
+        (APACHE[APACHE.index("you may not") :], ["Apache-2.0"]),
+        ("# " + APACHE.replace("\n", "\n# "), ["Apache-2.0"]),
+        (MIT, ["MIT"]),
+        (GPL, ["GPL-3.0-or-later"]),
+        (GPL.replace("software:", "software;").replace("version 3", "version 2"), ["GPL-2.0-or-later"]),
+        (BSD, ["BSD-2-Clause"]),
+        (BSD + ENDORSE, ["BSD-3-Clause"]),
+        ("Licensed under the MIT License.", ["MIT"]),
+        ("Some words\nThis project is licensed under the MIT License - see the LICENSE.md file for details", ["MIT"]),
+        ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
+        ("Licensed under CC BY 4.0.", ["CC-BY-4.0"]),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        ("Licensed under CC BY-NC 4.0", ["CC-BY-NC-4.0"]),
+        ("Licensed under CC BY-ND 4.0", ["CC-BY-ND-4.0"]),
+        ("This is not licensed under the MIT License.", []),
+        ("They asked whether it was released under the MIT License.", []),
+    ]
+    rows = license_scan.scan_licenses(spark.createDataFrame([(i, text) for i, (text, _) in enumerate(notices)], "doc_id long, text string"))
+    assert {r.doc_id: r.licenses for r in rows.collect()} == {i: licenses for i, (_, licenses) in enumerate(notices)}
+
+
 def test_near_duplicates_match_brute_force(spark):
     texts = [None, "", prose(1, 300), prose(1, 300) + " tail", prose(2, 300), "One two", "one TWO"]
     got = simhash_dedup.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
