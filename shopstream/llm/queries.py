@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import decontamination, html_extraction, language_id, license_scan, packing, quality_model, quality_rules, simhash_dedup, substring_dedup, suffix_dedup
+from shopstream.llm import collocations, decontamination, html_extraction, language_id, license_scan, packing, quality_model, quality_rules, simhash_dedup, substring_dedup, suffix_dedup, warc, whitening
 from shopstream.llm.shared import table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -83,3 +83,20 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 50 words seen before."""
     cut = substring_dedup.remove_repeated_words(table(spark, data_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "cut.n_words", "cut.n_removed", F.sha2(F.col("cut.kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that belong together: the best collocations of each language."""
+    return collocations.mine_collocations(table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sixteen leading uncorrelated components of every embedding."""
+    made = whitening.whiten(table(spark, data_dir, "embeddings"))
+    return made.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record, read back from the web archive that is written of them."""
+    path = warc.write_archive(table(spark, data_dir, "pages"))
+    return warc.read_archive(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
