@@ -48,7 +48,8 @@ def write_archive(pages: DataFrame, path: str | None = None, min_bytes: int = 0,
     html = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", html.alias("html"), digest(html.cast("binary")).alias("digest"))
     same = rows.where(F.octet_length("html") >= min_bytes).groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("times"))
-    rows = rows.join(same.where("times > 1").drop("times"), "digest", "left")
+    # Once these are written their size is known, and where it is small Spark leaves the pages in place.
+    rows = rows.join(written(same.where("times > 1").drop("times")), "digest", "left")
     revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
 
     def field(name: str, value: Column) -> Column:
