@@ -32,7 +32,7 @@ UNKNOWN = "und"
 #: Characters that end a piece of text.
 MARKS = b".,;:!?\n\x0b\x0c\r"
 #: Bytes of text that are counted at once.
-STRETCH = 8 << 20
+STRETCH = 4 << 20
 #: Bits of the filter of frequent pairs; 8 MB go to every task, whatever the corpus.
 FILTER_BITS = 1 << 26
 
@@ -88,12 +88,12 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
     texts: list[bytes] = []
     size = 0
     for batch in batches:
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
-            for part in _parts(text.encode()):
+        for lang, text in zip(batch["lang"], batch["text"], strict=True):
+            for part in _parts(text.as_buffer().to_pybytes()):
                 if size and size + len(part) > STRETCH:
                     yield Words(langs, texts)
                     langs, texts, size = [], [], 0
-                langs.append(lang)
+                langs.append(lang.as_py())
                 texts.append(part)
                 size += len(part)
     if size:
