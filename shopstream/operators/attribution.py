@@ -50,7 +50,9 @@ def journey_transitions(sessions: DataFrame, orders: DataFrame) -> DataFrame:
         F.struct(channel_group().alias("channel"), F.coalesce("_ordered", F.lit(False)).alias("ordered")).alias("visit"),
     )
     channel = F.col("visit")["channel"]
-    pairs = consecutive_pairs(s, "user_id", "_o", "visit").select(
+    # Visitors' sessions are chunked by day; those without a time come last.
+    day = F.coalesce(F.unix_date(F.to_date(F.col("_o")["created_at"])), F.lit(2**31 - 1))
+    pairs = consecutive_pairs(s, "user_id", "_o", "visit", day).select(
         F.when(F.col("prev_visit")["ordered"], F.lit(START)).otherwise(F.col("prev_visit")["channel"]).alias("from_state"),
         channel.alias("to_state"))
     ends = s.groupBy("user_id").agg(F.min_by("visit", "_o").alias("first"), F.max_by("visit", "_o").alias("last"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.operators.sequences import consecutive_pairs
+from shopstream.operators.sequences import consecutive_pairs, id_chunk
 from shopstream.operators.sessions import PVID, SID, URL
 
 
@@ -14,8 +14,7 @@ def view_transitions(pageviews: DataFrame) -> DataFrame:
 
     Columns: ``website_session_id, from_url, to_url``.
     """
-    views = pageviews.select(SID, PVID, URL).distinct()
-    pairs = consecutive_pairs(views, SID, PVID, URL)
+    pairs = consecutive_pairs(pageviews, SID, PVID, URL, id_chunk(PVID))
     return pairs.select(SID, F.col(f"prev_{URL}").alias("from_url"), F.col(URL).alias("to_url"))
 
 

@@ -1,57 +1,86 @@
-"""Consecutive pairs of ordered rows, safe for very large groups.
-
-``Window.partitionBy(key).orderBy(order)`` puts each key's rows in one task,
-so a single huge group (a crawler session with a tenth of all pageviews)
-becomes one straggler. Here the rows are first range-partitioned on
-``(key, order)``: Spark samples the keys and splits a huge group into several
-ordered chunks of similar size. Pairs are formed inside each
-``(chunk, key)`` group with ``lag``, and the few pairs that straddle two
-chunks are recovered from the chunks' edge rows.
+"""Order within groups that are too large for one task.
+
+``Window.partitionBy(key).orderBy(order)`` puts each key's rows in one task, so a
+single huge group (a crawler session with a tenth of all pageviews) becomes one
+straggler. Here every key's rows are first dealt into chunks: ``chunk`` is an
+expression that never falls as the order rises, such as a range of ids or an hour.
+Windows run within ``(key, chunk)``, and what crosses from one chunk to the next is
+carried over from one row per chunk. As a row's chunk follows from the row alone,
+results do not depend on how often, or on how many tasks, Spark computes it.
+
+Rows that are equal in key and order are copies and count once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def consecutive_pairs(df: DataFrame, key: str, order: str, value: str,
-                      num_partitions: int | None = None) -> DataFrame:
+def id_chunk(order: str) -> Column:
+    """Chunks for whole-number orders: a key has at most 2^20 different ones in each."""
+    return F.shiftright(order, 20)
+
+
+def consecutive_pairs(df: DataFrame, key: str, order: str, value: str, chunk: Column) -> DataFrame:
     """Each pair of consecutive rows of a key, ordered by ``order``.
 
-    ``order`` must be unique within a key. Returns ``key, prev_<value>,
-    <value>, prev_<order>, <order>``, one row per pair (a key with n rows
-    gives n - 1 pairs).
+    Returns ``key, prev_<value>, <value>, prev_<order>, <order>``, one row per
+    pair (a key with n different orders gives n - 1 pairs).
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     prev_v, prev_o = f"prev_{value}", f"prev_{order}"
-    ranged = (
-        df.select(key, order, value)
-        .repartitionByRange(n, key, order)
-        .withColumn("_chunk", F.spark_partition_id())
-    )
-    within = Window.partitionBy("_chunk", key).orderBy(order)
-    marked = ranged.select(
-        key, order, value, "_chunk",
-        F.lag(order).over(within).alias(prev_o),
-        F.lag(value).over(within).alias(prev_v),
-        F.lead(order).over(within).alias("_next"),
+    rows = df.select(key, order, value, chunk.alias("_chunk"))
+    within = Window.partitionBy(key, "_chunk").orderBy(order)
+    inner = rows.withColumns({prev_v: F.lag(value).over(within), prev_o: F.lag(order).over(within)})
+    edges = rows.groupBy(key, "_chunk").agg(
+        F.min(order).alias(order), F.min_by(value, order).alias(value),
+        F.max(order).alias("_last"), F.max_by(value, order).alias("_last_value"))
+    across = Window.partitionBy(key).orderBy("_chunk")
+    straddling = edges.withColumns({prev_v: F.lag("_last_value").over(across), prev_o: F.lag("_last").over(across)})
+    columns = [key, prev_v, value, prev_o, order]
+    # A NULL previous order fails the comparison, as does that of a copy.
+    return inner.where(F.col(prev_o) < F.col(order)).select(*columns).unionByName(
+        straddling.where(F.col(prev_o) < F.col(order)).select(*columns))
+
+
+def ranked(df: DataFrame, key: str, order: str, chunk: Column, rank: str, is_last: str) -> DataFrame:
+    """``df`` without copies, with each row's place in its key's order.
+
+    ``rank`` counts up from 1; ``is_last`` marks the highest order.
+    """
+    whole = Window.partitionBy(key, "_chunk")
+    within = whole.orderBy(order)
+    rows = (
+        df.withColumn("_chunk", chunk)
+        .withColumns({"_prev": F.lag(order).over(within), "_rank": F.dense_rank().over(within), "_top": F.max(order).over(whole)})
+        .where(F.col("_prev").isNull() | (F.col("_prev") < F.col(order)))
     )
-    inner = marked.where(F.col(prev_o).isNotNull()).select(key, prev_v, value, prev_o, order)
-    # First and last row of every (chunk, key) group; the first row of a chunk's
-    # group follows the last row of the same key in the nearest earlier chunk.
-    edges = marked.where(F.col(prev_o).isNull() | F.col("_next").isNull()).select(
-        key, order, value, "_chunk", F.col(prev_o).isNull().alias("_head"))
-    across = Window.partitionBy(key).orderBy("_chunk", order)
-    joined = edges.select(
-        key, order, value, "_head", "_chunk",
-        F.lag(order).over(across).alias(prev_o),
-        F.lag(value).over(across).alias(prev_v),
-        F.lag("_chunk").over(across).alias("_prev_chunk"),
+    by_chunk = Window.partitionBy(key).orderBy("_chunk")
+    chunks = rows.groupBy(key, "_chunk").agg(F.max("_rank").alias("_n")).select(
+        key, "_chunk",
+        F.sum("_n").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        F.lead("_n").over(by_chunk).isNotNull().alias("_more"),
     )
-    straddling = joined.where(
-        F.col("_head") & F.col(prev_o).isNotNull() & (F.col("_prev_chunk") < F.col("_chunk"))
-    ).select(key, prev_v, value, prev_o, order)
-    return inner.unionByName(straddling)
+    # Few keys have more than one chunk.
+    chunks = chunks.where(F.col("_before").isNotNull() | F.col("_more"))
+    last = (F.col(order) == F.col("_top")) & ~F.coalesce("_more", F.lit(False))
+    return rows.join(chunks, [key, "_chunk"], "left").select(
+        *df.columns, (F.col("_rank") + F.coalesce("_before", F.lit(0))).cast("long").alias(rank), last.alias(is_last))
+
+
+def next_later(df: DataFrame, key: str, time: str, chunk: Column, name: str) -> DataFrame:
+    """``df`` with ``name``: the key's next value of ``time`` that is strictly later.
+
+    NULL for the latest rows and for those without a time.
+    """
+    falling = Window.partitionBy(key, "_chunk").orderBy(F.desc(time))
+    step = F.when(F.col("_prev") > F.col(time), F.col("_prev"))
+    rows = df.withColumn("_chunk", chunk).withColumn("_prev", F.lag(time).over(falling)).withColumn(
+        # Rows of one time share what the first of them saw.
+        name, F.last(step, ignorenulls=True).over(falling.rowsBetween(Window.unboundedPreceding, 0)))
+    after = F.lead("_first").over(Window.partitionBy(key).orderBy("_chunk"))
+    chunks = df.where(F.col(time).isNotNull()).groupBy(key, chunk.alias("_chunk")).agg(F.min(time).alias("_first")).select(
+        key, "_chunk", after.alias("_after"))
+    return rows.join(chunks.where(F.col("_after").isNotNull()), [key, "_chunk"], "left").select(
+        *df.columns, F.coalesce(name, "_after").alias(name))
