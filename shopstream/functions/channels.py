@@ -8,13 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters removed from both ends of a value when it is normalised.
-_SPACE = " \t\n\r\f\u000b"
+SPACE = " \t\n\r\f\u000b"
 
 
 def normalized(col: Column | str) -> Column:
     """``col`` with surrounding white space removed and lower-cased; NULL stays NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.btrim(c, F.lit(_SPACE)))
+    return F.lower(F.btrim(c, F.lit(SPACE)))
 
 
 def channel_group(

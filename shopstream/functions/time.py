@@ -94,3 +94,14 @@ def hour_start(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
+def micros(col: Column | str) -> Column:
+    """A zone-free time as whole microseconds since 1970.
+
+    ``timestamp_diff`` and the ``unix_*`` functions pass through the session time
+    zone, where an hour is missing or doubled when the clocks change.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    minutes = F.unix_date(F.to_date(c)).cast("long") * 1440 + F.hour(c) * 60 + F.minute(c)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")

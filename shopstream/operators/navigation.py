@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.functions.time import micros
 from shopstream.operators.sequences import consecutive_pairs, id_chunk
 from shopstream.operators.sessions import PVID, SID, URL
 
@@ -39,7 +40,7 @@ def session_durations(pageviews: DataFrame) -> DataFrame:
         .agg((F.min(PVID) < F.max(PVID)).alias("_several"), F.min("created_at").alias("_lo"),
              F.max("created_at").alias("_hi"))
         .where(F.col("_several"))
-        .select(SID, (F.timestamp_diff("MICROSECOND", F.col("_lo"), F.col("_hi")) / 1e6).alias("duration_s"))
+        .select(SID, ((micros("_hi") - micros("_lo")) / 1e6).alias("duration_s"))
     )
 
 

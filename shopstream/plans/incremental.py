@@ -1,114 +1,76 @@
-"""Keep the session facts table current from batches of new sessions and views.
+"""Keep the session facts table current as sessions and views arrive.
 
-The input is split into batches by day. The state holds, for every day, partial
-facts per session id: whether the session row has arrived, the lowest view id
-with that view's URL and time, and the number of distinct views. Every run marks
-each day with a digest of its rows. Days with a new mark are read again and their
-partial facts take the place of the old ones, so rows may arrive for a day that
-was merged before. The facts table is the sum of all days. Copies of a view share
-its time and therefore its day, so the days' distinct counts add up exactly.
+Each batch of new files is summed up once: the sessions that it brings, and for
+each session id its number of new views and the first of them. The facts are the
+sum of these parts. Copies of a view are found when they arrive, so parts never
+count one twice, and a late view with a lower id changes the landing page. A run
+without new files reads neither views nor parts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream.operators.sessions import PVID, SID, URL
-from shopstream.plans.storage import VersionedTable, job_dir
-from shopstream.sources.tables import read_table
+from shopstream.plans.storage import is_current, job_dir, publish, published
+from shopstream.streaming.arrivals import batch_folder, batch_paths, digest, follow, new_views, read_batches
+from shopstream.streaming.feeds import read_feed
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("batch", T.StringType()),
-    T.StructField("version", T.LongType()),
+FACTS = T.StructType([
     T.StructField(SID, T.LongType()),
-    T.StructField("has_session", T.BooleanType()),
     T.StructField("first_pageview_id", T.LongType()),
     T.StructField("landing_page", T.StringType()),
     T.StructField("landing_at", T.TimestampNTZType()),
     T.StructField("n_views", T.LongType()),
 ])
+PARTS = T.StructType([*FACTS, T.StructField("has_session", T.BooleanType())])
 
-NULL_BATCH = "undated"
 
-
-def batch_key(col: Column, unit: str) -> Column:
-    """Arrival batch of a row from its time: its day, month or year; NULL times last."""
-    fmt = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy"}[unit]
-    return F.coalesce(F.date_format(col, fmt), F.lit(NULL_BATCH))
-
-
-def partial_facts(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:
-    """Mergeable facts per ``batch``: session markers and per-session view aggregates."""
-    marks = sessions.select(
-        "batch", SID, F.lit(True).alias("has_session"), F.lit(None).cast("long").alias("first_pageview_id"),
-        F.lit(None).cast("string").alias("landing_page"),
-        F.lit(None).cast("timestamp_ntz").alias("landing_at"), F.lit(0).cast("long").alias("n_views"))
-    views = pageviews.groupBy("batch", SID).agg(
-        F.lit(False).alias("has_session"),
+def view_parts(views: DataFrame) -> DataFrame:
+    """Facts of the sessions in ``views``, which holds no copies."""
+    return views.groupBy(SID).agg(
         F.min(PVID).alias("first_pageview_id"),
         F.min_by(URL, PVID).alias("landing_page"),
         F.min_by("created_at", PVID).alias("landing_at"),
-        F.count_distinct(PVID).alias("n_views"),
+        F.count("*").alias("n_views"),
+        F.lit(False).alias("has_session"),
     )
-    return marks.unionByName(views)
 
 
 def merge_facts(parts: DataFrame) -> DataFrame:
-    """The session facts table from partial facts: one row per arrived session."""
+    """The session facts table from its parts: one row per arrived session."""
     return (
         parts.groupBy(SID).agg(
-            F.max("has_session").alias("has_session"),
             F.min("first_pageview_id").alias("first_pageview_id"),
             F.min_by("landing_page", "first_pageview_id").alias("landing_page"),
             F.min_by("landing_at", "first_pageview_id").alias("landing_at"),
-            F.sum("n_views").cast("long").alias("n_views"),
+            F.coalesce(F.sum("n_views"), F.lit(0)).cast("long").alias("n_views"),
+            F.max("has_session").alias("has_session"),
         )
         .where(F.col("has_session")).drop("has_session")
     )
 
 
-def batch_marks(*frames: DataFrame) -> set[str]:
-    """Name of every batch with a digest of its rows: one short text per batch."""
-    rows = None
-    for df in frames:
-        own = df.select("batch", F.xxhash64(*df.columns).cast("decimal(38,0)").alias("h"))
-        rows = own if rows is None else rows.unionByName(own)
-    marks = rows.groupBy("batch").agg(F.count("*").alias("n"), F.sum("h").alias("h"))
-    return {f"{r['batch']} {r['n']} {r['h']}" for r in marks.collect()}
-
-
-def merge_batches(spark: SparkSession, sessions: DataFrame, pageviews: DataFrame, state_dir: str,
-                  unit: str = "day") -> DataFrame:
-    """Take in every batch that is new or has changed; return the session facts."""
-    table = VersionedTable(spark, state_dir)
-    s = sessions.select(SID, batch_key(F.col("created_at"), unit).alias("batch"))
-    v = pageviews.select(SID, PVID, URL, "created_at", batch_key(F.col("created_at"), unit).alias("batch"))
-    latest = _latest(table)
-    new = {m for m in batch_marks(s, v) if latest.get(m.split(" ")[0], ("", 0))[0] != m}
-    if new:
-        names = [m.split(" ")[0] for m in new]
-        part = partial_facts(s.where(F.col("batch").isin(names)), v.where(F.col("batch").isin(names)))
-        version = 1 + max((n for _, n in latest.values()), default=-1)
-        table.commit_as(part.withColumn("version", F.lit(version).cast("long")), version, "\n".join(sorted(new)))
-        latest = _latest(table)
-    parts = table.read_all(schema=STATE_SCHEMA)
-    if parts is None:
-        parts = spark.createDataFrame([], STATE_SCHEMA)
-    # One short row per day.
-    current = spark.createDataFrame([(name, n) for name, (_, n) in latest.items()], "batch string, version long")
-    return merge_facts(parts.join(F.broadcast(current), ["batch", "version"], "left_semi"))
-
-
-def _latest(table: VersionedTable) -> dict[str, tuple[str, int]]:
-    """Newest mark and version of every batch."""
-    return {mark.split(" ")[0]: (mark, version) for version, marks, _ in table.commits() for mark in (marks or "").split("\n") if mark}
-
-
 def session_facts_incremental(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                              unit: str = "day") -> DataFrame:
-    """Session facts kept by merging arrival batches (by ``unit``) into stored state."""
-    out = state_dir or job_dir(spark, f"session_facts_incremental_{unit}", data_dir)
-    return merge_batches(spark, read_table(spark, data_dir, "website_sessions"),
-                         read_table(spark, data_dir, "website_pageviews"), out, unit)
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Session facts over all files that have arrived in ``data_dir``."""
+    base = (state_dir or job_dir(spark, "session_facts_incremental", data_dir)).rstrip("/")
+    sessions, views, facts = f"{base}/session_parts", f"{base}/view_parts", f"{base}/facts"
+    none = spark.createDataFrame([], PARTS)
+
+    def add_sessions(batch: DataFrame, number: int) -> None:
+        rows = batch.select(SID, F.lit(True).alias("has_session"))
+        publish(rows.unionByName(none, allowMissingColumns=True).select(*PARTS.names), batch_folder(sessions, number))
+
+    follow([
+        (read_feed(spark, data_dir, "website_sessions", max_files_per_trigger), f"{base}/checkpoints/sessions", add_sessions),
+        (read_feed(spark, data_dir, "website_pageviews", max_files_per_trigger), f"{base}/checkpoints/views",
+         new_views(f"{base}/views", lambda kept, number: publish(view_parts(kept), batch_folder(views, number)) and None)),
+    ])
+    made_from = digest(*batch_paths(spark, sessions), *batch_paths(spark, views))
+    if not is_current(spark, facts, made_from):
+        parts = read_batches(spark, sessions, PARTS).unionByName(read_batches(spark, views, PARTS))
+        publish(merge_facts(parts), facts, made_from)
+    return published(spark, facts, FACTS)

@@ -1,13 +1,12 @@
 """Load raw files into clean, keyed tables with a quarantine for bad rows.
 
-A load reads only files that are new or have changed since the last one, known
-by path, size and modification time. Of rows with one key it takes the one from
-the newest file. Valid rows are merged into ``<table_dir>/clean/<table>``: new
-keys are inserted and known keys replaced. The others form, with a ``reason``,
-the table ``<table_dir>/quarantine/<table>``, and are checked again by the next
-load, so that a view gets in once its session has arrived. The quarantine is
-committed last and records which files are done: a load that was stopped runs
-again in full, and one without new files changes nothing.
+A load takes in the files that are new since the last one and keeps their rows. Of
+all rows with one key, the one from the newest file counts. Every row is then
+checked against all that has arrived, so loading in parts gives what one load of
+everything gives: a view gets in once its session has come, and an order leaves
+again when a late item changes its total. Valid rows are the output
+``<table_dir>/clean/<table>``; the others, with a ``reason``, are
+``<table_dir>/quarantine/<table>``. A load without new files changes nothing.
 """
 
 from __future__ import annotations
@@ -16,89 +15,80 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopstream.operators.sessions import PVID, SID
-from shopstream.plans.storage import VersionedTable, job_dir
+from shopstream.plans.storage import is_current, job_dir, publish, published
 from shopstream.sources.schemas import schema_of
-from shopstream.sources.tables import read_table
+from shopstream.streaming.arrivals import batch_folder, batch_paths, digest, follow, read_batches
+from shopstream.streaming.feeds import read_feed
 
+KEYS = {"website_sessions": SID, "website_pageviews": PVID, "web_orders": "order_id",
+        "order_items": "order_item_id", "order_item_refunds": "order_item_refund_id"}
+#: Adds a ``reason`` to rows, NULL for valid ones.
+Check = Callable[[DataFrame], DataFrame]
 
-def file_marks(*frames: DataFrame) -> dict[str, str]:
-    """Path, size and time of every input file that holds rows, with its path."""
-    marks = {}
-    for df in frames:
-        files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-        marks |= {f"{path} {size} {time.isoformat()}": path for path, size, time in files.collect()}
-    return marks
 
+def quarantined(spark: SparkSession, table_dir: str, table: str) -> DataFrame | None:
+    """Rows of ``table`` that are not valid so far, with a reason."""
+    return published(spark, f"{table_dir}/quarantine/{table}")
 
-def newest_rows(raw: DataFrame, key: str) -> DataFrame:
-    """One row per key: the one from the newest file."""
-    age = F.struct(F.col("_metadata.file_modification_time"), F.col("_metadata.file_path"))
-    return raw.select(key, F.struct(*raw.columns).alias("_row"), age.alias("_age")).groupBy(key).agg(
-        F.max_by("_row", "_age").alias("_row")).select("_row.*")
 
+def _arrived(spark: SparkSession, data_dir: str, base: str, *tables: str) -> tuple[dict[str, DataFrame], str]:
+    """Take in new files of ``tables``; one row per key of each, and a name for all that came."""
+    def keep(table: str) -> Callable[[DataFrame, int], None]:
+        return lambda batch, number: publish(batch, batch_folder(f"{base}/{table}", number)) and None
 
-def merge_by_key(existing: DataFrame | None, incoming: DataFrame, key: str) -> DataFrame:
-    """``existing`` with rows of ``incoming`` inserted or replacing equal keys."""
-    if existing is None:
-        return incoming
-    kept = existing.join(incoming.select(key), key, "left_anti")
-    return kept.unionByName(incoming)
+    age = F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("_age")
+    follow([(read_feed(spark, data_dir, t).select("*", age), f"{base}/checkpoints/{t}", keep(t)) for t in tables])
+    aged = T.StructType([T.StructField("file_modification_time", T.TimestampType()), T.StructField("file_path", T.StringType())])
+    found = {}
+    for table in tables:
+        rows = read_batches(spark, f"{base}/{table}", T.StructType([*schema_of(table), T.StructField("_age", aged)]))
+        names = schema_of(table).names
+        found[table] = rows.groupBy(KEYS[table]).agg(F.max_by(F.struct(*names), "_age").alias("_row")).select("_row.*")
+    return found, digest(*(p for t in tables for p in batch_paths(spark, f"{base}/{t}")))
 
 
-def quarantine_table(spark: SparkSession, table_dir: str, table: str) -> VersionedTable:
-    """Rows of ``table`` that are not valid so far; the latest version is the current one."""
-    return VersionedTable(spark, f"{table_dir}/quarantine/{table}")
+def _load(spark: SparkSession, table_dir: str, table: str, rows: DataFrame, check: Check, made_from: str) -> DataFrame:
+    """Publish the valid and the other ``rows`` of ``table`` unless that is done; return the valid ones."""
+    clean, schema = f"{table_dir}/clean/{table}", schema_of(table)
+    if not is_current(spark, clean, made_from):
+        checked = check(rows)
+        publish(checked.where(F.col("reason").isNotNull()), f"{table_dir}/quarantine/{table}", made_from)
+        publish(checked.where(F.col("reason").isNull()).select(*schema.names), clean, made_from)
+    return published(spark, clean, schema)
 
 
-def _load(spark: SparkSession, table_dir: str, table: str, key: str, raw: DataFrame,
-          check: Callable[[DataFrame], DataFrame], *also: DataFrame) -> DataFrame:
-    """Take in new files of ``raw``; ``check`` adds a ``reason``, NULL for valid rows.
+def _known(others: DataFrame, key: str, reason: str) -> Check:
+    """Checks that ``key`` is one of those in ``others``."""
+    known = others.select(key).distinct().withColumn("_known", F.lit(True))
+    return lambda rows: rows.join(known, key, "left").withColumn("reason", F.when(F.col("_known").isNull(), reason)).drop("_known")
 
-    ``also`` are the tables that ``check`` reads; a new file there makes the
-    quarantined rows be checked again.
-    """
-    schema = schema_of(table)
-    clean, bad = VersionedTable(spark, f"{table_dir}/clean/{table}"), quarantine_table(spark, table_dir, table)
-    done = {mark for marks in bad.batches() for mark in marks.split("\n")}
-    own = file_marks(raw)
-    new = {mark for mark in own | file_marks(*also) if mark not in done}
-    if new or clean.latest() is None:
-        rows = newest_rows(raw.where(F.col("_metadata.file_path").isin([own[m] for m in new if m in own])), key)
-        held = bad.read()
-        if held is not None:
-            rows = merge_by_key(held.drop("reason"), rows, key)
-        checked = check(rows)
-        valid = checked.where(F.col("reason").isNull()).select(*schema.names)
-        clean.commit(merge_by_key(clean.read(schema=schema), valid, key))
-        bad.commit(checked.where(F.col("reason").isNotNull()), "\n".join(sorted(new)))
-    return clean.read(schema=schema)
+
+def _timed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("reason", F.when(F.col("created_at").isNull(), "null_created_at"))
 
 
 def ingest_sessions(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Load sessions; rows without a start time are quarantined. Returns the clean table."""
     out = table_dir or job_dir(spark, "ingest", data_dir)
-    reason = F.when(F.col("created_at").isNull(), "null_created_at")
-    return _load(spark, out, "website_sessions", SID, read_table(spark, data_dir, "website_sessions"),
-                 lambda rows: rows.withColumn("reason", reason))
+    found, made_from = _arrived(spark, data_dir, f"{out}/arrived/for_sessions", "website_sessions")
+    return _load(spark, out, "website_sessions", found["website_sessions"], _timed, made_from)
 
 
 def ingest_pageviews(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Load pageviews: repeated deliveries kept once; views without a time or
     a known session are quarantined. Returns the clean table."""
     out = table_dir or job_dir(spark, "ingest", data_dir)
-    sessions = read_table(spark, data_dir, "website_sessions")
+    found, made_from = _arrived(spark, data_dir, f"{out}/arrived/for_pageviews", "website_pageviews", "website_sessions")
+    known = _known(found["website_sessions"], SID, "unknown_session")
 
     def check(rows: DataFrame) -> DataFrame:
-        reason = F.when(F.col("created_at").isNull(), "null_created_at").when(F.col("_known").isNull(), "unknown_session")
-        return _with_known(rows, sessions, SID).withColumn("reason", reason).drop("_known")
+        untimed = F.when(F.col("created_at").isNull(), "null_created_at")
+        return known(rows).withColumn("reason", F.coalesce(untimed, "reason"))
 
-    return _load(spark, out, "website_pageviews", PVID, read_table(spark, data_dir, "website_pageviews"), check, sessions)
-
-
-def _with_known(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    return rows.join(others.select(key).distinct().withColumn("_known", F.lit(True)), key, "left")
+    return _load(spark, out, "website_pageviews", found["website_pageviews"], check, made_from)
 
 
 def ingest_orders(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -109,15 +99,11 @@ def ingest_orders(spark: SparkSession, data_dir: str, table_dir: str | None = No
     unknown items are quarantined with a reason. Returns the clean orders.
     """
     out = table_dir or job_dir(spark, "ingest", data_dir)
-    orders = read_table(spark, data_dir, "web_orders")
-    items = read_table(spark, data_dir, "order_items")
-    refunds = read_table(spark, data_dir, "order_item_refunds")
-
-    def known(others: DataFrame, key: str, reason: str) -> Callable[[DataFrame], DataFrame]:
-        return lambda rows: _with_known(rows, others, key).withColumn("reason", F.when(F.col("_known").isNull(), reason)).drop("_known")
+    found, made_from = _arrived(spark, data_dir, f"{out}/arrived/for_orders", "web_orders", "order_items", "order_item_refunds")
+    orders, items, refunds = found.values()
 
     def totals_agree(rows: DataFrame) -> DataFrame:
-        totals = newest_rows(items, "order_item_id").groupBy("order_id").agg(
+        totals = items.groupBy("order_id").agg(
             F.sum("price_usd").alias("_items_price"), F.sum("cogs_usd").alias("_items_cogs"))
         return rows.join(totals, "order_id", "left").withColumn(
             "reason",
@@ -126,6 +112,6 @@ def ingest_orders(spark: SparkSession, data_dir: str, table_dir: str | None = No
             .when(F.col("cogs_usd") != F.col("_items_cogs"), "cogs_mismatch"),
         ).drop("_items_price", "_items_cogs")
 
-    _load(spark, out, "order_items", "order_item_id", items, known(orders, "order_id", "unknown_order"), orders)
-    _load(spark, out, "order_item_refunds", "order_item_refund_id", refunds, known(items, "order_item_id", "unknown_item"), items)
-    return _load(spark, out, "web_orders", "order_id", orders, totals_agree, items)
+    _load(spark, out, "order_items", items, _known(orders, "order_id", "unknown_order"), made_from)
+    _load(spark, out, "order_item_refunds", refunds, _known(items, "order_item_id", "unknown_item"), made_from)
+    return _load(spark, out, "web_orders", orders, totals_agree, made_from)

@@ -14,6 +14,7 @@ from shopstream.operators import (
     approx,
     attribution,
     channels,
+    clickstream,
     commerce,
     experiments,
     funnels,
@@ -23,6 +24,7 @@ from shopstream.operators import (
     quality,
     sessions,
     traffic,
+    trends,
 )
 from shopstream.plans import params as P
 from shopstream.sources import Tables
@@ -468,3 +470,36 @@ def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders attributed to channels by Markov removal effect."""
     t = Tables(spark, data_dir)
     return attribution.markov_channel_attribution(t.sessions, t.orders)
+
+
+# --------------------------------------------------------------------------
+# Routes, tracking faults and development over time.
+
+def visit_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, orders and revenue of every route through the site."""
+    t = Tables(spark, data_dir)
+    return clickstream.visit_paths(t.pageviews, t.orders)
+
+
+def order_tracking_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions whose orders and confirmation views disagree."""
+    t = Tables(spark, data_dir)
+    return clickstream.order_tracking_audit(t.pageviews, t.orders, t.sessions)
+
+
+def traffic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a channel and device broke from their usual level."""
+    t = Tables(spark, data_dir)
+    return trends.traffic_alerts(t.sessions, t.orders)
+
+
+def conversion_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What moved each month's overall conversion."""
+    t = Tables(spark, data_dir)
+    return trends.conversion_change_drivers(t.sessions, t.orders)
+
+
+def visitor_cohort_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns, orders and revenue of visitors by month since their first visit."""
+    t = Tables(spark, data_dir)
+    return trends.visitor_cohort_value(t.sessions, t.orders, t.refunds)

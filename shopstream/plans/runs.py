@@ -1,11 +1,10 @@
-"""Batch entry points that run a family of reports and write each one out.
-
-Each report's output is the versioned table ``<output_dir>/<report>``
-(see :class:`~shopstream.plans.storage.VersionedTable`): every run commits a
-new version that replaces the earlier one for readers, and nothing is
-appended to or deleted from earlier versions. The run returns one row per
-report with the number of rows written. Running twice over the same input
-publishes the same outputs and returns the same rows.
+"""Batch entry points that write what they compute.
+
+Two runs write a family of reports each, one output per report under
+``<output_dir>/<report>``, and return the number of rows of each. Another writes the
+clickstream table for other reports to read. Every run replaces the output of the
+one before (see :mod:`shopstream.plans.storage`), so running twice over the same
+input gives the same outputs and rows.
 """
 
 from __future__ import annotations
@@ -16,8 +15,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from shopstream.operators import clickstream
 from shopstream.plans import reports
-from shopstream.plans.storage import VersionedTable, job_dir
+from shopstream.plans.storage import job_dir, publish
+from shopstream.sources import Tables
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -58,18 +59,16 @@ def run_reports(spark: SparkSession, data_dir: str, output_dir: str,
     """
     def write(item: tuple[str, Report]) -> tuple[str, int]:
         name, build = item
-        table = report_output(spark, output_dir, name)
-        table.commit(build(spark, data_dir))
-        return name, table.read().count()
+        return name, publish(build(spark, data_dir), report_output(output_dir, name)).count()
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         counts = list(pool.map(write, family))
     return spark.createDataFrame(counts, _RESULT)
 
 
-def report_output(spark: SparkSession, output_dir: str, name: str) -> VersionedTable:
-    """The output table of report ``name`` in a run's ``output_dir``."""
-    return VersionedTable(spark, f"{output_dir.rstrip('/')}/{name}")
+def report_output(output_dir: str, name: str) -> str:
+    """Where a run with ``output_dir`` writes report ``name``."""
+    return f"{output_dir.rstrip('/')}/{name}"
 
 
 def traffic_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -82,3 +81,9 @@ def website_performance_run(spark: SparkSession, data_dir: str, output_dir: str
     """Run the ten website-performance reports and write each to its own output."""
     out = output_dir or job_dir(spark, "website_performance", data_dir)
     return run_reports(spark, data_dir, out, WEBSITE_PERFORMANCE)
+
+
+def clickstream_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the clickstream table, every view with its page, visit, place and time; return it."""
+    t = Tables(spark, data_dir)
+    return publish(clickstream.clickstream(t.pageviews, t.sessions), output_dir or job_dir(spark, "clickstream", data_dir))

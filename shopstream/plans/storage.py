@@ -1,37 +1,31 @@
-"""Where jobs keep their outputs and state, and versioned tables.
+"""Where jobs keep their outputs and state.
 
 Outputs and state live under a shared folder: the session setting
 ``spark.shopstream.workDir`` when present, else the folder the cluster names
 in ``spark.checkpoint.dir``. Nothing is written to a machine-local temporary
 folder.
 
-A :class:`VersionedTable` never deletes or overwrites anything. Each commit
-writes a new, uniquely named directory ``<path>/v=<n>-<attempt>`` and then
-appends an entry to the commit log ``<path>/_log`` naming it. Readers follow
-the log, so a job stopped at any point leaves the last committed version
-intact, and a retry simply writes a fresh attempt directory; directories of
-attempts that never committed are ignored. Pruning old versions is left to
-the storage's retention policy.
+An output is a folder of plain Parquet datasets, one for each run of its job,
+named ``run=<time>-<id>``. Readers take the newest one that is finished, which
+Spark marks with a ``_SUCCESS`` file. So a run replaces what was there before, a
+run that stops halfway changes nothing, and nothing is ever deleted here.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
+from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from shopstream.sources.files import exists, folder_names
+
 WORK_DIR_CONF = "spark.shopstream.workDir"
 # Version of the on-disk layout of job folders; a new layout starts new folders.
-LAYOUT = "layout3"
-
-_LOG_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("batch", T.StringType()),
-    T.StructField("dir", T.StringType()),
-])
+LAYOUT = "layout4"
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -52,60 +46,32 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{work_dir(spark)}/shopstream/{LAYOUT}/{job}/{tag}"
 
 
-class VersionedTable:
-    """A table kept as immutable versions named by an append-only commit log."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.path}/_log"
-
-    def commits(self) -> list[tuple[int, str | None, str]]:
-        """Committed ``(version, batch, dir)`` entries, oldest first (a small list)."""
-        try:
-            log = self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
-        except AnalysisException:
-            return []
-        return sorted((r["version"], r["batch"], r["dir"]) for r in log.collect() if r["dir"])
-
-    def latest(self) -> int | None:
-        entries = self.commits()
-        return entries[-1][0] if entries else None
-
-    def batches(self) -> set[str]:
-        return {b for _, b, _ in self.commits() if b is not None}
-
-    def _reader(self, schema: T.StructType | None):
-        return self.spark.read.schema(schema) if schema is not None else self.spark.read
-
-    def read(self, version: int | None = None, schema: T.StructType | None = None) -> DataFrame | None:
-        """The latest committed version (or ``version``); None before the first commit."""
-        entries = self.commits()
-        if version is not None:
-            entries = [e for e in entries if e[0] == version]
-        if not entries:
-            return None
-        return self._reader(schema).parquet(f"{self.path}/{entries[-1][2]}")
-
-    def read_all(self, schema: T.StructType | None = None) -> DataFrame | None:
-        """All committed versions together, for tables where each commit adds rows."""
-        dirs = sorted({f"{self.path}/{d}" for v, _, d in self.commits()})
-        if not dirs:
-            return None
-        return self._reader(schema).parquet(*dirs)
-
-    def commit(self, df: DataFrame, batch: str | None = None) -> int:
-        """Write ``df`` as the next version and record it; returns the version."""
-        current = self.latest()
-        return self.commit_as(df, 0 if current is None else current + 1, batch)
-
-    def commit_as(self, df: DataFrame, version: int, batch: str | None = None) -> int:
-        """Write ``df`` as ``version`` in a fresh directory and record it in the log."""
-        name = f"v={version}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(f"{self.path}/{name}")
-        entry = self.spark.createDataFrame([(version, batch, name)], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").json(self.log_path)
-        return version
+def publish(df: DataFrame, path: str, made_from: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as the newest run of the output at ``path``; return it as written.
+
+    ``made_from`` names the input, so that a later run can tell with
+    :func:`is_current` whether there is anything to do.
+    """
+    at = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
+    run = f"{path}/run={at}-{uuid.uuid4().hex[:8]}-{made_from}"
+    df.write.partitionBy(*partition_by).parquet(run)
+    return df.sparkSession.read.schema(df.schema).parquet(run)
+
+
+def newest_run(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest finished run of the output at ``path``."""
+    runs = sorted((n for n in folder_names(spark, path) if n.startswith("run=")), reverse=True)
+    return next((f"{path}/{n}" for n in runs if exists(spark, f"{path}/{n}/_SUCCESS")), None)
+
+
+def is_current(spark: SparkSession, path: str, made_from: str) -> bool:
+    """Whether the output at ``path`` was made from the input ``made_from``."""
+    run = newest_run(spark, path)
+    return run is not None and run.endswith(f"-{made_from}")
+
+
+def published(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The output at ``path``; None before the first finished run."""
+    run = newest_run(spark, path)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(run) if run else None

@@ -8,20 +8,18 @@ it stopped and never writes a row twice.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shopstream.sources.files import is_folder
 from shopstream.sources.schemas import schema_of
 from shopstream.sources.tables import table_path
 
 
-def feed_path(data_dir: str, table: str) -> str:
+def feed_path(spark: SparkSession, data_dir: str, table: str) -> str:
     """Streaming path of ``table``: its folder, or a glob for a single file."""
     path = table_path(data_dir, table)
-    return path if os.path.isdir(path) else f"{path}*"
+    return path if is_folder(spark, path) else f"{path}*"
 
 
 def read_feed(spark: SparkSession, data_dir: str, table: str,
@@ -30,18 +28,7 @@ def read_feed(spark: SparkSession, data_dir: str, table: str,
     reader = spark.readStream.schema(schema_of(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(feed_path(data_dir, table))
-
-
-def event_time(col: Column | str) -> Column:
-    """A zone-free ``timestamp_ntz`` as an instant (read as UTC) for watermarks.
-
-    Watermarks need ``timestamp`` values; reading the wall-clock time as UTC
-    keeps event-time arithmetic independent of the session time zone.
-    """
-    c = F.col(col) if isinstance(col, str) else col
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, c))
+    return reader.parquet(feed_path(spark, data_dir, table))
 
 
 def run_available(query: StreamingQuery) -> None:

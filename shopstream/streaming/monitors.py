@@ -3,10 +3,10 @@
 * The traffic monitor is a streaming aggregation: hourly session counts per
   channel are kept in the query's state (one row per hour and channel, so
   the state grows with the time span, not with traffic) and every
-  micro-batch publishes a full snapshot to a versioned table.
-* The pageview feed is cleaned by a streaming de-duplication: timed views
-  keep a 7-day watermark (5 days of lateness plus 2 days between repeated
-  deliveries); the rare views without a time are de-duplicated without one.
+  micro-batch publishes a full snapshot.
+* The pageview feed is cleaned by comparing each micro-batch with what has been
+  kept of the same months. There is no watermark: a view may come years late, and
+  so may its copies.
 * Bounce, conversion and billing-test monitors land their feeds (cleaned
   pageviews, sessions, orders) into checkpointed append-only sinks and read
   the report over everything landed so far. Orders may land before or
@@ -26,13 +26,12 @@ from pyspark.sql import functions as F
 from shopstream.functions.channels import channel_group
 from shopstream.functions.time import hour_start
 from shopstream.operators import experiments
-from shopstream.operators.sessions import PAGEVIEW_COLUMNS, SID, view_stats, with_orders
+from shopstream.operators.sessions import SID, view_stats, with_orders
 from shopstream.plans import params as P
-from shopstream.plans.storage import VersionedTable, job_dir
+from shopstream.plans.storage import job_dir, publish, published
 from shopstream.sources.schemas import schema_of
-from shopstream.streaming.feeds import event_time, land, read_feed, run_available
-
-DEDUP_WATERMARK = "7 days"
+from shopstream.streaming.arrivals import arrived_views
+from shopstream.streaming.feeds import land, read_feed, run_available
 
 
 def _dirs(spark: SparkSession, job: str, data_dir: str, out_dir: str | None) -> str:
@@ -43,7 +42,7 @@ def streaming_traffic_monitor(spark: SparkSession, data_dir: str, out_dir: str |
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly sessions per channel. Columns: ``window_start, channel, sessions``."""
     base = _dirs(spark, "traffic_monitor", data_dir, out_dir)
-    snapshots = VersionedTable(spark, f"{base}/snapshots")
+    snapshots = f"{base}/snapshots"
     counts = (
         read_feed(spark, data_dir, "website_sessions", max_files_per_trigger)
         .where(F.col("created_at").isNotNull())
@@ -52,46 +51,20 @@ def streaming_traffic_monitor(spark: SparkSession, data_dir: str, out_dir: str |
         .agg(F.count("*").alias("sessions"))
     )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        snapshots.commit_as(batch, batch_id, f"batch-{batch_id}")
-
     query = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", f"{base}/checkpoint")
-        .foreachBatch(publish)
+        .foreachBatch(lambda batch, _: publish(batch, snapshots) and None)
         .trigger(availableNow=True)
         .start()
     )
     run_available(query)
-    latest = snapshots.read()
+    latest = published(spark, snapshots)
     if latest is None:
         return spark.createDataFrame([], "window_start timestamp_ntz, channel string, sessions bigint")
     return latest
 
 
-def clean_pageview_stream(spark: SparkSession, data_dir: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """The pageview feed with repeated deliveries of a row removed."""
-    raw = read_feed(spark, data_dir, "website_pageviews", max_files_per_trigger).select(*PAGEVIEW_COLUMNS)
-    timed = (
-        raw.where(F.col("created_at").isNotNull())
-        .withColumn("_event", event_time("created_at"))
-        .withWatermark("_event", DEDUP_WATERMARK)
-        .dropDuplicatesWithinWatermark(PAGEVIEW_COLUMNS)
-        .drop("_event")
-    )
-    untimed = raw.where(F.col("created_at").isNull()).dropDuplicates(PAGEVIEW_COLUMNS)
-    return timed.unionByName(untimed)
-
-
-def land_pageviews(spark: SparkSession, data_dir: str, base: str,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Land the cleaned pageview feed under ``base``; return everything landed."""
-    land(clean_pageview_stream(spark, data_dir, max_files_per_trigger),
-         f"{base}/pageviews", f"{base}/checkpoints/pageviews")
-    return spark.read.schema(schema_of("website_pageviews")).parquet(f"{base}/pageviews")
-
-
 def _land_table(spark: SparkSession, data_dir: str, table: str, base: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     land(read_feed(spark, data_dir, table, max_files_per_trigger),
@@ -103,7 +76,7 @@ def streaming_pageview_dedup(spark: SparkSession, data_dir: str, out_dir: str |
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """The clean pageview sink: one row per distinct pageview row."""
     base = _dirs(spark, "pageview_dedup", data_dir, out_dir)
-    return land_pageviews(spark, data_dir, base, max_files_per_trigger)
+    return arrived_views(spark, data_dir, base, max_files_per_trigger)
 
 
 def streaming_bounce_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -113,7 +86,7 @@ def streaming_bounce_monitor(spark: SparkSession, data_dir: str, out_dir: str |
     Columns: ``landing_date, landing_page, sessions, bounced_sessions``.
     """
     base = _dirs(spark, "bounce_monitor", data_dir, out_dir)
-    views = land_pageviews(spark, data_dir, base, max_files_per_trigger)
+    views = arrived_views(spark, data_dir, base, max_files_per_trigger)
     stats = view_stats(views, count_views=False).where(F.col("landing_at").isNotNull())
     return stats.groupBy(F.to_date("landing_at").alias("landing_date"), "landing_page").agg(
         F.count(SID).alias("sessions"), F.count_if("bounced").alias("bounced_sessions"))
@@ -144,14 +117,13 @@ def streaming_billing_test_monitor(spark: SparkSession, data_dir: str, out_dir:
     Columns: ``billing_page, sessions, orders, order_rate``.
     """
     base = _dirs(spark, "billing_test_monitor", data_dir, out_dir)
-    views = land_pageviews(spark, data_dir, base, max_files_per_trigger)
+    views = arrived_views(spark, data_dir, base, max_files_per_trigger)
     orders = _land_table(spark, data_dir, "web_orders", base, max_files_per_trigger)
     return experiments.billing_page_test(views, orders.dropDuplicates(["order_id"]), P.BILLING_CONTROL,
                                          P.BILLING_VARIANT, P.BILLING_TEST_PERIOD)
 
 
 __all__ = [
-    "clean_pageview_stream",
     "streaming_billing_test_monitor",
     "streaming_bounce_monitor",
     "streaming_conversion_monitor",

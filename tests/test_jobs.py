@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from shopstream.plans import incremental, ingest, reports, runs
-from shopstream.plans.storage import VersionedTable
+from shopstream.plans.storage import published
 from shopstream.plans.sql import reference_sql
 from shopstream.sources.schemas import schema_of
 from shopstream.sources.tables import read_table
@@ -27,7 +27,7 @@ def test_runs_write_every_report_and_rerun_the_same(spark, scratch_dir):
     assert [r[0] for r in first] == sorted(n for n, _ in runs.TRAFFIC_ANALYSIS)
     for name, count in first:
         assert count == getattr(reports, name)(spark, path).count()
-        assert runs.report_output(spark, scratch_dir, name).read().count() == count
+        assert published(spark, runs.report_output(scratch_dir, name)).count() == count
 
 
 def test_website_performance_run(spark, scratch_dir):
@@ -43,7 +43,7 @@ def test_ingest_sessions_quarantines_and_is_idempotent(spark, scratch_dir):
     clean = ingest.ingest_sessions(spark, path, scratch_dir)
     raw = read_table(spark, path, "website_sessions")
     assert _rows(clean) == _rows(raw.where(F.col("created_at").isNotNull()))
-    q = ingest.quarantine_table(spark, scratch_dir, "website_sessions").read()
+    q = ingest.quarantined(spark, scratch_dir, "website_sessions")
     assert q.count() == raw.where(F.col("created_at").isNull()).count()
     assert set(r[0] for r in q.select("reason").distinct().collect()) <= {"null_created_at"}
     assert _rows(ingest.ingest_sessions(spark, path, scratch_dir)) == _rows(clean)
@@ -95,24 +95,52 @@ def test_ingest_takes_in_added_and_changed_files(spark, scratch_dir):
     deliver("website_sessions", (1, "tablet", "2012-05-01"), (3, "mobile", "2012-05-02"))
     got = _rows(ingest.ingest_sessions(spark, raw, out).select("website_session_id", "device_type"))
     assert got == [(1, "tablet"), (3, "mobile")]
-    assert ingest.quarantine_table(spark, out, "website_sessions").read().count() == 1
+    assert ingest.quarantined(spark, out, "website_sessions").count() == 1
     assert [r[0] for r in _rows(ingest.ingest_pageviews(spark, raw, out).select("website_pageview_id"))] == [10, 11]
-    assert ingest.quarantine_table(spark, out, "website_pageviews").read().count() == 0
+    assert ingest.quarantined(spark, out, "website_pageviews").count() == 0
+
+
+def test_orders_are_checked_again_when_items_come(spark, scratch_dir):
+    """Made-up orders: a late item makes one order's total wrong and another's right."""
+    raw, out = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "out")
+
+    def deliver(table, *rows):
+        given = spark.createDataFrame(rows, "id long, order_id long, price string")
+        schema = schema_of(table)
+        cols = {"price_usd": F.col("price"), "refund_amount_usd": F.col("price"), "cogs_usd": F.lit("0.00"), "order_id": F.col("order_id"),
+                schema.names[0]: F.col("id")}
+        given.select(*[cols.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]).coalesce(1).write.mode("append").parquet(f"{raw}/{table}.parquet")
+
+    def clean(folder):
+        return [r[0] for r in _rows(ingest.ingest_orders(spark, raw, folder).select("order_id"))]
+
+    deliver("web_orders", (1, 1, "10.00"), (2, 2, "12.00"), (3, 3, "5.00"))
+    deliver("order_items", (11, 1, "10.00"), (12, 2, "10.00"), (13, 9, "1.00"))
+    deliver("order_item_refunds", (21, 1, "10.00"))
+    assert clean(out) == [1]
+    deliver("order_items", (14, 1, "3.00"), (15, 2, "2.00"))
+    assert clean(out) == [2] == clean(out + "-fresh")
+    assert dict(_rows(ingest.quarantined(spark, out, "web_orders").select("order_id", "reason"))) == {1: "price_mismatch", 3: "no_items"}
+    assert _rows(ingest.quarantined(spark, out, "order_items").select("order_item_id", "reason")) == [(13, "unknown_order")]
+    assert ingest.quarantined(spark, out, "order_item_refunds").count() == 1
 
 
 def test_incremental_facts_take_in_rows_of_finished_days(spark, scratch_dir):
-    """Two runs stop in the middle of a day and without its late, dated and undated, rows."""
+    """Files come in three parts: up to the middle of a day, most of the late rows, and copies of all."""
     path = data_dir("odd")
-    sessions = read_table(spark, path, "website_sessions")
-    views = read_table(spark, path, "website_pageviews")
-    state = os.path.join(scratch_dir, "state")
-    for part in (F.col("created_at") < "2013-07-01 12:00:00", F.col("website_session_id") % 3 > 0):
-        incremental.merge_batches(spark, sessions.where(part), views.where(part), state)
-    result = incremental.merge_batches(spark, sessions, views, state)
+    feeds, state = os.path.join(scratch_dir, "feeds"), os.path.join(scratch_dir, "state")
+    early = F.coalesce(F.col("created_at") < "2013-07-01 12:00:00", F.lit(False))
+    parts = [early, ~early & (F.col("website_session_id") % 3 > 0), F.lit(True)]
+    for n, part in enumerate(parts):
+        for table in ("website_sessions", "website_pageviews"):
+            rows = read_table(spark, path, table)
+            # Views are delivered again with the last part; sessions only once.
+            once = part if n < 2 or table == "website_pageviews" else ~(parts[0] | parts[1])
+            rows.where(once).write.mode("append").parquet(f"{feeds}/{table}.parquet")
+        result = incremental.session_facts_incremental(spark, feeds, state)
     assert_same(result, duck(path), reference_sql("session_facts"))
-    again = incremental.merge_batches(spark, sessions, views, state)
-    assert _rows(again) == _rows(result)
-    assert len(VersionedTable(spark, state).commits()) == 3
+    again = incremental.session_facts_incremental(spark, feeds, state)
+    assert again.inputFiles() == result.inputFiles()
 
 
 def test_incremental_registered_query(spark):

@@ -12,7 +12,7 @@ from shopstream.functions.channels import channel_group
 from shopstream.functions.time import hour_start
 from shopstream.plans import reports
 from shopstream.sources.tables import read_table
-from shopstream.streaming import monitors
+from shopstream.streaming import arrivals, monitors
 from tests.compare import duck
 from tests.conftest import data_dir
 
@@ -82,6 +82,35 @@ def test_pageview_dedup_and_bounce_monitor(spark, scratch_dir, feeds):
     assert _rows(clean) == sorted(tuple(r) for r in distinct)
 
 
+def test_views_may_arrive_in_any_order(spark, scratch_dir):
+    """Made-up views: old ones come last, and copies come in later files and later runs."""
+    root, out = os.path.join(scratch_dir, "feeds"), os.path.join(scratch_dir, "out")
+
+    def deliver(*views):
+        rows = spark.createDataFrame(views, "id long, at string, sid long, url string")
+        rows.select(F.col("id").alias("website_pageview_id"), F.col("at").cast("timestamp_ntz").alias("created_at"), F.col("sid").alias("website_session_id"),
+                    F.col("url").alias("pageview_url")).coalesce(1).write.mode("append").parquet(os.path.join(root, "website_pageviews.parquet"))
+
+    new, old, untimed = (9, "2014-05-01 10:00:00", 1, "/home"), (2, "2012-03-30 10:00:00", 2, "/cart"), (5, None, 3, "/home")
+    deliver(new, untimed)
+    deliver((8, "2014-04-01 10:00:00", 1, "/home"), new)
+    assert monitors.streaming_pageview_dedup(spark, root, out, max_files_per_trigger=1).count() == 3
+    deliver(old, untimed)
+    deliver(new, old, old)
+    got = monitors.streaming_pageview_dedup(spark, root, out, max_files_per_trigger=1)
+    assert [r[0] for r in _rows(got)] == [2, 5, 8, 9]
+    assert monitors.streaming_pageview_dedup(spark, root, out).count() == 4
+
+
+def test_a_batch_that_is_run_again_counts_once(spark, scratch_dir):
+    views = read_table(spark, data_dir("sf0.001"), "website_pageviews")
+    keep = arrivals.new_views(scratch_dir)
+    for number in (0, 1, 1, 0):
+        keep(views.where(F.col("website_pageview_id") % 2 <= number), number)
+    rows = arrivals.read_batches(spark, scratch_dir, arrivals.VIEWS)
+    assert rows.count() == views.distinct().count()
+
+
 def test_conversion_and_billing_monitors(spark, scratch_dir, feeds):
     root, arrive = feeds
     out = os.path.join(scratch_dir, "out")
