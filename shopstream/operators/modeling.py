@@ -8,6 +8,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shopstream.functions.channels import channel_group, normalized
 from shopstream.functions.time import ts
@@ -97,36 +98,43 @@ def week_start(col: str) -> F.Column:
 def weekly_channel_sessions(sessions: DataFrame) -> DataFrame:
     """Sessions per channel and Sunday-started week, complete weeks only.
 
+    A channel has a row for each week from its first one to the shop's last
+    complete one; weeks without traffic count zero.
     Columns: ``channel, week_start, sessions``.
     """
     s = sessions.where(F.col("created_at").isNotNull())
     weekly = s.groupBy(channel_group().alias("channel"), week_start("created_at").alias("week_start")).agg(
         F.count("*").alias("sessions"))
     # Weeks ending after the last day of data are incomplete.
-    last_day = s.agg(F.max(F.to_date("created_at"))).scalar()
-    return weekly.where(F.date_add("week_start", 6) <= last_day)
+    last_week = F.date_sub(s.agg(F.max(F.to_date("created_at"))).scalar(), 6)
+    weekly = weekly.where(F.col("week_start") <= last_week)
+    weeks = weekly.groupBy("channel").agg(F.min("week_start").alias("first")).select(
+        "channel", F.explode(F.sequence("first", last_week, F.expr("interval 7 days"))).alias("week_start"), F.lit(0).cast("long").alias("sessions"))
+    return weekly.unionByName(weeks).groupBy("channel", "week_start").agg(F.sum("sessions").alias("sessions"))
 
 
 def session_volume_forecast(sessions: DataFrame, bid_changes: DataFrame, horizon_weeks: int = 8,
                             history_weeks: int = 26, min_regime_weeks: int = 8) -> DataFrame:
     """Forecast weekly sessions per channel for the next ``horizon_weeks`` weeks.
 
-    Per channel, a log-linear trend ``log(sessions) = a + b * week`` is fitted
+    Per channel, a log-linear trend ``log(1 + sessions) = a + b * week`` is fitted
     by least squares on its recent complete weeks: the last
     ``history_weeks`` weeks, shortened to the weeks since the channel's latest
     bid change when at least ``min_regime_weeks`` weeks have passed since it
     (a bid change starts a new regime). The fit uses closed-form sums per
     channel; the 80% band comes from the residual spread. Columns:
     ``channel, week_start, forecast_sessions, lower_80, upper_80,
-    fit_weeks, latest_bid_change``.
+    fit_weeks, latest_bid_change``. All channels are forecast for the same weeks,
+    those after the last complete one. The fit is on ``log(1 + sessions)``, so
+    weeks without traffic pull a channel that fell silent towards zero.
     """
-    weekly = weekly_channel_sessions(sessions).where(F.col("sessions") > 0)
+    weekly = weekly_channel_sessions(sessions)
     changes = bid_changes.select(
         channel_group("utm_source", "utm_campaign", F.lit("x")).alias("channel"), "changed_at")
     latest_change = changes.groupBy("channel").agg(F.max("changed_at").alias("latest_bid_change"))
-    last_week = weekly.groupBy("channel").agg(F.max("week_start").alias("last_week"))
+    # Every channel's weeks run to the same last one.
     framed = (
-        weekly.join(last_week, "channel").join(latest_change, "channel", "left")
+        weekly.withColumn("last_week", F.max("week_start").over(Window.partitionBy("channel"))).join(latest_change, "channel", "left")
         .withColumn("age", F.datediff("last_week", "week_start") / 7)
         .withColumn("since_change", F.datediff("last_week", F.to_date("latest_bid_change")) / 7)
     )
@@ -135,7 +143,7 @@ def session_volume_forecast(sessions: DataFrame, bid_changes: DataFrame, horizon
         history_weeks - 1)
     fit_rows = framed.where(F.col("age") <= window).select(
         "channel", "last_week", "latest_bid_change", (-F.col("age")).alias("x"),
-        F.log("sessions").alias("y"))
+        F.log1p("sessions").alias("y"))
     fit = fit_rows.groupBy("channel", "last_week", "latest_bid_change").agg(
         F.count("*").alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"),
@@ -155,9 +163,9 @@ def session_volume_forecast(sessions: DataFrame, bid_changes: DataFrame, horizon
     return ahead.select(
         "channel",
         F.date_add("last_week", F.col("h") * 7).alias("week_start"),
-        F.exp(mean).alias("forecast_sessions"),
-        F.exp(mean - z80 * F.col("sigma")).alias("lower_80"),
-        F.exp(mean + z80 * F.col("sigma")).alias("upper_80"),
+        F.greatest(F.expm1(mean), F.lit(0.0)).alias("forecast_sessions"),
+        F.greatest(F.expm1(mean - z80 * F.col("sigma")), F.lit(0.0)).alias("lower_80"),
+        F.greatest(F.expm1(mean + z80 * F.col("sigma")), F.lit(0.0)).alias("upper_80"),
         F.col("n").alias("fit_weeks"),
         "latest_bid_change",
     )

@@ -3,6 +3,8 @@ and Markov attribution matches a brute-force journey count."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from shopstream.functions.channels import channel_group, normalized
 from shopstream.operators import attribution, modeling
 from shopstream.plans import reports
 from shopstream.sources import Tables
+from shopstream.sources.schemas import schema_of
 from tests.conftest import data_dir
 
 
@@ -89,6 +92,17 @@ def test_forecast_holds_out_against_naive(spark):
     assert (fc["lower_80"] <= fc["forecast_sessions"]).all() and (fc["forecast_sessions"] <= fc["upper_80"]).all()
 
 
+def test_forecast_of_a_channel_that_fell_silent(spark):
+    """Made-up traffic: organic visits end in March, direct ones go on; both are forecast for the new year."""
+    rows = [(w * 100 + k, dt.datetime(2013, 1, 6) + dt.timedelta(weeks=w, hours=k), "x" if k % 2 else None) for w in range(52) for k in range(20) if w < 12 or k % 2 == 0]
+    s = spark.createDataFrame([(i, at, i, 0, None, None, None, None, ref) for i, at, ref in rows], schema_of("website_sessions"))
+    last = spark.createDataFrame([(1, dt.datetime(2014, 1, 4), 1, 0, None, None, None, None, None)], schema_of("website_sessions"))
+    got = modeling.session_volume_forecast(s.union(last), spark.createDataFrame([], schema_of("channel_bid_changes")), horizon_weeks=2).collect()
+    assert {(r.channel, r.week_start) for r in got} == {(c, dt.date(2014, 1, d)) for c in ("organic_search", "direct_type_in") for d in (5, 12)}
+    for r in got:
+        assert abs(r.forecast_sessions - (10 if r.channel == "direct_type_in" else 0)) < 0.5
+
+
 def test_markov_transitions_match_brute_force(spark):
     path = data_dir("odd")
     t = Tables(spark, path)
