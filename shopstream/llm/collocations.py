@@ -113,7 +113,9 @@ def _bits(pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
     """Bloom filter of the pairs that occur ``min_count`` times, as 64-bit words."""
-    pairs = texts.mapInArrow(_count_pairs, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times")).where(F.col("times") >= min_count)
+    pairs = texts.mapInArrow(_count_pairs, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times"))
+    # Writing them frees the disk of their shuffle before the windows are counted.
+    pairs = written(pairs.where(F.col("times") >= min_count))
     low = F.lit(FILTER_BITS - 1)
     bits = pairs.select(F.explode(F.array(F.col("pair").bitwiseAND(low), F.shiftrightunsigned("pair", 32).bitwiseAND(low))).alias("bit"))
     one = F.expr("shiftleft(1L, cast(bit & 63 as int))")
