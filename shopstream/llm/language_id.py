@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 _BITS = 16
-_LETTER = re.compile(r"[^\W\d_]")
+_WORDLIKE = re.compile(r"[^\W\d_]")
 #: ASCII letters and all bytes of other characters keep their value; the rest become a space.
 _CLEAN = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], np.uint8)
 #: What a word can count for one language against another, so that a rare word decides nothing alone.
@@ -37,6 +37,11 @@ def _grams(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return bucket[inside].astype(np.int64), np.flatnonzero(first[inside])
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; characters such as ``½`` or ``①`` are numbers."""
+    return any(m[0].isalpha() for m in _WORDLIKE.finditer(text))
+
+
 def _stretches(text: str) -> Iterator[bytes]:
     for lo in range(0, len(text), _STRETCH):
         yield text[lo : lo + _STRETCH].lower().encode()
@@ -58,7 +63,7 @@ class Languages:
 
     def mixture(self, text: str | None) -> dict[str, float]:
         """Share of each language in the text, largest first; empty without letters."""
-        if text is None or not self.names or not _LETTER.search(text) or not len(words := self.words(text)):
+        if text is None or not self.names or not has_letter(text) or not len(words := self.words(text)):
             return {}
         best = words.max(1, keepdims=True)
         words = np.maximum(words - best, -_WORD_SPREAD)
