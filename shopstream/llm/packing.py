@@ -17,6 +17,7 @@ import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -70,7 +71,8 @@ class WordIds:
 
     def _word(self, word: bytes) -> bytes:
         stem = word.rstrip(_MARKS)
-        if not stem.decode().isalpha():
+        # As the tokenizer writes them, some letters end in an accent of its own, which stays with the marks.
+        if not normalize("NFC", stem.decode()).lower().isalpha():
             return self._part(word)
         return self._part(stem.lower()) + self._part(word[len(stem) :])
 
