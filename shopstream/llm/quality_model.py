@@ -9,7 +9,6 @@ labelled documents and runs in the driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,11 +24,9 @@ _BATCH_BYTES = 64 * 1024
 
 @dataclass(frozen=True)
 class Training:
-    """``documents`` of each label at most are learned from, each by up to ``halves``
-    half-chunks in a row, from a place chosen by the document's id."""
+    """``documents`` of each label at most are learned from, each by its whole text."""
 
     documents: int = 2000
-    halves: int = 12
     rounds: int = 8
     batch: int = 32
     rate: float = 3e-3
@@ -46,6 +43,20 @@ def _batch(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data + b"\0" * (WIDTH - STRIDE), np.uint8), counts
 
 
+def _stretches(data: bytes) -> list[tuple[bytes, float]]:
+    """A long text in stretches, each with its share of the text's chunks.
+
+    Neighbours have a half-chunk in common, so each chunk counts once.
+    """
+    parts = [data[lo : lo + _BATCH_BYTES + HALF] for lo in range(0, max(1, len(data) - HALF), _BATCH_BYTES)]
+    chunks = [_halves(part) - 1 for part in parts]
+    return [(part, n / sum(chunks)) for part, n in zip(parts, chunks, strict=True)]
+
+
+def _sigmoid(x: np.ndarray | float) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
 class Network:
     """Parameters and the forward and backward passes."""
 
@@ -91,16 +102,13 @@ class Network:
         d_embedding = np.stack([np.bincount(kept["data"], d_bytes[:, e], 256) for e in range(EMBEDDING)], 1)
         return {"embedding": d_embedding, "filters": d_filters, "bias": d_peak.sum(0), "hidden": kept["pooled"].T @ d_hidden, "hidden_bias": d_hidden.sum(0), "out": kept["hidden"].T @ d_score, "out_bias": d_score.sum(keepdims=True)}
 
+    def logit(self, data: bytes) -> float:
+        """Of one text of any length."""
+        return sum(float(self.logits([part])[0][0]) * share for part, share in _stretches(data))
+
     def probability(self, text: str) -> float:
         """Of label 1, from the whole text."""
-        data, total, chunks = text.encode(), 0.0, 0
-        # Long texts go through in stretches that share a half-chunk, so each chunk counts once.
-        for lo in range(0, max(1, len(data) - HALF), _BATCH_BYTES):
-            part = data[lo : lo + _BATCH_BYTES + HALF]
-            n = _halves(part) - 1
-            total += float(self.logits([part])[0][0]) * n
-            chunks += n
-        return float(1 / (1 + np.exp(-np.clip(total / chunks, -30, 30))))
+        return float(_sigmoid(self.logit(text.encode())))
 
     def probabilities(self, texts: list[str]) -> list[float]:
         out, held, size = [0.0] * len(texts), [], 0
@@ -118,10 +126,35 @@ class Network:
         return out
 
     def _put(self, held: list[tuple[int, bytes]], out: list[float]) -> None:
-        for (i, _), x in zip(held, 1 / (1 + np.exp(-np.clip(self.logits([t for _, t in held])[0], -30, 30))), strict=True):
+        for (i, _), x in zip(held, _sigmoid(self.logits([t for _, t in held])[0]), strict=True):
             out[i] = float(x)
 
 
+def _slopes(network: Network, texts: list[bytes], labels: np.ndarray, weight: np.ndarray) -> dict:
+    """Gradients of the texts' weighted loss, a stretch or a few short texts at a time."""
+    total = {k: np.zeros_like(x) for k, x in network.p.items()}
+
+    def add(parts: list[bytes], error: np.ndarray, kept: dict | None = None) -> None:
+        for k, g in network.gradients(error, kept or network.logits(parts)[1]).items():
+            total[k] += g
+
+    short: list[int] = []
+    order = np.argsort([len(t) for t in texts], kind="stable")
+    for place, i in enumerate(order):
+        if len(texts[i]) > _BATCH_BYTES:
+            error = (_sigmoid(network.logit(texts[i])) - labels[i]) * weight[i]
+            for part, share in _stretches(texts[i]):
+                add([part], np.array([error * share]))
+            continue
+        short.append(i)
+        following = order[place + 1] if place + 1 < len(order) else None
+        if following is None or sum(len(texts[j]) for j in (*short, following)) > _BATCH_BYTES:
+            logits, kept = network.logits([texts[j] for j in short])
+            add([], (_sigmoid(logits) - labels[short]) * weight[short], kept)
+            short = []
+    return total
+
+
 def fit(texts: list[bytes], labels: np.ndarray, how: Training = Training()) -> Network:
     """Trains with Adam on cross-entropy; both labels weigh the same, then the bias takes the labels' real shares."""
     network, r = Network(), np.random.default_rng(1)
@@ -136,10 +169,8 @@ def fit(texts: list[bytes], labels: np.ndarray, how: Training = Training()) -> N
         rate = how.rate * (1 - epoch / how.rounds) + 1e-4
         for lo in range(0, len(order), how.batch):
             own = order[lo : lo + how.batch]
-            logits, kept = network.logits([texts[i] for i in own])
-            error = (1 / (1 + np.exp(-np.clip(logits, -30, 30))) - labels[own]) * weight[own] / len(own)
             step += 1
-            for k, g in network.gradients(error, kept).items():
+            for k, g in _slopes(network, [texts[i] for i in own], labels[own], weight[own] / len(own)).items():
                 m[k] = 0.9 * m[k] + 0.1 * g
                 v[k] = 0.99 * v[k] + 0.01 * g * g
                 network.p[k] -= (rate * (m[k] / (1 - 0.9**step)) / (np.sqrt(v[k] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
@@ -158,19 +189,10 @@ def learn(documents: DataFrame, labels: DataFrame, usable: Column | None = None,
     chosen = [rows.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(how.documents) for q in (0, 1)]
     chosen = F.broadcast(chosen[0].union(chosen[1]))
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
-                data = text.encode()
-                spare = max(0, _halves(data) - how.halves)
-                lo = int(np.random.default_rng(abs(doc)).integers(spare + 1)) * HALF
-                out.append(data[lo : lo + how.halves * HALF])
-            yield batch[["doc_id", "quality"]].assign(part=out)
-
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id")
-    sample = texts.mapInPandas(cut, "doc_id long, quality int, part binary").toPandas().sort_values(["doc_id", "part"])
-    return fit([bytes(x) for x in sample["part"]], sample["quality"].to_numpy(np.float64), how)
+    # Rows that repeat are learned once, so the bound on ids bounds what comes to the driver.
+    sample = texts.groupBy("doc_id", "quality").agg(F.min("text").alias("text")).orderBy("doc_id").collect()
+    return fit([r.text.encode() for r in sample], np.array([r.quality for r in sample], np.float64), how)
 
 
 def score(documents: DataFrame, network: Network) -> DataFrame:
