@@ -16,6 +16,7 @@ import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -61,18 +62,28 @@ def overlap(part: list[str], passage: list[str]) -> float:
     return len(own.intersection(zip(*(passage[k:] for k in range(size))))) / len(own)
 
 
+@dataclass(frozen=True)
+class Statistics:
+    """Of all items, so that a match does not depend on the shard that an item is in."""
+
+    items: int
+    mean: float
+    longest: int
+
+
 class Index:
-    """Items' words with BM25 weights, as shares of each item's own score."""
+    """Items' words with BM25 weights, as shares of each item's own score.
+
+    ``holds`` has the number of all items that hold a word, for the words in ``items``.
+    """
 
-    def __init__(self, items: list[tuple[int, str]], share: float = SHARE):
+    def __init__(self, items: list[tuple[int, str]], holds: dict[str, int], of_all: Statistics, share: float = SHARE):
         self.share = share
-        self.items = [(i, *question_and_answer(t)) for i, t in items if words_of(t)]
+        self.items = [(i, *question_and_answer(t)) for i, t in items]
         counts = [Counter(q + a) for _, q, a in self.items]
         length = [sum(c.values()) for c in counts]
-        mean = sum(length) / max(1, len(length))
-        self.longest = max(length, default=1)
-        holds = Counter(w for c in counts for w in c)
-        rare = {w: math.log(1 + (len(counts) - n + 0.5) / (n + 0.5)) for w, n in holds.items()}
+        mean, self.longest = of_all.mean, of_all.longest
+        rare = {w: math.log(1 + (of_all.items - n + 0.5) / (n + 0.5)) for w, n in holds.items()}
         self.postings: dict[str, list[tuple[int, float]]] = defaultdict(list)
         self.signs: dict[str, list[tuple[int, float]]] = defaultdict(list)
         self.needed: list[float] = []
@@ -164,15 +175,23 @@ def _seek(cursor: list, item: int) -> None:
     cursor[0] = cursor[2][cursor[1]][0] if cursor[1] < len(cursor[2]) else 1 << 60
 
 
-def _shards(benchmark: DataFrame, size: int) -> Iterator[list[tuple[int, str]]]:
+def _shards(benchmark: DataFrame, size: int) -> Iterator[tuple[list[tuple[int, str]], dict[str, int], Statistics]]:
+    """The items in parts of ``size``, with how many of all items hold each of a part's words."""
+    split = F.pandas_udf(lambda texts: texts.map(words_of), "array<string>")
+    items = benchmark.where("text is not null").select("item_id", "text").distinct().withColumn("words", split("text")).where(F.size("words") > 0)
+    of_all = Statistics(*items.agg(F.count("*"), F.coalesce(F.avg(F.size("words")), F.lit(1.0)), F.coalesce(F.max(F.size("words")), F.lit(1))).first())
+    held = items.select("item_id", "text", F.explode(F.array_distinct("words")).alias("word"))
+    counted = held.join(held.groupBy("word").agg(F.count("*").alias("n")), "word").groupBy("item_id", "text").agg(F.collect_list(F.struct("word", "n")).alias("words"))
     rows: list[tuple[int, str]] = []
-    for row in benchmark.where("text is not null").select("item_id", "text").distinct().orderBy("item_id", "text").toLocalIterator():
+    holds: dict[str, int] = {}
+    for row in counted.orderBy("item_id", "text").toLocalIterator():
         rows.append((row.item_id, row.text))
+        holds.update((w.word, w.n) for w in row.words)
         if len(rows) == size:
-            yield rows
-            rows = []
+            yield rows, holds, of_all
+            rows, holds = [], {}
     if rows:
-        yield rows
+        yield rows, holds, of_all
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, share: float = SHARE, shard: int = SHARD) -> DataFrame:
@@ -189,7 +208,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, share: float = SHARE,
     texts = documents.where("text is not null").select("doc_id", *doc_key(F.col("doc_id"), F.col("text")), "text")
     spark, found = documents.sparkSession, None
     for items in _shards(benchmark, shard):
-        index = spark.sparkContext.broadcast(Index(items, share))
+        index = spark.sparkContext.broadcast(Index(*items, share))
 
         def search(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             for batch in batches:
