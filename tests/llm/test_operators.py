@@ -150,6 +150,49 @@ def test_leaks(spark):
     assert decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_leaks_do_not_depend_on_shards(spark):
+    """Altered copies near the threshold: each item's score counts words of all items."""
+    rng = random.Random(8)
+    items = [prose(i % 7, 30, "abc") + ". " + prose(100 + i, 12, "abcd") + "." for i in range(60)]
+    docs = []
+    for i, item in enumerate(items):
+        words = item.split()
+        for at in rng.sample(range(len(words)), i % 9):
+            words[at] = "x" * rng.randint(1, 9)
+        docs.append((i, prose(900 + i, 100) + " " + " ".join(words)))
+    docs, items = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = [sorted((r.doc_id, r.item_id, r.score) for r in decontamination.find_leaks(docs, items, shard=n).collect()) for n in (7, 20_000)]
+    assert [x[:2] for x in found[0]] == [x[:2] for x in found[1]] and 10 < len(found[0])
+    assert [x[2] for x in found[0]] == pytest.approx([x[2] for x in found[1]])
+
+
+def test_letters_before_marks_keep_their_ids():
+    from tokenizers import Tokenizer
+
+    tokenizer, words = Tokenizer.from_file(TOKENIZER), packing.WordIds(TOKENIZER)
+    letters = [c for c in map(chr, range(0x30, 0x20000)) if c.isalpha()]
+    texts = [f"{a}{c}{mark}" for c in letters for a, mark in (("", ","), ("e", "%|"))]
+    wrong = [t for t, e in zip(texts, tokenizer.encode_batch(texts, add_special_tokens=False), strict=True) if words.of(t) != packing.pack_ids(e.ids)]
+    assert not wrong
+
+
+def test_numbers_are_no_letters():
+    assert [language_id.has_letter(t) for t in ("½", "12 ²", "①", "_", "a½", "¼ é")] == [False] * 4 + [True] * 2
+
+
+def test_long_texts_are_learned_whole():
+    """Gradients of texts that go through in stretches are those of the whole texts, but for windows that cross an edge."""
+    texts = [(prose(i, n)).encode() for i, n in enumerate((5, 40, 30_000, 900))]
+    labels, weight = quality_model.np.array([0.0, 1, 0, 1]), quality_model.np.array([1.0, 2, 1, 1])
+    network = quality_model.Network()
+    got = quality_model._slopes(network, texts, labels, weight)
+    logits, kept = network.logits(texts)
+    want = network.gradients((quality_model._sigmoid(logits) - labels) * weight, kept)
+    assert len(texts[2]) > 2 * quality_model._BATCH_BYTES
+    for k in want:
+        assert got[k] == pytest.approx(want[k], abs=5e-3 * abs(want[k]).max())
+
+
 def test_languages(spark):
     rows = [(i, prose(i, 80, "abcde" if i % 2 else "vwxyz"), "first" if i % 2 else "second") for i in range(40)]
     learned = language_id.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
