@@ -190,7 +190,7 @@ def test_long_texts_are_learned_whole():
     want = network.gradients((quality_model._sigmoid(logits) - labels) * weight, kept)
     assert len(texts[2]) > 2 * quality_model._BATCH_BYTES
     for k in want:
-        assert got[k] == pytest.approx(want[k], abs=5e-3 * abs(want[k]).max())
+        assert got[k] == pytest.approx(want[k], abs=5e-3 * float(abs(want[k]).max()))
 
 
 def test_languages(spark):
