@@ -27,8 +27,8 @@ def _query(name):
     raise KeyError(name)
 
 
-# Reports with unrounded floating-point results compare with a tolerance.
-TOLERANCE = {"ab_test_significance": 1e-9}
+# Reports with floating-point results, some rounded to 6 places, compare with a tolerance.
+TOLERANCE = {"ab_test_significance": 1e-9, "conversion_change_drivers": 1.1e-6}
 
 
 @pytest.mark.parametrize("name", available())
