@@ -72,7 +72,7 @@ class WordIds:
     def _word(self, word: bytes) -> bytes:
         stem = word.rstrip(_MARKS)
         # As the tokenizer writes them, some letters end in an accent of its own, which stays with the marks.
-        if not normalize("NFC", stem.decode()).lower().isalpha():
+        if not (stem.isalpha() or normalize("NFC", stem.decode()).lower().isalpha()):
             return self._part(word)
         return self._part(stem.lower()) + self._part(word[len(stem) :])
 
