@@ -4,19 +4,21 @@ A document's fingerprint has a bit set where more than half of its word
 shingles' hashes have it. Fingerprints that differ in at most ``max_bits`` bits
 are linked, and linked documents form groups.
 
-Distinct fingerprints are dealt out by a vantage-point tree. A node splits them
-by Hamming distance to one fingerprint: the near side takes everything up to
-``radius + max_bits``, the far side everything beyond ``radius``. By the
-triangle inequality two linked fingerprints always meet on at least one side, so
-all links are found in the leaves. The tree's shape comes from a bounded sample
-and has no effect on the result. A leaf's task goes on splitting in the same
-way before it compares what is left, and returns one link per fingerprint
-rather than all pairs.
+Distinct fingerprints are dealt into buckets by blocks of their bits: with one
+block more than bits may differ, two linked fingerprints agree in a whole block
+and meet in its bucket. A bucket with too many fingerprints is dealt again by
+blocks of the bits that are left, so the work for a fingerprint hardly grows
+with the corpus.
+
+In a bucket, a vantage-point tree splits fingerprints by Hamming distance to one
+of them: the near side takes everything up to ``radius + max_bits``, the far side
+everything beyond ``radius``. By the triangle inequality two linked fingerprints
+always meet on at least one side, so the leaves hold all links. A task returns
+one link per fingerprint rather than all pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import islice, repeat
 
 import numpy as np
@@ -32,9 +34,12 @@ from shopstream.llm.shared import written
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 SEED = 42
-#: Fingerprints that shape the tree, and the number meant for a leaf.
-SAMPLE = 20_000
-LEAF = 8_000
+#: Fingerprints that a bucket may hold before it is dealt again, and that a task gets.
+BUCKET = 50_000
+#: How often buckets are dealt again; what is then too large is shared by several tasks.
+DEALS = 3
+#: Fingerprints in a leaf of a vantage-point tree.
+LEAF = 256
 
 
 def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -62,24 +67,6 @@ def _split(points: np.ndarray, max_bits: int) -> tuple[np.uint64, int] | None:
     return found
 
 
-def _tree(points: np.ndarray, depth: int, max_bits: int) -> tuple | None:
-    """Nested (vantage, radius, near, far)."""
-    if depth == 0 or len(points) < 32 or not (split := _split(points, max_bits)):
-        return None
-    far = np.bitwise_count(points ^ split[0])
-    return *split, _tree(points[far <= split[1] + max_bits], depth - 1, max_bits), _tree(points[far > split[1]], depth - 1, max_bits)
-
-
-def _leaves(tree: tuple | None, points: np.ndarray, max_bits: int, name: int = 1) -> Iterator[tuple[int, np.ndarray]]:
-    if tree is None:
-        yield name, points
-        return
-    vantage, radius, near, far = tree
-    distance = np.bitwise_count(points ^ vantage)
-    yield from _leaves(near, points[distance <= radius + max_bits], max_bits, 2 * name)
-    yield from _leaves(far, points[distance > radius], max_bits, 2 * name + 1)
-
-
 class _Groups:
     """Merges numbered items."""
 
@@ -104,7 +91,7 @@ def link_all(points: np.ndarray, max_bits: int) -> np.ndarray:
     while open_:
         own = open_.pop()
         values = points[own]
-        if len(own) > 1024 and (split := _split(values, max_bits)):
+        if len(own) > LEAF and (split := _split(values, max_bits)):
             distance = np.bitwise_count(values ^ split[0])
             open_ += [own[distance <= split[1] + max_bits], own[distance > split[1]]]
             continue
@@ -114,30 +101,81 @@ def link_all(points: np.ndarray, max_bits: int) -> np.ndarray:
     return groups.root
 
 
+def link_buckets(buckets: np.ndarray, points: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct points, and for each the number of the first point of its group.
+
+    Only points of one bucket are compared. Small buckets are compared together,
+    each point with the next one, the second next, and so on.
+    """
+    order = np.argsort(buckets, kind="stable")
+    distinct, number = np.unique(points[order], return_inverse=True)
+    groups = _Groups(len(distinct))
+    starts = np.flatnonzero(np.diff(buckets[order], prepend=buckets[order[0]] - 1)) if len(order) else order
+    sizes = np.diff(starts, append=len(order))
+    for lo, size in zip(starts[sizes > LEAF].tolist(), sizes[sizes > LEAF].tolist(), strict=True):
+        own = np.unique(number[lo : lo + size])
+        groups.join(own, own[link_all(distinct[own], max_bits)])
+    left = np.repeat(np.where(sizes > LEAF, 1, sizes), sizes) - (np.arange(len(order)) - np.repeat(starts, sizes))
+    own, step = np.flatnonzero(left > 1), 1
+    while len(own):
+        a, b = number[own], number[own + step]
+        near = np.bitwise_count(distinct[a] ^ distinct[b]) <= max_bits
+        groups.join(a[near], b[near])
+        step += 1
+        own = own[left[own] > step]
+    return distinct, groups.root
+
+
+def _blocks(taken: int, count: int) -> list[int]:
+    """Masks of the bits in ``taken`` and one of ``count`` blocks of the others."""
+    free = [1 << k for k in range(64) if not taken >> k & 1]
+    return [taken | sum(free[k * len(free) // count : (k + 1) * len(free) // count]) for k in range(count)]
+
+
+def _signed(mask: int) -> int:
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
+def deal(points: DataFrame, max_bits: int) -> DataFrame:
+    """Buckets of the distinct longs in ``points.fp``: fp, mask, value (the bits that the bucket shares) and parts.
+
+    ``parts`` is null but for buckets that are too large after all deals.
+    """
+    masks = _blocks(0, max_bits + 1)
+    lists = lambda own: F.array(*(F.lit(_signed(m)).cast("long") for m in own))
+    value = F.col("fp").bitwiseAND(F.col("mask")).alias("value")
+    dealt = points.select("fp", F.explode(lists(masks)).alias("mask")).select("fp", "mask", value)
+    for again in range(DEALS + 1):
+        large = written(dealt.groupBy("mask", "value").agg(F.count("*").alias("rows")).where(F.col("rows") > BUCKET))
+        if large.isEmpty():
+            return dealt.withColumn("parts", F.lit(None).cast("long"))
+        sized = dealt.join(large, ["mask", "value"], "left")
+        if again == DEALS or len(masks) > 100:
+            break
+        finer = F.create_map(*(x for m in masks for x in (F.lit(_signed(m)).cast("long"), lists(_blocks(m, max_bits + 1)))))
+        masks = [n for m in masks for n in _blocks(m, max_bits + 1)]
+        next_ = F.when(F.col("rows").isNull(), F.array("mask")).otherwise(finer[F.col("mask")])
+        dealt = written(sized.select("fp", F.explode(next_).alias("mask")).select("fp", "mask", value))
+    return sized.select("fp", "mask", "value", F.ceil(2 * F.col("rows") / BUCKET).alias("parts"))
+
+
 def fingerprint_links(points: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links (``a``, ``b``) that join all groups of the distinct longs in ``points.fp``."""
-    count = points.count()
-    sample = points.orderBy(F.xxhash64("fp")).limit(SAMPLE).toPandas()["fp"].to_numpy(np.int64).view(np.uint64)
-    tree = _tree(sample, min(20, int(np.ceil(np.log2(max(1, count / LEAF))))), max_bits)
-
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for leaf, own in _leaves(tree, batch["fp"].to_numpy(np.int64).view(np.uint64), max_bits):
-                if len(own):
-                    yield pd.DataFrame({"leaf": leaf, "fp": own.view(np.int64)})
 
     def link(batch: pd.DataFrame) -> pd.DataFrame:
-        own = batch["fp"].to_numpy(np.int64)
-        root = link_all(own.view(np.uint64), max_bits)
-        linked = root != np.arange(len(own))
-        return pd.DataFrame({"a": own[linked], "b": own[root[linked]]})
+        distinct, root = link_buckets(batch["bucket"].to_numpy(np.int64), batch["fp"].to_numpy(np.int64).view(np.uint64), max_bits)
+        linked = root != np.arange(len(root))
+        return pd.DataFrame({"a": distinct[linked].view(np.int64), "b": distinct[root[linked]].view(np.int64)})
 
-    dealt = points.select("fp").mapInPandas(deal, "leaf long, fp long")
-    # A leaf too dense to split is shared by several tasks, one for each two parts of it.
-    parts = dealt.groupBy("leaf").agg(F.ceil(F.count("*") / (8 * LEAF)).alias("parts"))
-    own, other = F.pmod(F.xxhash64("fp", F.lit(1)), "parts"), F.col("other")
-    shared = dealt.join(parts, "leaf").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    return shared.select("leaf", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"), "fp").groupBy("leaf", "low", "high").applyInPandas(link, "a long, b long")
+    tasks = max(1, points.count() * (max_bits + 1) // BUCKET)
+    dealt = deal(points, max_bits)
+    # A bucket in several parts has a task for each two of them.
+    own = F.pmod(F.xxhash64("fp", F.lit(1)), "parts")
+    others = F.when(F.col("parts").isNull(), F.array(F.lit(None).cast("long"))).otherwise(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    shared = dealt.select("*", F.explode(others).alias("other"))
+    bucket = F.xxhash64("mask", "value", F.least(own, "other"), F.greatest(own, "other"))
+    task = F.when(F.col("parts").isNull(), F.pmod("bucket", F.lit(tasks))).otherwise(F.col("bucket"))
+    return shared.withColumn("bucket", bucket).select("fp", "bucket", task.alias("task")).groupBy("task").applyInPandas(link, "a long, b long")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -155,7 +193,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
         return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))
 
     rows = written(documents.select("doc_id", *doc_key(F.col("doc_id"), text), fingerprints(text).alias("fp")))
-    classes = rows.groupBy("fp").agg(F.min("doc_id").alias("first"))
+    classes = written(rows.groupBy("fp").agg(F.min("doc_id").alias("first")))
     links = components.roots(fingerprint_links(classes.select("fp"), max_bits))
     classes = classes.join(links, classes["fp"] == links["node"], "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
     smallest = classes.groupBy("root").agg(F.min("first").alias("component_id"))
