@@ -158,8 +158,11 @@ def _pieces(unit: Unit, schema: str) -> Callable:
     return rows
 
 
-def _found(unit: Unit, find: Finder) -> Callable:
-    """Runs the finder over blocks of whole groups of a sorted partition."""
+def _found(unit: Unit, find: Finder, within_document: bool) -> Callable:
+    """Runs the finder over blocks of whole groups of a sorted partition.
+
+    Unless places in one document count, rows with one id are one document to the finder.
+    """
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept: list[pd.DataFrame] = []
@@ -184,7 +187,7 @@ def _found(unit: Unit, find: Finder) -> Callable:
         for block in blocks(batches):
             if not len(block):
                 continue
-            number = block.groupby(list(KEY), sort=True).ngroup().to_numpy()
+            number = block.groupby(list(KEY) if within_document else "doc", sort=True).ngroup().to_numpy()
             start, n = block["start"].to_numpy(np.int64), block["n"].to_numpy(np.int64)
             text = block["piece"].tolist()
             later = find(Block(text, number, start, n))
@@ -234,7 +237,7 @@ def repeated_spans(texts: DataFrame, unit: Unit, find: Finder, within_document:
     found = written(
         pieces.repartition("anchor", "salt")
         .sortWithinPartitions("anchor", "salt")
-        .mapInPandas(_found(unit, find), "doc long, copy int, start long, stop long, d1 long, d2 long")
+        .mapInPandas(_found(unit, find, within_document), "doc long, copy int, start long, stop long, d1 long, d2 long")
     )
     sure = found.where("d1 is null").select(*KEY, "start", "stop")
     open_ = found.where("d1 is not null")

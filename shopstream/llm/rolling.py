@@ -59,6 +59,14 @@ def window_hashes(codes: np.ndarray, length: int) -> np.ndarray:
     return mix((sums[length:] - sums[:-length]) * down[: n - length + 1])
 
 
+def range_hashes(codes: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """The hash of each run of codes from ``start`` to ``stop``."""
+    up, down = _upto(len(codes) + 1)
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * up[:-1], out=sums[1:])
+    return mix((sums[stop] - sums[start]) * down[start])
+
+
 def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of each run of bytes other than ASCII white space."""
     inside = np.zeros(len(data) + 2, np.int8)

@@ -115,3 +115,33 @@ def test_removed_runs_are_counted(spark):
     got = {r.doc_id: (bytes(r.cut.kept).decode(), r.cut.n_removed, r.cut.n_spans) for r in got.collect()}
     # The spaces after the first passage and before the second are repeats too.
     assert got == {1: (rows[0][1], 0, 0), 2: ("é new", 258, 2), 3: ("start! end", 258, 2)}
+
+
+@pytest.mark.parametrize("size", [16, 17, 50])
+def test_blocks_with_many_surroundings(spark, size):
+    """One phrase stands in many texts, and later texts repeat more or less of what is around it."""
+    rng = random.Random(size)
+    phrase = [f"p{k}" for k in range(size - 3)]
+    around = [[f"{side}{rng.randint(0, 2)}" for _ in range(6)] for side in "ab" for _ in range(12)]
+    rows = []
+    for i in range(150):
+        text = [f"x{i}_{k}" for k in range(rng.randint(0, 40))] + rng.choice(around[:12])[rng.randint(0, 5) :] + phrase + rng.choice(around[12:])
+        rows.append((i, " ".join(text + [f"y{i}"])))
+    got = {r.doc_id: r.cut.kept for r in substring_dedup.remove_repeated_words(spark.createDataFrame(rows, "doc_id long, text string"), size).collect()}
+    assert [got[i] for i, _ in rows] == brute_words(rows, size)
+
+
+def test_rows_with_one_id_do_not_cut_each_other(spark):
+    passage = " ".join(hashlib.md5(str(i).encode()).hexdigest()[:5] for i in range(60))
+    rows = [(3, f"{passage} one"), (3, f"{passage} two"), (4, f"{passage} three")]
+    got = substring_dedup.remove_repeated_words(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.cut.kept for r in got) == [f"{passage} one", f"{passage} two", "three"]
+
+
+def test_nothing_is_found_without_reference_blocks(monkeypatch):
+    words = [f"w{k}" for k in range(60)]
+    block = Block([" ".join(words).encode()] * 2, np.array([0, 1]), np.zeros(2, np.int64), np.array([11, 11]))
+    find = substring_dedup._finder(50)
+    assert find(block).tolist() == [False] * 11 + [True] * 11
+    monkeypatch.setattr(substring_dedup._Index, "find", lambda self, hashes: (np.empty(0, np.int64),) * 3)
+    assert not find(block).any()
