@@ -72,6 +72,12 @@ modification, are permitted provided that the following conditions are met:
 2. Redistributions in binary form must reproduce the above copyright notice,
    this list of conditions and the following disclaimer in the documentation
    and/or other materials provided with the distribution."""
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
 ENDORSE = """
 
 3. Neither the name of the copyright holder nor the names of its
@@ -97,6 +103,22 @@ def test_standard_notices(spark):
         ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
         ("Licensed under CC BY-NC 4.0", ["CC-BY-NC-4.0"]),
         ("Licensed under CC BY-ND 4.0", ["CC-BY-ND-4.0"]),
+        (BSD + "\n\n" + BSD + ENDORSE, ["BSD-2-Clause", "BSD-3-Clause"]),
+        (BSD + ENDORSE + "\n\n" + BSD + ENDORSE, ["BSD-3-Clause"]),
+        (GPL.replace("General", "Lesser General"), ["LGPL-3.0-or-later"]),
+        (GPL.replace("General", "Lesser General").replace("version 3", "version 2.1"), ["LGPL-2.1-or-later"]),
+        (GPL.replace("General", "Affero General"), ["AGPL-3.0-or-later"]),
+        ("Released under the AGPL v3.", ["AGPL-3.0"]),
+        ("This library is licensed under the GNU Lesser General Public License, version 2.1 or later.", ["LGPL-2.1"]),
+        (MPL, ["MPL-2.0"]),
+        (ISC, ["ISC"]),
+        (ISC[: ISC.index(", provided")] + ".", ["0BSD"]),
+        ("This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy it.", ["Unlicense"]),
+        ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.", ["CC0-1.0"]),
+        ("Released under CC0 1.0 Universal.", ["CC0-1.0"]),
+        ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"]),
+        ("// SPDX-License-Identifier: GPL-2.0+ WITH Classpath-exception-2.0\n#include <x>", ["GPL-2.0-or-later"]),
+        ("/* SPDX-License-Identifier: (MIT OR Apache-2.0) AND Zlib */ int x;", ["Apache-2.0", "MIT", "Zlib"]),
         ("This is not licensed under the MIT License.", []),
         ("They asked whether it was released under the MIT License.", []),
     ]
@@ -237,6 +259,13 @@ def test_pipeline_stages(spark):
     assert left.columns == docs.columns == repeats(spark, left, "").columns
 
 
+def test_cuts_keep_replacement_characters_of_the_source(spark):
+    """The cut ends within the last letter; what is left of it goes, other marks stay."""
+    passage = prose(600, 60)
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate((passage + "é", "\ufffd a " + passage + "ĩ b \ufffd", passage + "è c \ufffd"))], DOCS)
+    assert {r.doc_id: r.text for r in corpus_pipeline.without_repeats(spark, docs, "").collect()} == {0: passage + "é", 1: "\ufffd a ĩ b \ufffd", 2: " c \ufffd"}
+
+
 def test_documents_without_any_language_stay(spark):
     docs = spark.createDataFrame([(0, prose(1, 20), None, "s", 1), (1, None, None, "s", 0), (2, "12 !", None, "s", 4)], DOCS)
     assert [(r.doc_id, r.lang) for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [(0, None)]
