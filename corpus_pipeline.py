@@ -17,6 +17,8 @@ from shopstream.llm.repeats import doc_key
 from shopstream.llm.shared import table, written
 
 TOKENIZER = "word_bpe_49k.json"
+#: Stands for a text's own replacement characters while broken ones are removed; no text has these two code points.
+_OWN = "\ufdd0\ufdd1"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,11 +43,14 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the byte strings that stand earlier in the corpus.
 
-    A character that a cut runs through goes whole. Documents of which only
+    A character that a cut runs through goes whole; replacement characters that
+    were in the text stay. Documents of which only
     white space is left go too.
     """
     cut = F.col("cut")
-    left = F.regexp_replace(F.make_valid_utf8(cut["kept"].cast("string")), "�", "")
+    broken, own = F.lit("\ufffd"), F.lit(_OWN)
+    valid = F.make_valid_utf8(F.replace(cut["kept"].cast("string"), broken, own))
+    left = F.replace(F.replace(valid, broken, F.lit("")), own, broken)
     text = F.when(cut["n_removed"] == 0, F.col("text")).otherwise(left)
     rows = suffix_dedup.remove_repeated_bytes(docs).withColumn("text", text).drop("cut")
     return rows.where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
