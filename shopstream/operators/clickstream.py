@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from shopstream.functions.channels import channel_group, normalized
 from shopstream.functions.pages import clean_page
 from shopstream.functions.time import micros
-from shopstream.operators.sequences import id_chunk, next_later, ranked
+from shopstream.operators.joins import broadcast_if_small
+from shopstream.operators.sequences import id_chunk, next_later, ranked, spells
 from shopstream.operators.sessions import PAGEVIEW_COLUMNS, PVID, SID, URL, order_totals
 
 CONFIRMATION_PAGE = "/thank-you"
+CART_PAGE, SHIPPING_PAGE = "/cart", "/shipping"
+BILLING_PAGES = ("/billing", "/billing-2")
+#: A visitor who is silent for longer has left.
+VISIT_PAUSE_MINUTES = 30
 
 
 def clickstream(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -74,3 +79,50 @@ def order_tracking_audit(pageviews: DataFrame, orders: DataFrame, sessions: Data
         F.coalesce("confirmation_views", F.lit(0)).cast("long").alias("confirmation_views"),
         F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
         F.coalesce("repeated_revenue_usd", F.lit(0)).cast("decimal(20,2)").alias("repeated_revenue_usd"))
+
+
+def rebuilt_visits(pageviews: DataFrame, sessions: DataFrame, pause_minutes: int = VISIT_PAUSE_MINUTES) -> DataFrame:
+    """Visits as visitors made them: a user's views without a pause of more than ``pause_minutes``.
+
+    Sessions that were left open for days fall apart, and those that were split in two
+    come together. Views without a time or with an unknown session are left out.
+    Columns: ``user_id, visit_number, started_at, ended_at, entry_page, exit_page,
+    views, sessions``.
+    """
+    views = pageviews.where(F.col("created_at").isNotNull()).select(*PAGEVIEW_COLUMNS).join(sessions.select(SID, "user_id"), SID)
+    numbered = spells(views, "user_id", "created_at", PVID, pause_minutes, "visit_number")
+    place = F.struct("created_at", PVID)
+    # Sessions first, as a visit can have any number of them.
+    by_session = numbered.groupBy("user_id", "visit_number", SID).agg(
+        F.min(place).alias("first"), F.min_by(URL, place).alias("entry"), F.max(place).alias("last"), F.max_by(URL, place).alias("exit"),
+        F.count("*").alias("views"))
+    return by_session.groupBy("user_id", "visit_number").agg(
+        F.min("first.created_at").alias("started_at"), F.max("last.created_at").alias("ended_at"),
+        F.min_by("entry", "first").alias("entry_page"), F.max_by("exit", "last").alias("exit_page"),
+        F.sum("views").alias("views"), F.count("*").alias("sessions"))
+
+
+def abandoned_carts(pageviews: DataFrame, sessions: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Visitors who left a cart and have not ordered since, with the step and product they left.
+
+    One row per user with a timed view of the cart and no order at or after the latest
+    one. ``furthest_step`` (``cart``, ``shipping`` or ``billing``) and ``product_id``,
+    the product whose page was viewed last, are those of that view's session. Repeated
+    rows of any table change nothing. Columns: ``user_id, carted_at,
+    website_session_id, furthest_step, product_id``.
+    """
+    page = F.col("page")
+    shown = products.groupBy(clean_page("page_url").alias("page")).agg(F.min("product_id").alias("product_id"))
+    views = pageviews.select(SID, PVID, "created_at", clean_page(URL).alias("page")).join(broadcast_if_small(shown), "page", "left")
+    steps = views.where(page.isin(CART_PAGE, SHIPPING_PAGE, *BILLING_PAGES) | F.col("product_id").isNotNull()).groupBy(SID).agg(
+        F.max(F.when((page == CART_PAGE) & F.col("created_at").isNotNull(), F.struct("created_at", PVID))).alias("carted"),
+        F.when(F.bool_or(page.isin(*BILLING_PAGES)), "billing").when(F.bool_or(page == SHIPPING_PAGE), "shipping").otherwise("cart").alias("furthest_step"),
+        F.max(F.when(F.col("product_id").isNotNull(), F.struct(PVID, "product_id")))["product_id"].alias("product_id"))
+    carts = steps.where(F.col("carted").isNotNull()).join(sessions.select(SID, "user_id"), SID)
+    latest = carts.groupBy("user_id").agg(F.max(F.struct("carted", SID, "furthest_step", "product_id")).alias("left"))
+    ordered = orders.groupBy("user_id").agg(F.max("created_at").alias("ordered_at"))
+    return (
+        latest.join(ordered, "user_id", "left")
+        .where(F.col("ordered_at").isNull() | (F.col("ordered_at") < F.col("left.carted.created_at")))
+        .select("user_id", F.col("left.carted.created_at").alias("carted_at"), f"left.{SID}", "left.furthest_step", "left.product_id")
+    )

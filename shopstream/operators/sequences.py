@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shopstream.functions.time import micros
+
 
 def id_chunk(order: str) -> Column:
     """Chunks for whole-number orders: a key has at most 2^20 different ones in each."""
@@ -84,3 +86,25 @@ def next_later(df: DataFrame, key: str, time: str, chunk: Column, name: str) ->
         key, "_chunk", after.alias("_after"))
     return rows.join(chunks.where(F.col("_after").isNotNull()), [key, "_chunk"], "left").select(
         *df.columns, F.coalesce(name, "_after").alias(name))
+
+
+def spells(df: DataFrame, key: str, time: str, order: str, minutes: int, name: str) -> DataFrame:
+    """``df`` without copies, with the number of each row's spell in ``name``.
+
+    A key's spells count up from 1 in time; a new one starts after more than
+    ``minutes`` without a row. Rows of one time are told apart by ``order``, and every
+    row has a time. A chunk is twice as long as the pause, so it holds parts of two
+    spells at most, and even a key that is never silent carries over one row per chunk.
+    """
+    pause = minutes * 60_000_000
+    within = Window.partitionBy(key, "_chunk").orderBy("_at", order)
+    rows = df.withColumn("_at", micros(time)).withColumn("_chunk", F.floor(F.col("_at") / (2 * pause)))
+    rows = rows.withColumns({"_prev": F.lag("_at").over(within), "_copy": F.coalesce(F.lag(order).over(within) == F.col(order), F.lit(False))})
+    rows = rows.withColumn("_part", F.count_if(F.col("_at") - F.col("_prev") > pause).over(within))
+
+    by_chunk = Window.partitionBy(key).orderBy("_chunk")
+    chunks = rows.groupBy(key, "_chunk").agg(F.min("_at").alias("_first"), F.max("_at").alias("_last"), F.max("_part").alias("_more"))
+    joined = F.coalesce(F.col("_first") - F.lag("_last").over(by_chunk) <= pause, F.lit(False))
+    chunks = chunks.withColumn("_new", F.when(joined, 0).otherwise(1)).select(
+        key, "_chunk", (F.sum(F.col("_new") + F.col("_more")).over(by_chunk) - F.col("_more")).alias("_number"))
+    return rows.where(~F.col("_copy")).join(chunks, [key, "_chunk"]).select(*df.columns, (F.col("_number") + F.col("_part")).alias(name))

@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 
 from shopstream.functions.channels import channel_group, normalized
 from shopstream.functions.rates import money_ratio
-from shopstream.functions.time import month_start
+from shopstream.functions.time import micros, month_start
 from shopstream.operators.sessions import SID, with_orders
 
 #: Earlier days that a day is compared with: the same weekday of eight weeks.
@@ -133,3 +133,31 @@ def visitor_cohort_value(sessions: DataFrame, orders: DataFrame, refunds: DataFr
         *key, "month_number", "visitors", F.coalesce("active_visitors", F.lit(0)).cast("long").alias("active_visitors"),
         F.coalesce("orders", F.lit(0)).cast("long").alias("orders"), F.coalesce("net", zero).cast("decimal(20,2)").alias("net_revenue_usd"),
         money_ratio(so_far, "visitors").alias("value_per_visitor"))
+
+
+def first_order_delay(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """How many days after their first visit visitors place a first order, per channel of that visit.
+
+    Visitors who have not ordered yet are followed to the latest time in the tables, so
+    recent ones count as far as they can be seen: ``ordered_share`` is the estimated
+    share that has ordered by the end of the day (Kaplan-Meier). Those who ordered
+    before their first visit are left out. Every day from 0 to the channel's longest
+    delay has a row. Columns: ``channel, day_number, at_risk, first_orders,
+    ordered_share``.
+    """
+    started = sessions.where(F.col("created_at").isNotNull()).select(SID, "user_id", "created_at", channel_group().alias("channel"))
+    visitors = started.groupBy("user_id").agg(F.min(F.struct("created_at", SID, "channel")).alias("first"))
+    bought = orders.groupBy("user_id").agg(F.min("created_at").alias("ordered_at"))
+    latest = started.select("created_at").unionByName(orders.select("created_at")).agg(F.max("created_at")).scalar()
+    followed = visitors.join(bought, "user_id", "left").where(F.col("ordered_at").isNull() | (F.col("ordered_at") >= F.col("first.created_at")))
+    days = F.floor((micros(F.coalesce("ordered_at", latest)) - micros("first.created_at")) / 86_400_000_000).cast("int")
+    counts = followed.groupBy("first.channel", days.alias("day_number")).agg(F.count("*").alias("visitors"), F.count("ordered_at").alias("first_orders"))
+
+    # From here on there is one row per channel and day.
+    calendar = counts.groupBy("channel").agg(F.max("day_number").alias("most")).select("channel", F.explode(F.sequence(F.lit(0), "most")).alias("day_number"))
+    key = ["channel", "day_number"]
+    rows = calendar.join(counts, key, "left").select(*key, *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("visitors", "first_orders")])
+    series = Window.partitionBy("channel")
+    rows = rows.withColumn("at_risk", F.sum("visitors").over(series.orderBy(F.desc("day_number"))))
+    not_yet = F.product(1 - F.col("first_orders") / F.col("at_risk")).over(series.orderBy("day_number"))
+    return rows.select(*key, "at_risk", "first_orders", (1 - not_yet).alias("ordered_share"))

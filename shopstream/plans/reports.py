@@ -503,3 +503,15 @@ def visitor_cohort_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns, orders and revenue of visitors by month since their first visit."""
     t = Tables(spark, data_dir)
     return trends.visitor_cohort_value(t.sessions, t.orders, t.refunds)
+
+
+def rebuilt_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits by inactivity, whatever session their views were filed under."""
+    t = Tables(spark, data_dir)
+    return clickstream.rebuilt_visits(t.pageviews, t.sessions)
+
+
+def first_order_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of visitors who have ordered, by days since their first visit."""
+    t = Tables(spark, data_dir)
+    return trends.first_order_delay(t.sessions, t.orders)

@@ -1,4 +1,4 @@
-"""Continuously updated monitors of traffic, bounces, conversion and the billing test.
+"""Continuously updated monitors of traffic, bounces, conversion, abandoned carts and the billing test.
 
 * The traffic monitor is a streaming aggregation: hourly session counts per
   channel are kept in the query's state (one row per hour and channel, so
@@ -7,7 +7,7 @@
 * The pageview feed is cleaned by comparing each micro-batch with what has been
   kept of the same months. There is no watermark: a view may come years late, and
   so may its copies.
-* Bounce, conversion and billing-test monitors land their feeds (cleaned
+* Bounce, conversion, cart and billing-test monitors land their feeds (cleaned
   pageviews, sessions, orders) into checkpointed append-only sinks and read
   the report over everything landed so far. Orders may land before or
   after their session, and views before the billing variant's launch view,
@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.channels import channel_group
 from shopstream.functions.time import hour_start
-from shopstream.operators import experiments
+from shopstream.operators import clickstream, experiments
 from shopstream.operators.sessions import SID, view_stats, with_orders
 from shopstream.plans import params as P
 from shopstream.plans.storage import job_dir, publish, published
 from shopstream.sources.schemas import schema_of
+from shopstream.sources.tables import read_table
 from shopstream.streaming.arrivals import arrived_views
 from shopstream.streaming.feeds import land, read_feed, run_available
 
@@ -123,7 +124,22 @@ def streaming_billing_test_monitor(spark: SparkSession, data_dir: str, out_dir:
                                          P.BILLING_VARIANT, P.BILLING_TEST_PERIOD)
 
 
+def streaming_abandoned_carts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Visitors who left a cart and have not ordered since, over everything that has arrived.
+
+    An order takes its buyer off the list, also if it arrives before the cart view.
+    Columns: ``user_id, carted_at, website_session_id, furthest_step, product_id``.
+    """
+    base = _dirs(spark, "abandoned_carts", data_dir, out_dir)
+    views = arrived_views(spark, data_dir, base, max_files_per_trigger)
+    sessions = _land_table(spark, data_dir, "website_sessions", base, max_files_per_trigger)
+    orders = _land_table(spark, data_dir, "web_orders", base, max_files_per_trigger)
+    return clickstream.abandoned_carts(views, sessions, orders, read_table(spark, data_dir, "products"))
+
+
 __all__ = [
+    "streaming_abandoned_carts",
     "streaming_billing_test_monitor",
     "streaming_bounce_monitor",
     "streaming_conversion_monitor",

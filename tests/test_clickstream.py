@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -146,9 +147,70 @@ def test_cohort_orders_are_all_orders_of_visitors(spark):
     assert reports.visitor_cohort_value(spark, path).agg(F.sum("orders")).first()[0] == want
 
 
+def seen(spark, *rows):
+    """Views given as id, time, session and URL."""
+    return spark.createDataFrame(list(rows), schema_of("website_pageviews"))
+
+
+def test_rebuilt_visits(spark):
+    """Sessions 1 and 2 are one visit, session 1 goes on days later, and a pause of 30 minutes is none."""
+    at = lambda minutes, micros=0: DAY + dt.timedelta(minutes=minutes, microseconds=micros)
+    s = visits(spark, (1, 7, DAY, None), (2, 7, DAY, None), (3, 8, DAY, None))
+    views = [(1, at(50), 1, "/home"), (2, at(80), 2, "/cart"), (3, at(80), 1, "/billing"), (4, at(110, 1), 2, "/Home"), (5, at(9000), 1, "/cart"),
+             (6, at(0), 3, "/b"), (7, at(0), 3, "/a"), (8, None, 3, "/home"), (9, at(1), 4, "/home")]
+    got = clickstream.rebuilt_visits(seen(spark, *views, views[1], views[4], views[5]), s)
+    assert sorted(map(tuple, got.collect())) == [
+        (7, 1, at(50), at(80), "/home", "/billing", 3, 2), (7, 2, at(110, 1), at(110, 1), "/Home", "/Home", 1, 1),
+        (7, 3, at(9000), at(9000), "/cart", "/cart", 1, 1), (8, 1, at(0), at(0), "/b", "/a", 2, 1)]
+
+
+def test_visits_of_a_crawler(spark):
+    """A made-up crawler that is never silent for weeks, then pauses now and then, against a plain walk over its views."""
+    rng, minute, times = random.Random(5), 0, []
+    for k in range(6000):
+        minute += rng.choice((1, 5, 29, 30)) if k < 3000 else rng.choice((2, 30, 31, 59, 61, 200))
+        times.append(DAY + dt.timedelta(minutes=minute))
+    want = []
+    for k, time in enumerate(times):
+        if k == 0 or time - times[k - 1] > dt.timedelta(minutes=30):
+            want.append([time, time, 0])
+        want[-1][1:] = time, want[-1][2] + 1
+    s = visits(spark, *[(i, 1, DAY, None) for i in range(40)])
+    got = clickstream.rebuilt_visits(seen(spark, *[(k, time, k % 40, "/home") for k, time in enumerate(times)]).repartition(7), s)
+    assert [[r.started_at, r.ended_at, r.views] for r in got.orderBy("visit_number").collect()] == want
+    assert got.where(F.col("visit_number") == 1).first().sessions == 40
+
+
+def test_first_order_delay(spark):
+    """Visitor 1 orders after 25 hours, 2 never, 3 at once, 4 ordered before the first visit, 5 came on the last day."""
+    hour = lambda n: DAY + dt.timedelta(hours=n)
+    s = visits(spark, (1, 1, hour(0), None), (2, 1, hour(20), None), (3, 2, hour(0), None), (4, 3, hour(5), None), (5, 4, hour(5), None), (6, 5, hour(72), None),
+               (7, 6, None, None))
+    orders = placed(spark, (1, hour(25), 2, 1, "1.00"), (2, hour(30), 2, 1, "1.00"), (3, hour(5), None, 3, "1.00"), (4, hour(4), None, 4, "1.00"))
+    got = sorted(map(tuple, trends.first_order_delay(s, orders).collect()))
+    assert [r[:4] for r in got] == [("paid_nonbrand", 0, 4, 1), ("paid_nonbrand", 1, 2, 1), ("paid_nonbrand", 2, 1, 0), ("paid_nonbrand", 3, 1, 0)]
+    assert [r[4] for r in got] == [0.25, 0.625, 0.625, 0.625]
+
+
+def test_abandoned_carts(spark):
+    """User 1 left at billing, 2 ordered at the time of the cart view, 3 came back after an order, 4 has an untimed cart view only."""
+    at = lambda minutes: DAY + dt.timedelta(minutes=minutes)
+    s = visits(spark, *[(i, i, DAY, None) for i in (1, 2, 3, 4)], (5, 3, DAY, None))
+    products = spark.createDataFrame([(2, DAY, "Otter", "/otter"), (1, DAY, "Otter", "/Otter/"), (3, DAY, "Newt", "/newt")], schema_of("products"))
+    views = [(1, at(1), 1, "/newt"), (2, at(2), 1, "/otter?x=1"), (3, at(3), 1, "/Cart/"), (4, None, 1, "/billing-2"), (5, at(4), 2, "/cart"),
+             (6, at(1), 3, "/cart"), (7, at(1), 3, "/shipping"), (8, at(9), 5, "/cart"), (9, None, 4, "/cart"), (10, at(1), 6, "/cart")]
+    orders = placed(spark, (1, at(4), None, 2, "1.00"), (2, at(5), 3, 3, "1.00"))
+    want = [(1, at(3), 1, "billing", 1), (3, at(9), 5, "cart", None)]
+    assert sorted(map(tuple, clickstream.abandoned_carts(seen(spark, *views), s, orders, products).collect())) == want
+    twice = [df.unionAll(df) for df in (seen(spark, *views), s, orders, products)]
+    assert sorted(map(tuple, clickstream.abandoned_carts(*twice).collect())) == want
+
+
 def test_nothing_happened(spark):
     s, o = visits(spark), placed(spark)
+    products = spark.createDataFrame([], schema_of("products"))
     pv, r = spark.createDataFrame([], schema_of("website_pageviews")), spark.createDataFrame([], schema_of("order_item_refunds"))
     for df in (clickstream.clickstream(pv, s), clickstream.visit_paths(pv, o), clickstream.order_tracking_audit(pv, o, s), trends.traffic_alerts(s, o),
-               trends.conversion_change_drivers(s, o), trends.visitor_cohort_value(s, o, r)):
+               trends.conversion_change_drivers(s, o), trends.visitor_cohort_value(s, o, r), clickstream.rebuilt_visits(pv, s),
+               clickstream.abandoned_carts(pv, s, o, products), trends.first_order_delay(s, o)):
         assert df.count() == 0

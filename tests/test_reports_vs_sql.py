@@ -28,7 +28,7 @@ def _query(name):
 
 
 # Reports with floating-point results, some rounded to 6 places, compare with a tolerance.
-TOLERANCE = {"ab_test_significance": 1e-9, "conversion_change_drivers": 1.1e-6}
+TOLERANCE = {"ab_test_significance": 1e-9, "first_order_delay": 1e-9, "conversion_change_drivers": 1.1e-6}
 
 
 @pytest.mark.parametrize("name", available())

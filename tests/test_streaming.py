@@ -11,6 +11,7 @@ from pyspark.sql.window import Window
 from shopstream.functions.channels import channel_group
 from shopstream.functions.time import hour_start
 from shopstream.plans import reports
+from shopstream.plans.sql import reference_sql
 from shopstream.sources.tables import read_table
 from shopstream.streaming import arrivals, monitors
 from tests.compare import duck
@@ -123,3 +124,18 @@ def test_conversion_and_billing_monitors(spark, scratch_dir, feeds):
     daily = reports.daily_traffic_by_channel(spark, data_dir(SOURCE))
     assert _rows(conv) == _rows(daily.select("day", "channel", "sessions", "orders"))
     assert _rows(bill) == _rows(reports.billing_page_test(spark, data_dir(SOURCE)))
+
+
+def test_abandoned_carts_across_a_restart(spark, scratch_dir, feeds):
+    """Visitors whose order comes in the second run leave the list."""
+    root, arrive = feeds
+    out = os.path.join(scratch_dir, "out")
+    read_table(spark, data_dir(SOURCE), "products").write.parquet(os.path.join(root, "products.parquet"))
+    arrive(1)
+    before = {r.user_id for r in monitors.streaming_abandoned_carts(spark, root, out, max_files_per_trigger=2).collect()}
+    arrive(2)
+    got = monitors.streaming_abandoned_carts(spark, root, out, max_files_per_trigger=2)
+    want = duck(data_dir(SOURCE)).execute(reference_sql("streaming_abandoned_carts")).fetchall()
+    assert _rows(got.select(*[c for c in got.columns if c != "product_id"])) == sorted(r[:4] for r in want)
+    assert {r.user_id: r.product_id for r in got.collect()} == {r[0]: r[4] for r in want}
+    assert before - {r[0] for r in want}
