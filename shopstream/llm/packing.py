@@ -13,8 +13,9 @@ marks before anything else, so a document's ids are those of its words in a row.
 
 from __future__ import annotations
 
+import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 from unicodedata import normalize
@@ -39,6 +40,17 @@ class Limits:
     loss_tokens: int = 2048
 
 
+class _Remembered(dict):
+    """Holds what ``make`` gave for each key that was asked for."""
+
+    def __init__(self, make: Callable[[bytes], bytes]):
+        self._make = make
+
+    def __missing__(self, key: bytes) -> bytes:
+        made = self[key] = self._make(key)
+        return made
+
+
 class WordIds:
     """Token ids of texts as little-endian unsigned 32-bit numbers.
 
@@ -51,38 +63,36 @@ class WordIds:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
-        self._known: dict[bytes, bytes] = {}
-        self._stems: dict[bytes, bytes] = {}
+        self._known = _Remembered(self._word)
+        self._parts = _Remembered(self._part)
+        # How the model reads each Latin letter. Letters whose small form is one letter don't change their neighbours.
+        latin = [c for c in map(chr, range(0x250)) if c.isalpha() and len(c.lower()) == 1]
+        as_read = lambda c: self._tokenizer.pre_tokenizer.pre_tokenize_str(self._tokenizer.normalizer.normalize_str(c))[0][0]
+        self._letters = {ord(c): as_read(c) for c in latin}
+        self._latin = re.compile(f"[{''.join(latin)}]+").fullmatch
 
     def of(self, text: str) -> bytes:
-        words = text.encode().split()  # ASCII white space
-        known = self._known
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            pass
-        for kept in (known, self._stems):
+        for kept in (self._known, self._parts):
             if len(kept) > _WORDS_KEPT:
                 for key in list(islice(kept, len(kept) // 2)):
                     del kept[key]
-        for word in set(words).difference(known):
-            known[word] = self._word(word)
-        return b"".join(map(known.__getitem__, words))
+        return b"".join(map(self._known.__getitem__, text.encode().split()))  # ASCII white space
 
     def _word(self, word: bytes) -> bytes:
         stem = word.rstrip(_MARKS)
         # As the tokenizer writes them, some letters end in an accent of its own, which stays with the marks.
-        if not (stem.isalpha() or normalize("NFC", stem.decode()).lower().isalpha()):
-            return self._part(word)
-        return self._part(stem.lower()) + self._part(word[len(stem) :])
+        if not (stem.isalpha() or self._latin(text := stem.decode()) or normalize("NFC", text).lower().isalpha()):
+            return self._parts[word]
+        ids = self._parts[stem.lower()]
+        return ids if len(stem) == len(word) else ids + self._parts[word[len(stem) :]]
 
     def _part(self, part: bytes) -> bytes:
-        if (ids := self._stems.get(part)) is None:
-            text = part.decode()
-            # Lower-case ASCII letters reach the model as they are.
-            found = [t.id for t in self._model.tokenize(text)] if part.isalpha() and part.islower() else self._tokenizer.encode(text, add_special_tokens=False).ids
-            ids = self._stems[part] = pack_ids(found)
-        return ids
+        text = part.decode()
+        if part.isalpha():
+            return pack_ids([t.id for t in self._model.tokenize(text)])
+        if self._latin(text):
+            return pack_ids([t.id for t in self._model.tokenize(text.translate(self._letters))])
+        return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def pack_ids(ids: list[int]) -> bytes:

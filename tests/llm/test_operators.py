@@ -198,6 +198,16 @@ def test_letters_before_marks_keep_their_ids():
     assert not wrong
 
 
+def test_latin_letters_and_their_neighbours_keep_their_ids():
+    """Made-up words of Latin letters, capitals, accents of their own and marks."""
+    from tokenizers import Tokenizer
+
+    tokenizer, words, rng = Tokenizer.from_file(TOKENIZER), packing.WordIds(TOKENIZER), random.Random(4)
+    signs = [chr(c) for c in range(0x21, 0x250)] + list("ΣσςẞŒ½\u0301\u0307\u0085 .,;|")
+    texts = ["".join(rng.choices(signs, k=rng.randint(1, 6))) for _ in range(30_000)]
+    assert not [t for t, e in zip(texts, tokenizer.encode_batch(texts, add_special_tokens=False), strict=True) if words.of(t) != packing.pack_ids(e.ids)]
+
+
 def test_numbers_are_no_letters():
     assert [language_id.has_letter(t) for t in ("½", "12 ²", "①", "_", "a½", "¼ é")] == [False] * 4 + [True] * 2
 
