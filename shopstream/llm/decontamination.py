@@ -204,7 +204,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, share: float = SHARE,
     """
     from shopstream.llm.repeats import doc_key
 
-    schema = "doc_id long, doc long, copy int, item_id long, score double, question_overlap double, answer_overlap double"
+    schema = "doc_id long, doc long, copy long, item_id long, score double, question_overlap double, answer_overlap double"
     texts = documents.where("text is not null").select("doc_id", *doc_key(F.col("doc_id"), F.col("text")), "text")
     spark, found = documents.sparkSession, None
     for items in _shards(benchmark, shard):

@@ -15,7 +15,7 @@ They share the steps here:
    a 128-bit digest, so that a passage found in a third of all documents never
    has to fit into one task.
 
-A document is known by its id and a hash of its text. Null ids come first; rows
+A document is known by its id and a hash of its text (64 bits where the id is null). Null ids come first; rows
 that repeat id and text count as one document and get the same result.
 """
 
@@ -35,6 +35,9 @@ from shopstream.llm.shared import written
 #: Bytes of text that a finder gets at once, and at which an anchor's group is split.
 BLOCK_BYTES = 512 * 1024
 KEY = ("doc", "copy")
+#: How many of the most frequent anchors have their runs dealt over several tasks; any other anchor has less than a thousandth of all runs.
+_FREQUENT = 1000
+_SHARES = 64
 
 
 @dataclass(frozen=True)
@@ -72,7 +75,9 @@ Finder = Callable[[Block], np.ndarray]
 
 
 def doc_key(doc_id: Column, text: Column) -> list[Column]:
-    return [F.coalesce(doc_id.cast("long"), F.lit(-(1 << 63))).alias("doc"), F.hash(text).alias("copy")]
+    """Two columns, doc and copy. Documents without an id are told apart by their text alone, so they get the longer hash."""
+    copy = F.when(doc_id.isNull(), F.xxhash64(text)).otherwise(F.hash(text).cast("long"))
+    return [F.coalesce(doc_id.cast("long"), F.lit(-(1 << 63))).alias("doc"), copy.alias("copy")]
 
 
 def _codes(text: str | bytes, unit: Unit) -> np.ndarray:
@@ -117,7 +122,7 @@ def anchors(texts: DataFrame, unit: Unit) -> DataFrame:
             held, size = [], 0
             for doc, copy, text in zip(batch["doc"], batch["copy"], batch["text"], strict=True):
                 for anchor, start, n in _anchor_runs(_codes(text, unit), unit):
-                    held.append((anchor, np.full(len(n), doc), np.full(len(n), copy, np.int32), start, n))
+                    held.append((anchor, np.full(len(n), doc), np.full(len(n), copy), start, n))
                     size += len(n)
                     if size > 200_000:
                         yield _frame(held)
@@ -129,7 +134,7 @@ def anchors(texts: DataFrame, unit: Unit) -> DataFrame:
         anchor, doc, copy, start, n = (np.concatenate(x) for x in zip(*held, strict=True))
         return pd.DataFrame({"anchor": anchor, "doc": doc, "copy": copy, "start": start.astype(np.int32), "n": n.astype(np.int16)})
 
-    return texts.mapInPandas(rows, "anchor long, doc long, copy int, start int, n short")
+    return texts.mapInPandas(rows, "anchor long, doc long, copy long, start int, n short")
 
 
 def _pieces(unit: Unit, schema: str) -> Callable:
@@ -224,20 +229,20 @@ def repeated_spans(texts: DataFrame, unit: Unit, find: Finder, within_document:
     ``within_document`` an earlier place in the same document counts too.
     """
     runs = anchors(texts, unit)
-    repeated = runs.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1")
+    repeated = written(runs.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1"))
     groups = F.ceil(F.col("times") * unit.piece_bytes / BLOCK_BYTES)
     per_doc = (
-        runs.join(repeated, "anchor")
+        with_times(runs, repeated)
         .groupBy(*KEY)
         .agg(F.flatten(F.collect_list(F.array("anchor", groups, F.col("start").cast("long"), F.col("n").cast("long")))).alias("runs"))
         .join(later_copies(texts), list(KEY), "left_anti")
     )
-    schema = "anchor long, groups long, salt long, doc long, copy int, start int, n int, piece binary"
+    schema = "anchor long, groups long, salt long, doc long, copy long, start int, n int, piece binary"
     pieces = texts.join(per_doc, list(KEY)).mapInPandas(_pieces(unit, schema), schema)
     found = written(
         pieces.repartition("anchor", "salt")
         .sortWithinPartitions("anchor", "salt")
-        .mapInPandas(_found(unit, find, within_document), "doc long, copy int, start long, stop long, d1 long, d2 long")
+        .mapInPandas(_found(unit, find, within_document), "doc long, copy long, start long, stop long, d1 long, d2 long")
     )
     sure = found.where("d1 is null").select(*KEY, "start", "stop")
     open_ = found.where("d1 is not null")
@@ -247,6 +252,19 @@ def repeated_spans(texts: DataFrame, unit: Unit, find: Finder, within_document:
     return sure.union(more).groupBy(*KEY).agg(F.flatten(F.sort_array(F.collect_list(F.array("start", "stop")))).alias("spans"))
 
 
+def with_times(runs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The runs whose anchor is in ``repeated``, with its ``times``.
+
+    Runs of the most frequent anchors are dealt over many tasks, each of which gets these anchors' times.
+    """
+    frequent = F.broadcast(repeated.orderBy(F.desc("times"), "anchor").limit(_FREQUENT).select("anchor", F.lit(True).alias("frequent")))
+    share = F.when(F.col("frequent"), F.pmod(F.hash("doc", "start"), F.lit(_SHARES))).otherwise(F.lit(0))
+    shares = F.when(F.col("frequent"), F.sequence(F.lit(0), F.lit(_SHARES - 1))).otherwise(F.array(F.lit(0)))
+    times = repeated.join(frequent, "anchor", "left").select("anchor", "times", F.explode(shares).alias("share"))
+    dealt = runs.join(frequent, "anchor", "left").withColumn("share", share).drop("frequent")
+    return dealt.join(times, ["anchor", "share"]).drop("share")
+
+
 def later_copies(texts: DataFrame) -> DataFrame:
     """Documents whose whole text is also that of a smaller id."""
     same = [F.xxhash64("text").alias("h"), F.octet_length("text").alias("size")]

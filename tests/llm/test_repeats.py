@@ -5,8 +5,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from shopstream.llm import substring_dedup, suffix_dedup
+from shopstream.llm import repeats, substring_dedup, suffix_dedup
 from shopstream.llm.repeats import Block
 
 
@@ -145,3 +146,20 @@ def test_nothing_is_found_without_reference_blocks(monkeypatch):
     assert find(block).tolist() == [False] * 11 + [True] * 11
     monkeypatch.setattr(substring_dedup._Index, "find", lambda self, hashes: (np.empty(0, np.int64),) * 3)
     assert not find(block).any()
+
+
+def test_frequent_anchors_are_dealt_over_tasks(spark, monkeypatch):
+    """With one frequent anchor, and the others as they are, every run of a repeated anchor gets its times once."""
+    monkeypatch.setattr("shopstream.llm.repeats._FREQUENT", 1)
+    runs = spark.createDataFrame([(a, doc, 0, doc * 7, 3) for a, n in ((5, 900), (6, 3), (7, 1)) for doc in range(n)], "anchor long, doc long, copy long, start int, n short")
+    repeated = spark.createDataFrame([(5, 900), (6, 3)], "anchor long, times long")
+    got = repeats.with_times(runs, repeated)
+    assert sorted(got.columns) == ["anchor", "copy", "doc", "n", "start", "times"]
+    assert sorted((r.anchor, r.doc, r.times) for r in got.collect()) == [(5, doc, 900) for doc in range(900)] + [(6, doc, 3) for doc in range(3)]
+
+
+def test_texts_without_ids_get_the_longer_hash(spark):
+    texts = spark.range(200_000).select(F.md5(F.col("id").cast("string")).alias("text"))
+    assert texts.select(F.hash("text")).distinct().count() < 200_000
+    keys = texts.select(*repeats.doc_key(F.lit(None).cast("long"), F.col("text")))
+    assert keys.distinct().count() == 200_000
