@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from shopstream.plans import incremental, ingest, reports, runs
-from shopstream.plans.storage import published
+from shopstream.plans.storage import publish, published
 from shopstream.plans.sql import reference_sql
 from shopstream.sources.schemas import schema_of
 from shopstream.sources.tables import read_table
@@ -63,6 +63,27 @@ def test_ingest_pageviews(spark, scratch_dir):
     assert _rows(ingest.ingest_pageviews(spark, path, scratch_dir)) == got
 
 
+def test_ingest_shuffles_whole_views_only_if_repeated(spark, scratch_dir, monkeypatch):
+    plans = {}
+
+    def record(df, path, *args):
+        plans[os.path.relpath(path, scratch_dir)] = df._jdf.queryExecution().executedPlan().toString()
+        return publish(df, path, *args)
+
+    monkeypatch.setattr(ingest, "publish", record)
+    ingest.ingest_pageviews(spark, data_dir("odd"), scratch_dir)
+    for output in ("clean/website_pageviews", "quarantine/website_pageviews"):
+        above, *below = plans[output].split("Exchange hashpartitioning")
+        assert "LeftAnti" in above and len(below) == 1 and "LeftSemi" in below[0], plans[output]
+
+
+def test_ingest_with_long_lists_of_exceptions(spark, scratch_dir, monkeypatch):
+    path = data_dir("odd")
+    want = _rows(ingest.ingest_pageviews(spark, path, f"{scratch_dir}/short"))
+    monkeypatch.setattr(ingest, "SHORT_LIST", 0)
+    assert _rows(ingest.ingest_pageviews(spark, path, f"{scratch_dir}/long")) == want
+
+
 def test_ingest_orders(spark, scratch_dir):
     path = data_dir("odd")
     clean = ingest.ingest_orders(spark, path, scratch_dir)
