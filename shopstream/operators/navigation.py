@@ -45,6 +45,8 @@ def session_durations(pageviews: DataFrame) -> DataFrame:
 
 
 EXIT = "exit"
+#: Number of the goal page; other pages count up from 0.
+GOAL = -1
 
 
 def transition_counts(pageviews: DataFrame, absorbing: str = "/thank-you") -> DataFrame:
@@ -82,28 +84,31 @@ def page_conversion_probability(pageviews: DataFrame, goal: str = "/thank-you",
     Raises an error if the values still change after ``max_sweeps``.
     Columns: ``pageview_url, probability``; ``goal`` is included if viewed.
     """
-    counts = transition_counts(pageviews, goal)
-    out = counts.groupBy("from_url").agg(F.sum("n").alias("out_n"))
-    weights = (
-        counts.join(out, "from_url")
-        .select("from_url", "to_url", (F.col("n") / F.col("out_n")).alias("w"))
-        .repartition("to_url")
-        .checkpoint()
+    counts = transition_counts(pageviews, goal).checkpoint()
+    # URLs with query strings are long and many, so the sweeps know pages by number. The
+    # checkpoint fixes the numbers.
+    pages = counts.select("from_url").distinct().withColumn("page", F.monotonically_increasing_id()).checkpoint()
+    entered = pages.where(F.col("from_url") != EXIT).select(F.col("from_url").alias("to_url"), F.col("page").alias("to"))
+    numbered = (
+        counts.join(pages, "from_url").join(entered, "to_url", "left")
+        .select("page", F.coalesce("to", F.when(F.col("to_url") == goal, GOAL)).alias("to"), "n")
     )
-    states = weights.select("from_url").distinct().checkpoint()
+    out = counts.groupBy("from_url").agg(F.sum("n").alias("out_n")).join(pages, "from_url").select("page", "out_n")
     # Moves into transient pages or the goal; the goal keeps probability 1 and
     # exits contribute 0, so they need no row.
-    moves = weights.where(F.col("to_url") != EXIT)
-    goal_row = weights.sparkSession.range(1).select(F.lit(goal).alias("to_url"), F.lit(1.0).alias("p_to"))
+    moves = (
+        numbered.where(F.col("to").isNotNull()).join(out, "page")
+        .select("page", "to", (F.col("n") / F.col("out_n")).alias("w"))
+        .repartition("to")
+        .checkpoint()
+    )
+    goal_row = moves.sparkSession.range(1).select(F.lit(GOAL).cast("long").alias("to"), F.lit(1.0).alias("p_to"))
 
     def sweep(p: DataFrame) -> DataFrame:
-        known = p.select(F.col("from_url").alias("to_url"), F.col("p").alias("p_to")).unionByName(goal_row)
-        return (
-            moves.join(known, "to_url")
-            .groupBy("from_url").agg(F.sum(F.col("w") * F.col("p_to")).alias("p"))
-        )
+        known = p.select(F.col("page").alias("to"), F.col("p").alias("p_to")).unionByName(goal_row)
+        return moves.join(known, "to").groupBy("page").agg(F.sum(F.col("w") * F.col("p_to")).alias("p"))
 
-    p = sweep(states.select("from_url", F.lit(0.0).alias("p")).where(F.lit(False))).checkpoint()
+    p = sweep(pages.select("page", F.lit(0.0).alias("p")).where(F.lit(False))).checkpoint()
     done = 1
     while True:
         if done >= max_sweeps:
@@ -114,12 +119,12 @@ def page_conversion_probability(pageviews: DataFrame, goal: str = "/thank-you",
         p = p.checkpoint()
         done += check_every
         change = (
-            p.join(prev.withColumnRenamed("p", "prev"), "from_url", "left")
+            p.join(prev.withColumnRenamed("p", "prev"), "page", "left")
             .agg(F.max(F.abs(F.col("p") - F.coalesce("prev", F.lit(0.0))))).first()[0]
         )
         if change is None or change <= tolerance:
             break
-    p = states.join(p, "from_url", "left").select("from_url", F.coalesce("p", F.lit(0.0)).alias("p"))
+    p = pages.join(p, "page", "left").select("from_url", F.coalesce("p", F.lit(0.0)).alias("p"))
     # One row if the goal page was ever viewed; the limit picks that one row.
     viewed_goal = pageviews.where(F.col(URL) == goal).select(F.col(URL).alias("from_url")).limit(1)
     result = p.unionByName(viewed_goal.select("from_url", F.lit(1.0).alias("p")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import duckdb
 import numpy as np
 
+from shopstream.operators import navigation
 from shopstream.plans import reports
 from tests.conftest import data_dir
 
@@ -43,3 +44,18 @@ def test_probabilities_solve_the_chain(spark):
     assert set(got) == set(want)
     for url, p in want.items():
         assert abs(got[url] - p) < 1e-12, url
+
+
+def test_only_page_tables_hold_urls(spark, monkeypatch):
+    """What is kept between sweeps does not grow with the length of URLs."""
+    views = reports.Tables(spark, data_dir("odd")).pageviews
+    kept, kind = [], type(views)
+    checkpoint = kind.checkpoint
+
+    def record(df, *args):
+        kept.append({t for _, t in df.dtypes})
+        return checkpoint(df, *args)
+
+    monkeypatch.setattr(kind, "checkpoint", record)
+    navigation.page_conversion_probability(views)
+    assert len(kept) > 4 and sum("string" in types for types in kept) == 2
