@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shopstream.functions.channels import channel_group, normalized
 from shopstream.functions.rates import money_ratio, pct, ratio, rounded_ratio
 from shopstream.functions.time import month_start, week_num
+from shopstream.operators.sequences import id_chunk
 from shopstream.operators.sessions import SID, with_orders
 
 CHANNELS = ("paid_nonbrand", "paid_brand", "paid_other", "organic_search", "direct_type_in")
@@ -232,23 +233,22 @@ def touch_attribution(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     Columns: ``channel, first_touch_orders, last_touch_orders``.
     """
     s = sessions.select(SID, "user_id", "created_at", channel_group().alias("channel"))
-    # Each visitor's first session, found with an aggregate so a visitor with
-    # very many sessions is reduced map-side rather than in one task.
-    first = s.groupBy("user_id").agg(
-        F.min_by(
-            F.col("channel"),
-            F.struct(F.col("created_at").isNull().alias("no_time"), F.col("created_at"), F.col(SID)),
-        ).alias("first_channel")
+    # Orders and buyers are few beside sessions. They are the side that a task holds in
+    # memory, while sessions stream past and are neither sorted nor collected.
+    ordered = orders.where(F.col(SID).isNotNull()).select("order_id", SID).hint("shuffle_hash")
+    placed = ordered.join(s.select(SID, "user_id", F.col("channel").alias("last_channel")), SID)
+    buyers = placed.select("user_id").distinct().hint("shuffle_hash")
+    # A buyer with very many sessions is dealt over tasks by ranges of session ids.
+    earliest = F.struct(F.col("created_at").isNull().alias("no_time"), F.col("created_at"), F.col(SID))
+    first = (
+        s.join(buyers, "user_id", "left_semi").withColumns({"_chunk": id_chunk(SID), "_start": earliest})
+        .repartition("user_id", "_chunk")
+        .groupBy("user_id", "_chunk").agg(F.min_by("channel", "_start").alias("channel"), F.min("_start").alias("_start"))
+        .groupBy("user_id").agg(F.min_by("channel", "_start").alias("first_channel"))
     )
-    placed = (
-        orders.where(F.col(SID).isNotNull()).select("order_id", SID)
-        .join(s.select(SID, "user_id", F.col("channel").alias("last_channel")), SID)
-        .join(first, "user_id")
-    )
-    credits = placed.select(F.col("first_channel").alias("channel"), F.lit(1).alias("first_touch"),
-                            F.lit(0).alias("last_touch")).unionByName(
-        placed.select(F.col("last_channel").alias("channel"), F.lit(0).alias("first_touch"),
-                      F.lit(1).alias("last_touch")))
+    credits = placed.join(first, "user_id").select(F.inline(F.array(
+        F.struct(F.col("first_channel").alias("channel"), F.lit(1).alias("first_touch"), F.lit(0).alias("last_touch")),
+        F.struct(F.col("last_channel").alias("channel"), F.lit(0).alias("first_touch"), F.lit(1).alias("last_touch")))))
     return credits.groupBy("channel").agg(
         F.sum("first_touch").cast("long").alias("first_touch_orders"),
         F.sum("last_touch").cast("long").alias("last_touch_orders"),

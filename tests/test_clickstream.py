@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from shopstream.functions.pages import clean_page
-from shopstream.operators import clickstream, trends
+from shopstream.operators import channels, clickstream, trends
 from shopstream.plans import reports, runs
 from shopstream.plans.storage import published
 from shopstream.sources.schemas import schema_of
@@ -214,3 +214,21 @@ def test_nothing_happened(spark):
                trends.conversion_change_drivers(s, o), trends.visitor_cohort_value(s, o, r), clickstream.rebuilt_visits(pv, s),
                clickstream.abandoned_carts(pv, s, o, products), trends.first_order_delay(s, o)):
         assert df.count() == 0
+
+
+def test_first_touch_of_a_buyer_with_sessions_far_apart(spark):
+    """Made-up visits: buyer 1 comes ever again, first without a time; visitor 3 buys nothing."""
+    sessions = [(n << 18, 1, None if n < 5 else f"2013-01-{31 - n:02d}", "nonbrand" if n == 29 else "brand") for n in range(1, 30)]
+    sessions += [(7, 2, None, "nonbrand"), (8, 2, None, "brand"), (9, 3, "2013-01-01", "brand")]
+    s = spark.createDataFrame(sessions, "website_session_id long, user_id long, at string, utm_campaign string").select(
+        "*", F.col("at").cast("timestamp_ntz").alias("created_at"), F.lit("gsearch").alias("utm_source"), F.lit(None).cast("string").alias("http_referer"))
+    orders = spark.createDataFrame([(1, 1 << 18), (2, 9 << 18), (3, 8), (4, None), (5, 99)], "order_id long, website_session_id long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = channels.touch_attribution(s, orders)
+        assert sorted(map(tuple, got.collect())) == [("paid_brand", 0, 3), ("paid_nonbrand", 3, 0)]
+        # Sessions are compared with the buyers before anything sorts or collects them.
+        plan = got._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin [user_id" in plan and "LeftSemi" in plan, plan
