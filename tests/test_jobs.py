@@ -63,25 +63,36 @@ def test_ingest_pageviews(spark, scratch_dir):
     assert _rows(ingest.ingest_pageviews(spark, path, scratch_dir)) == got
 
 
+def _raw_views(spark, folder):
+    """Made-up views, some repeated, without a time or of an unknown session; returns the ids of valid ones."""
+    sessions = spark.range(40).select(*[F.col("id").cast(f.dataType).alias(f.name) if f.name == "website_session_id"
+                                        else F.lit(None).cast(f.dataType).alias(f.name) for f in schema_of("website_sessions")])
+    sessions.write.parquet(f"{folder}/website_sessions.parquet")
+    time = F.when(F.col("id") % 10 > 0, F.lit("2013-01-01")).cast("timestamp_ntz")
+    views = spark.range(100).select(F.col("id").alias("website_pageview_id"), time.alias("created_at"),
+                                    (F.col("id") % 50).alias("website_session_id"), F.lit("/home").alias("pageview_url"))
+    views.union(views.where("website_pageview_id % 7 = 0")).write.parquet(f"{folder}/website_pageviews.parquet")
+    return [n for n in range(100) if n % 10 and n % 50 < 40]
+
+
 def test_ingest_shuffles_whole_views_only_if_repeated(spark, scratch_dir, monkeypatch):
-    plans = {}
+    valid, out, plans = _raw_views(spark, f"{scratch_dir}/raw"), f"{scratch_dir}/out", {}
 
     def record(df, path, *args):
-        plans[os.path.relpath(path, scratch_dir)] = df._jdf.queryExecution().executedPlan().toString()
+        plans[os.path.relpath(path, out)] = df._jdf.queryExecution().executedPlan().toString()
         return publish(df, path, *args)
 
     monkeypatch.setattr(ingest, "publish", record)
-    ingest.ingest_pageviews(spark, data_dir("odd"), scratch_dir)
+    assert [r[0] for r in _rows(ingest.ingest_pageviews(spark, f"{scratch_dir}/raw", out))] == valid
     for output in ("clean/website_pageviews", "quarantine/website_pageviews"):
         above, *below = plans[output].split("Exchange hashpartitioning")
         assert "LeftAnti" in above and len(below) == 1 and "LeftSemi" in below[0], plans[output]
 
 
 def test_ingest_with_long_lists_of_exceptions(spark, scratch_dir, monkeypatch):
-    path = data_dir("odd")
-    want = _rows(ingest.ingest_pageviews(spark, path, f"{scratch_dir}/short"))
+    valid = _raw_views(spark, f"{scratch_dir}/raw")
     monkeypatch.setattr(ingest, "SHORT_LIST", 0)
-    assert _rows(ingest.ingest_pageviews(spark, path, f"{scratch_dir}/long")) == want
+    assert [r[0] for r in _rows(ingest.ingest_pageviews(spark, f"{scratch_dir}/raw", f"{scratch_dir}/out"))] == valid
 
 
 def test_ingest_orders(spark, scratch_dir):

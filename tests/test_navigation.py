@@ -48,7 +48,8 @@ def test_probabilities_solve_the_chain(spark):
 
 def test_only_page_tables_hold_urls(spark, monkeypatch):
     """What is kept between sweeps does not grow with the length of URLs."""
-    views = reports.Tables(spark, data_dir("odd")).pageviews
+    rows = [(s, 10 * s + n, url) for s in range(9) for n, url in enumerate(["/home", f"/cart?id={s}", "/home", "/thank-you"][: 1 + s % 4])]
+    views = spark.createDataFrame(rows, "website_session_id long, website_pageview_id long, pageview_url string")
     kept, kind = [], type(views)
     checkpoint = kind.checkpoint
 
